@@ -48,3 +48,31 @@ def run_dir(spark: SparkSession, label: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers, once per SparkContext.
+
+    Jobs with Python stages (pandas UDFs, stateful stream functions) need the
+    package on every executor. When it is not installed there, a zip of it is
+    written to the shared folder and added with ``addPyFile``.
+    """
+    sc = spark.sparkContext
+    if getattr(sc, "_barsmith_shipped", False):
+        return
+    import zipfile
+
+    package = os.path.dirname(os.path.abspath(__file__))
+    folder = shared_dir(spark)
+    # addPyFile uploads from the driver, so a remote shared folder is replaced
+    # by a driver-side folder for this small code archive.
+    local = run_dir(spark, "pyfiles") if "://" not in folder else tempfile.mkdtemp(prefix="barsmith-code-")
+    target = f"{local}/barsmith.zip"
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _, files in os.walk(package):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package)))
+    sc.addPyFile(target)
+    sc._barsmith_shipped = True
