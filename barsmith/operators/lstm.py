@@ -87,6 +87,14 @@ def _blocks(p: np.ndarray):
     )
 
 
+# sigmoid(z) = 0.5 * tanh(z / 2) + 0.5, so one tanh evaluates all four gates
+# (i, f, o through the scaled form, g directly).
+_GATE_SCALE = np.full(GATES, 0.5)
+_GATE_SCALE[2 * HIDDEN : 3 * HIDDEN] = 1.0
+_GATE_SHIFT = np.full(GATES, 0.5)
+_GATE_SHIFT[2 * HIDDEN : 3 * HIDDEN] = 0.0
+
+
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1.0 / (1.0 + np.exp(-x))
 
@@ -130,19 +138,24 @@ def run_sequences(p: np.ndarray, x: np.ndarray, lengths: np.ndarray, carry_state
         c = s[:, :, :HIDDEN] * g
         h = s[:, :, 3 * HIDDEN :] * np.tanh(c)
         return np.einsum("btk,bk->bt", h, w_out) + b_out[:, None]
+    scale, shift = _GATE_SCALE, _GATE_SHIFT
     h = np.zeros((bsz, HIDDEN))
     c = np.zeros((bsz, HIDDEN))
+    hs = np.zeros((bsz, steps, HIDDEN))
+    shortest = int(lengths.min()) if bsz else 0
     for t in range(steps):
-        live = (t < lengths)[:, None]
         z = drive[:, t] + np.matmul(w_hh, h[:, :, None])[:, :, 0]
-        s = _sigmoid(z)
-        g = np.tanh(z[:, 2 * HIDDEN : 3 * HIDDEN])
-        c_new = s[:, HIDDEN : 2 * HIDDEN] * c + s[:, :HIDDEN] * g
-        h_new = s[:, 3 * HIDDEN :] * np.tanh(c_new)
-        c = np.where(live, c_new, c)
-        h = np.where(live, h_new, h)
-        out[:, t] = np.sum(w_out * h, axis=1) + b_out
-    return out
+        gates = np.tanh(z * scale) * scale + shift
+        c_new = gates[:, HIDDEN : 2 * HIDDEN] * c + gates[:, :HIDDEN] * gates[:, 2 * HIDDEN : 3 * HIDDEN]
+        h_new = gates[:, 3 * HIDDEN :] * np.tanh(c_new)
+        if t < shortest:
+            c, h = c_new, h_new
+        else:
+            live = (t < lengths)[:, None]
+            c = np.where(live, c_new, c)
+            h = np.where(live, h_new, h)
+        hs[:, t] = h
+    return np.einsum("btk,bk->bt", hs, w_out) + b_out[:, None]
 
 
 def _rmse(pred: np.ndarray, y: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -175,48 +188,70 @@ def fit(
     m = np.zeros_like(p)
     v = np.zeros_like(p)
     steps = np.zeros(bsz)
-    grad = np.zeros_like(p)
+    grad = np.zeros_like(p)  # the W_hh block stays zero: no gradient reaches it
+    full = np.zeros_like(p)
+    tmp = np.zeros_like(p)
     g_w_ih = grad[:, _W_IH].reshape(bsz, GATES, INPUTS)
+    g_b_ih = grad[:, _B_IH]
+    g_b_hh = grad[:, _B_HH]
+    g_w_out = grad[:, _W_OUT]
     w_ih, _, b_ih, b_hh, w_out, b_out = _blocks(p)
     train_rmse = np.zeros((bsz, epochs))
     test_rmse = np.zeros((bsz, epochs))
     longest = int(n_train.max()) if bsz else 0
+    scale, shift = _GATE_SCALE, _GATE_SHIFT
+    slope = np.full(GATES, 0.25)
+    slope[2 * HIDDEN : 3 * HIDDEN] = 1.0
+    gate_grad = np.zeros((bsz, GATES))
     for epoch in range(epochs):
         for t in range(longest):
             live = t < n_train
+            all_live = bool(live.all())
             act = live.astype(np.float64)[:, None]
             x = x_train[:, t]
-            z = w_ih[:, :, 0] * x[:, 0, None] + w_ih[:, :, 1] * x[:, 1, None] + b_ih + b_hh
-            s = _sigmoid(z)
-            i = s[:, :HIDDEN]
-            o = s[:, 3 * HIDDEN :]
-            g = np.tanh(z[:, 2 * HIDDEN : 3 * HIDDEN])
+            z = w_ih[:, :, 0] * x[:, 0, None]
+            z += w_ih[:, :, 1] * x[:, 1, None]
+            z += b_ih
+            z += b_hh
+            th = np.tanh(z * scale)
+            gates = th * scale + shift
+            i = gates[:, :HIDDEN]
+            g = gates[:, 2 * HIDDEN : 3 * HIDDEN]
+            o = gates[:, 3 * HIDDEN :]
             c = i * g
             tc = np.tanh(c)
             h = o * tc
-            y_hat = np.sum(w_out * h, axis=1) + b_out
-            d = 2.0 * (y_hat - y_train[:, t])
+            d = 2.0 * (np.einsum("bk,bk->b", w_out, h) + b_out - y_train[:, t])
             dh = d[:, None] * w_out
             dc = dh * o * (1.0 - tc * tc)
-            dz = np.zeros((bsz, GATES))
-            dz[:, :HIDDEN] = dc * g * i * (1.0 - i)
-            dz[:, 2 * HIDDEN : 3 * HIDDEN] = dc * i * (1.0 - g * g)
-            dz[:, 3 * HIDDEN :] = dh * tc * o * (1.0 - o)
-            g_w_ih[:, :, 0] = dz * x[:, 0, None]
-            g_w_ih[:, :, 1] = dz * x[:, 1, None]
-            grad[:, _W_HH] = 0.0
-            grad[:, _B_IH] = dz
-            grad[:, _B_HH] = dz
-            grad[:, _W_OUT] = d[:, None] * h
+            gate_grad[:, :HIDDEN] = dc * g
+            gate_grad[:, 2 * HIDDEN : 3 * HIDDEN] = dc * i
+            gate_grad[:, 3 * HIDDEN :] = dh * tc
+            dz = gate_grad * ((1.0 - th * th) * slope)
+            np.multiply(dz, x[:, 0, None], out=g_w_ih[:, :, 0])
+            np.multiply(dz, x[:, 1, None], out=g_w_ih[:, :, 1])
+            g_b_ih[:] = dz
+            g_b_hh[:] = dz
+            np.multiply(h, d[:, None], out=g_w_out)
             grad[:, _B_OUT] = d
-            full = grad + weight_decay * p
+            # Adam with L2 decay, in place; rows past a series' end stay untouched.
+            np.multiply(p, weight_decay, out=full)
+            full += grad
             steps += live
-            m += act * (1.0 - beta1) * (full - m)
-            v += act * (1.0 - beta2) * (full * full - v)
+            np.subtract(full, m, out=tmp)
+            tmp *= (1.0 - beta1) if all_live else act * (1.0 - beta1)
+            m += tmp
+            np.multiply(full, full, out=tmp)
+            tmp -= v
+            tmp *= (1.0 - beta2) if all_live else act * (1.0 - beta2)
+            v += tmp
             n = np.maximum(steps, 1.0)[:, None]
-            bc1 = 1.0 - beta1**n
-            bc2 = 1.0 - beta2**n
-            p -= act * (lr / bc1) * m / (np.sqrt(v) / np.sqrt(bc2) + ADAM_EPS)
+            np.sqrt(v, out=tmp)
+            tmp *= 1.0 / np.sqrt(1.0 - beta2**n)
+            tmp += ADAM_EPS
+            np.divide(m, tmp, out=tmp)
+            tmp *= (lr / (1.0 - beta1**n)) if all_live else act * (lr / (1.0 - beta1**n))
+            p -= tmp
         train_rmse[:, epoch] = _rmse(run_sequences(p, x_train, n_train), y_train, n_train)
         test_rmse[:, epoch] = _rmse(run_sequences(p, x_test, n_test), y_test, n_test)
     return p, train_rmse, test_rmse
@@ -262,7 +297,12 @@ def fit_models(
         F.col("z_date").isNotNull() & F.col("z_open").isNotNull() & F.col("y").isNotNull()
     )
     buckets = _bucket_count(rows, tickers_per_group)
-    keyed = rows.withColumn("_bucket", F.pmod(F.xxhash64("ticker"), F.lit(buckets)))
+    # An explicit range partitioning gives each bucket its own task; a plain
+    # shuffle would let adaptive execution merge the small, compute-heavy
+    # buckets into one task.
+    keyed = rows.withColumn("_bucket", F.pmod(F.xxhash64("ticker"), F.lit(buckets))).repartitionByRange(
+        buckets, "_bucket"
+    )
 
     def fit_bucket(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(["ticker", "seq"], kind="stable")
