@@ -257,6 +257,12 @@ def fit(
     return p, train_rmse, test_rmse
 
 
+def _empty(schema: StructType) -> pd.DataFrame:
+    """A zero-row frame with the dtypes Arrow expects for ``schema``."""
+    kinds = {LongType: "int64", IntegerType: "int32", DoubleType: "float64"}
+    return pd.DataFrame({f.name: pd.Series(dtype=kinds.get(type(f.dataType), "object")) for f in schema.fields})
+
+
 def _pad(groups: list[pd.DataFrame], cols: list[str]) -> tuple[np.ndarray, np.ndarray]:
     lengths = np.array([len(g) for g in groups], dtype=np.int64)
     width = int(lengths.max()) if len(groups) else 0
@@ -315,7 +321,7 @@ def fit_models(
             trains.append(tr)
             tests.append(g[g["split"] == "test"])
         if not names:
-            return pd.DataFrame({f.name: [] for f in MODEL_SCHEMA.fields})
+            return _empty(MODEL_SCHEMA)
         features = ["z_date", "z_open"]
         x_tr, n_tr = _pad(trains, features)
         y_tr, _ = _pad(trains, ["y"])
@@ -390,7 +396,7 @@ def score_models(features: DataFrame, models: DataFrame, carry_state: bool = Tru
 
     def score(rows: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
         if rows.empty or model.empty:
-            return pd.DataFrame({f.name: [] for f in schema.fields})
+            return _empty(schema)
         params = np.asarray(model["params"].iloc[0], dtype=np.float64)
         return _score_frame(rows, params, carry_state)
 

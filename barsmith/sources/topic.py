@@ -47,10 +47,13 @@ def classify_messages(messages: DataFrame) -> DataFrame:
         F.col("value").isNull().alias("_no_value"),
         text.alias("_text"),
     ).withColumn("_bars", parse_bars(F.col("_text")))
+    # from_json would wrap a bare object into a one-element array, so the
+    # text itself must open an array.
+    opens_array = F.col("_text").rlike(r"^\s*\[")
     reason = (
         F.when(F.col("_no_key"), "no_key")
         .when(F.col("_no_value"), "no_value")
-        .when(F.col("_text").isNull(), "bad_json")
+        .when(F.col("_text").isNull() | ~opens_array, "bad_json")
         .when(bars_complete(F.col("_bars")), F.lit(None).cast("string"))
         .when(F.from_json(F.col("_text"), "array<string>").isNotNull(), "bad_bars")
         .otherwise("bad_json")
