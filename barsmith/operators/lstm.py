@@ -16,12 +16,13 @@ and their RMSE recorded. Weights start uniform in +-1/sqrt(16), drawn from a
 generator seeded by ``(seed, crc32(ticker))`` so results never depend on how
 the data is partitioned.
 
-Spark side: tickers are hashed into buckets and each bucket is one
-``applyInPandas`` group. Inside a group the NumPy kernel advances all of its
-tickers in lockstep along a leading batch axis (shorter series are masked),
-which amortises Python overhead over many tickers. The arithmetic of one
-ticker never mixes with another's, so bucket composition does not change a
-ticker's result.
+Spark side: rows are range-partitioned by ticker and each task fits every
+ticker of its partition (``mapInPandas``); a partition holds whole tickers,
+each bounded by its number of days. The NumPy kernel advances all of them in
+lockstep along a leading batch axis (shorter series are masked), which
+amortises Python overhead over many tickers. The arithmetic of one ticker
+never mixes with another's, so the partitioning does not change a ticker's
+result.
 """
 
 from __future__ import annotations
@@ -58,6 +59,7 @@ N_PARAMS = _B_OUT + 1
 
 ADAM_BETAS = (0.9, 0.999)
 ADAM_EPS = 1e-8
+FLUSH_BELOW = 1e-150
 
 MODEL_SCHEMA = StructType(
     [
@@ -252,6 +254,11 @@ def fit(
             np.divide(m, tmp, out=tmp)
             tmp *= (lr / (1.0 - beta1**n)) if all_live else act * (lr / (1.0 - beta1**n))
             p -= tmp
+        # Weights that only receive weight decay shrink geometrically; flush
+        # them to zero long before they reach subnormal floats, whose
+        # arithmetic is very slow. Values below 1e-150 cannot change any output.
+        for a in (p, m, v):
+            a[np.abs(a) < FLUSH_BELOW] = 0.0
         train_rmse[:, epoch] = _rmse(run_sequences(p, x_train, n_train), y_train, n_train)
         test_rmse[:, epoch] = _rmse(run_sequences(p, x_test, n_test), y_test, n_test)
     return p, train_rmse, test_rmse
@@ -276,8 +283,12 @@ def _pad(groups: list[pd.DataFrame], cols: list[str]) -> tuple[np.ndarray, np.nd
 # --- Spark operators ----------------------------------------------------------------
 
 
-def _bucket_count(df: DataFrame, tickers_per_group: int) -> int:
-    """Enough buckets to keep every core busy, few enough to batch many tickers per group."""
+def _partition_count(df: DataFrame, tickers_per_group: int) -> int:
+    """One partition per core, or more once a partition would exceed ``tickers_per_group`` tickers.
+
+    The kernel's cost per step barely grows with the batch, so fewer, fuller
+    partitions finish sooner, as long as every core has one.
+    """
     n = df.select("ticker").distinct().count()
     cores = df.sparkSession.sparkContext.defaultParallelism
     return max(1, math.ceil(n / tickers_per_group), min(n, cores))
@@ -302,15 +313,20 @@ def fit_models(
     rows = training.select("ticker", "seq", "split", "z_date", "z_open", "y").where(
         F.col("z_date").isNotNull() & F.col("z_open").isNotNull() & F.col("y").isNotNull()
     )
-    buckets = _bucket_count(rows, tickers_per_group)
-    # An explicit range partitioning gives each bucket its own task; a plain
-    # shuffle would let adaptive execution merge the small, compute-heavy
-    # buckets into one task.
-    keyed = rows.withColumn("_bucket", F.pmod(F.xxhash64("ticker"), F.lit(buckets))).repartitionByRange(
-        buckets, "_bucket"
-    )
-
-    def fit_bucket(pdf: pd.DataFrame) -> pd.DataFrame:
+    # Rows are range-partitioned by ticker into an explicit number of
+    # partitions: ranges keep a ticker whole and give partitions nearly equal
+    # numbers of rows (so of tickers), and adaptive execution keeps an explicit
+    # count, so the small but compute-heavy partitions are not merged into one
+    # task. Each task then fits all tickers of its partition together.
+    parts = _partition_count(rows, tickers_per_group)
+    spread = rows.repartitionByRange(parts, "ticker")
+
+    def fit_partition(batches):
+        frames = [b for b in batches if not b.empty]
+        if frames:
+            yield fit_tickers(pd.concat(frames, ignore_index=True))
+
+    def fit_tickers(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(["ticker", "seq"], kind="stable")
         names, trains, tests = [], [], []
         for name, g in pdf.groupby("ticker", sort=True):
@@ -343,7 +359,7 @@ def fit_models(
             }
         )
 
-    return keyed.groupBy("_bucket").applyInPandas(fit_bucket, MODEL_SCHEMA)
+    return spread.mapInPandas(fit_partition, MODEL_SCHEMA)
 
 
 def epoch_metrics(models: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from barsmith.functions.payloads import parse_bars
 from barsmith.functions.time import as_date, local_day, lookback_start
-from barsmith.operators import forecast, history, quotes
+from barsmith.operators import forecast, history, quotes, series
 from barsmith.runtime import run_dir
 from barsmith.schemas import HISTORY, HISTORY_COLUMNS, PREDICTION, PREDICTION_COLUMNS
 from barsmith.sources import responses as rest
@@ -159,3 +159,17 @@ def publish_bar_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     sink = topic.ParquetTopic(f"{run_dir(spark, 'topic')}/{TOPIC}", TOPIC)
     publish_bars(read_table(spark, data_dir, "bar_responses"), sink)
     return published_summary(sink.read(spark))
+
+
+def moving_average_pipeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vendor bars through the topic to each ticker's daily close and cumulative average.
+
+    Publishes every ticker's de-duplicated bars as one keyed message, reads
+    the whole topic back from the earliest offset, keeps the last-arriving bar
+    per day and averages the closes. The round trip changes no row, so the
+    result equals the average computed straight from the responses.
+    """
+    sink = topic.ParquetTopic(f"{run_dir(spark, 'topic')}/{TOPIC}", TOPIC)
+    publish_bars(read_table(spark, data_dir, "bar_responses"), sink)
+    last = topic.last_bar_per_day(topic.decode_messages(sink.read(spark)))
+    return series.cumulative_moving_average(last.select("ticker", "day", F.col("c").alias("close")))

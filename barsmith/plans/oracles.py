@@ -423,6 +423,7 @@ def oracle_queries() -> dict[str, str]:
         "missing_ranges": MISSING_RANGES,
         "request_plan": REQUEST_PLAN,
         "moving_average_from_responses": MOVING_AVERAGE_FROM_RESPONSES,
+        "moving_average_pipeline": MOVING_AVERAGE_FROM_RESPONSES,
         "decode_bar_messages": DECODE_BAR_MESSAGES,
         "quarantine_bad_messages": QUARANTINE_BAD_MESSAGES,
         "first_message": FIRST_MESSAGE,

@@ -36,7 +36,8 @@ def sf0001(data_root) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    os.environ["PYTHONPATH"] = os.pathsep.join([REPO, os.environ.get("PYTHONPATH", "")])
+    here = os.path.dirname(os.path.abspath(__file__))
+    os.environ["PYTHONPATH"] = os.pathsep.join([REPO, here, os.environ.get("PYTHONPATH", "")])
     from pyspark.sql import SparkSession
 
     scratch = tempfile.mkdtemp(prefix="barsmith-tests-")
