@@ -49,9 +49,9 @@ def test_scan_reads_only_needed_columns(spark, sf0001):
     text = plan_text(market.first_message(spark, sf0001))
     schema = text[text.index("ReadSchema: ") :].splitlines()[0]
     assert "timestampType" not in schema and "topic" not in schema and "value:binary" in schema
-    text = plan_text(history.latest_quote(spark, sf0001))
+    text = plan_text(history.conform_quotes(spark, sf0001))
     schema = text[text.index("ReadSchema: ") :].splitlines()[0]
-    assert "volume" in schema and "ticker" in schema
+    assert "volume" not in schema and "dividends" not in schema and "fetched_at" in schema
 
 
 def test_model_scoring_is_the_only_python_stage(spark, sf0001):
