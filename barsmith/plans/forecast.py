@@ -20,7 +20,7 @@ from pyspark.sql import Window
 from barsmith.operators import forecast, history, lstm, splits
 from barsmith.runtime import run_dir
 from barsmith.schemas import PREDICTION, PREDICTION_COLUMNS
-from barsmith.sources.tables import ParquetStore, read_table, stage
+from barsmith.sources.tables import ParquetStore, read_table, stage, table_path
 
 EPOCHS = 100
 SEED = 0
@@ -39,6 +39,43 @@ def _persist(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
     return stage(spark, df, run_dir(spark, label))
 
 
+def _table_version(spark: SparkSession, data_dir: str, name: str) -> tuple:
+    """Path, length and modification time of an input table, read through Hadoop's FileSystem."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    summary = fs.getContentSummary(path)
+    status = fs.getFileStatus(path)
+    return (str(fs.makeQualified(path).toString()), summary.getLength(), status.getModificationTime())
+
+
+def trained_models(
+    spark: SparkSession, data_dir: str, scaling: str = "per_split", epochs: int = EPOCHS, seed: int = SEED
+) -> tuple[DataFrame, DataFrame]:
+    """Prepared rows and the model table for a folder's history, fitted once per input version.
+
+    Training is seeded per ticker, so the models of one history version are
+    fixed. The model table is written to the shared folder on first use and
+    read back by every later job of the session that asks for the same
+    history version, scaling, epochs and seed; a changed table retrains.
+    """
+    history_df = _history(spark, data_dir)
+    prepared = splits.prepare_training_data(history_df, scaling)
+    key = (_table_version(spark, data_dir, "daily_history"), scaling, epochs, seed)
+    registry = _model_registry(spark)
+    if key not in registry:
+        fitted = lstm.fit_models(prepared, epochs=epochs, seed=seed)
+        registry[key] = _persist(spark, fitted, "models")
+    return prepared, registry[key]
+
+
+def _model_registry(spark: SparkSession) -> dict:
+    sc = spark.sparkContext
+    if not hasattr(sc, "_barsmith_models"):
+        sc._barsmith_models = {}
+    return sc._barsmith_models
+
+
 # --- building blocks ----------------------------------------------------------------
 
 
@@ -113,6 +150,7 @@ def forecast_into_store(
     scaling: str = "per_split",
     epochs: int = EPOCHS,
     seed: int = SEED,
+    trained: tuple[DataFrame, DataFrame] | None = None,
 ) -> DataFrame:
     """Fit per-ticker models, record epoch errors and write forecasts into the store.
 
@@ -121,8 +159,11 @@ def forecast_into_store(
     staged rows so no row is lost, keeps ``epoch_metrics`` beside it, and
     returns the prediction table as read back.
     """
-    prepared, models = train_models(history_df, scaling, epochs, seed)
-    models = _persist(spark, models, "models")
+    if trained is None:
+        prepared, models = train_models(history_df, scaling, epochs, seed)
+        models = _persist(spark, models, "models")
+    else:
+        prepared, models = trained
     store.overwrite(lstm.epoch_metrics(models), "epoch_metrics")
     slots = store.read("prediction", PREDICTION)
     scores = slot_forecasts(slots, history_df, prepared, models, scaling)
@@ -152,7 +193,7 @@ def lstm_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lstm_fit(spark: SparkSession, data_dir: str, epochs: int = EPOCHS, seed: int = SEED) -> DataFrame:
     """One fitted model per ticker: weights, split sizes and final train/test RMSE."""
-    _, models = train_models(_history(spark, data_dir), "per_split", epochs, seed)
+    _, models = trained_models(spark, data_dir, "per_split", epochs, seed)
     return models.select(
         "ticker",
         "n_train",
@@ -166,19 +207,19 @@ def lstm_fit(spark: SparkSession, data_dir: str, epochs: int = EPOCHS, seed: int
 
 def epoch_metrics(spark: SparkSession, data_dir: str, epochs: int = EPOCHS, seed: int = SEED) -> DataFrame:
     """Train and test RMSE after every epoch, per ticker."""
-    _, models = train_models(_history(spark, data_dir), "per_split", epochs, seed)
+    _, models = trained_models(spark, data_dir, "per_split", epochs, seed)
     return lstm.epoch_metrics(models)
 
 
 def backtest(spark: SparkSession, data_dir: str, epochs: int = EPOCHS, seed: int = SEED) -> DataFrame:
     """Actual against predicted close on every ticker's test split."""
-    prepared, models = train_models(_history(spark, data_dir), "per_split", epochs, seed)
+    prepared, models = trained_models(spark, data_dir, "per_split", epochs, seed)
     return backtest_rows(prepared, models).drop("open")
 
 
 def backtest_error(spark: SparkSession, data_dir: str, epochs: int = EPOCHS, seed: int = SEED) -> DataFrame:
     """Backtest RMSE in price units next to the naive open-as-close RMSE, per ticker."""
-    prepared, models = train_models(_history(spark, data_dir), "per_split", epochs, seed)
+    prepared, models = trained_models(spark, data_dir, "per_split", epochs, seed)
     rows = backtest_rows(prepared, models)
     return rows.groupBy("ticker").agg(
         F.count(F.lit(1)).alias("n_test"),
