@@ -176,6 +176,17 @@ latest_quotes AS (
 )"""
 
 
+def running_mean(x: str, partition: str, order: str) -> str:
+    """Mean of the non-null values of ``x`` over the row and all earlier rows.
+
+    The values are summed one by one in row order and the sum divided by
+    their count, the order in which a running mean accumulates.
+    """
+    frame = f"OVER (PARTITION BY {partition} ORDER BY {order} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
+    seen = f"list_filter(list({x}) {frame}, lambda v: v IS NOT NULL)"
+    return f"CASE WHEN len({seen}) = 0 THEN NULL ELSE list_reduce({seen}, lambda a, b: a + b) / len({seen}) END"
+
+
 def _nan_null(c: str) -> str:
     return f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END"
 
@@ -185,8 +196,7 @@ def _nan_null(c: str) -> str:
 DAILY_BARS = f"WITH {VALID_TRADES} SELECT * FROM trade_bars"
 
 TRADE_BARS_MOVING_AVERAGE = f"""WITH {VALID_TRADES}
-SELECT ticker, day, close,
-  avg(close) OVER (PARTITION BY ticker ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cma
+SELECT ticker, day, close, {running_mean('close', 'ticker', 'day')} AS cma
 FROM trade_bars"""
 
 QUARANTINE_BAD_TRADES = f"""
@@ -228,8 +238,7 @@ SELECT ticker, CAST(DATE '2026-06-30' - INTERVAL 24 MONTH AS DATE) AS range_star
 FROM symbols"""
 
 MOVING_AVERAGE_FROM_RESPONSES = f"""WITH {RESPONSE_CLASSES}, {RESPONSE_BARS}
-SELECT ticker, day, c AS close,
-  avg(c) OVER (PARTITION BY ticker ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cma
+SELECT ticker, day, c AS close, {running_mean('c', 'ticker', 'day')} AS cma
 FROM latest_response_bars"""
 
 DECODE_BAR_MESSAGES = f"WITH {MESSAGE_CLASSES} SELECT * FROM message_bars"
@@ -252,13 +261,13 @@ SELECT ticker, day, {DATE_NUMERIC.format(c='day')} AS date_numeric, o, h, l, c,
 
 CRYPTO_MOVING_AVERAGE = f"""WITH {MESSAGE_CLASSES}
 SELECT ticker, day, {DATE_NUMERIC.format(c='day')} AS date_numeric, c AS close,
-  avg(c) OVER (PARTITION BY ticker ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cma
+  {running_mean('c', 'ticker', 'day')} AS cma
 FROM last_bars"""
 
 PRICE_VS_AVERAGE = f"""WITH {MESSAGE_CLASSES},
 series AS (
   SELECT ticker, CAST(row_number() OVER (PARTITION BY ticker ORDER BY day) - 1 AS INTEGER) AS step, c AS close,
-    avg(c) OVER (PARTITION BY ticker ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cma
+    {running_mean('c', 'ticker', 'day')} AS cma
   FROM last_bars
 )
 SELECT ticker, step, 'price' AS series, close AS value FROM series
@@ -302,8 +311,7 @@ SELECT ticker, date_numeric, count(*) AS row_count, CAST(count(*) FILTER (WHERE
 FROM daily_history GROUP BY ticker, date_numeric HAVING count(*) >= 2"""
 
 CUMULATIVE_MOVING_AVERAGE = f"""
-SELECT ticker, date_numeric, unix_timestamp, close,
-  avg(close) OVER (PARTITION BY ticker ORDER BY {HISTORY_ORDER} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cma
+SELECT ticker, date_numeric, unix_timestamp, close, {running_mean('close', 'ticker', HISTORY_ORDER)} AS cma
 FROM daily_history"""
 
 LATEST_QUOTE = f"""WITH {LATEST_QUOTES}

@@ -70,7 +70,8 @@ def message_quarantine(messages: DataFrame) -> DataFrame:
     )
 
 
-def _explode(usable: DataFrame, keep: list[str]) -> DataFrame:
+def explode_bars(usable: DataFrame, keep: list[str]) -> DataFrame:
+    """One row per parsed bar of the given classified messages, keeping ``keep`` columns."""
     exploded = usable.select(*keep, F.posexplode("_bars").alias("pos", "_bar"))
     return exploded.select(*keep, F.col("pos").cast("int").alias("pos"), *bar_fields(F.col("_bar")))
 
@@ -78,7 +79,7 @@ def _explode(usable: DataFrame, keep: list[str]) -> DataFrame:
 def decode_messages(messages: DataFrame) -> DataFrame:
     """One row per bar of every usable message, resent copies included."""
     usable = classify_messages(messages).where(F.col("reason").isNull())
-    return _explode(usable, [*MESSAGE_ID, "timestamp", "ticker"])
+    return explode_bars(usable, [*MESSAGE_ID, "timestamp", "ticker"])
 
 
 def first_messages(messages: DataFrame) -> DataFrame:
@@ -89,7 +90,7 @@ def first_messages(messages: DataFrame) -> DataFrame:
     """
     usable = classify_messages(messages).where(F.col("reason").isNull())
     first = pick_first(usable, ["ticker"], [F.col(c) for c in ARRIVAL])
-    bars = _explode(first, ["ticker", "partition", "offset"])
+    bars = explode_bars(first, ["ticker", "partition", "offset"])
     return bars.select("ticker", "partition", "offset", "pos", "day", F.col("c").alias("close"))
 
 

@@ -69,7 +69,7 @@ def run_bar_replay(stream: DataFrame, run: StreamRun) -> tuple[AppendTable, Appe
         classified = topic.classify_messages(batch).persist()
         try:
             usable = classified.where(F.col("reason").isNull())
-            decoded = topic._explode(usable, [*topic.MESSAGE_ID, "timestamp", "ticker"])
+            decoded = topic.explode_bars(usable, [*topic.MESSAGE_ID, "timestamp", "ticker"])
             bars.write_batch(decoded, batch_id)
             bad = classified.where(F.col("reason").isNotNull()).select(*topic.MESSAGE_ID, "timestamp", "reason")
             quarantine.write_batch(bad, batch_id)

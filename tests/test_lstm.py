@@ -108,3 +108,18 @@ def test_epoch_metrics_and_scoring(spark):
     feats = prepared.where("split = 'test'").select("ticker", "seq", F.col("z_date").alias("x1"), F.col("z_open").alias("x2"))
     scored = lstm.score_models(feats, models).collect()
     assert len(scored) == 3 * 8 and all(np.isfinite(r["score"]) for r in scored)
+
+
+def test_per_split_forecast_ignores_slot_inputs_and_train_scaling_does_not(spark):
+    from barsmith.operators import forecast as slots_ops
+    from barsmith.plans import forecast
+
+    h = _history(spark, tickers=("A",), n=30)
+    slots = slots_ops.forecast_scaffold(spark.createDataFrame([("A",)], "ticker string"), "2024-03-01", 2)
+    got = {}
+    for scaling in ("per_split", "train"):
+        prepared, models = forecast.train_models(h, scaling, epochs=2)
+        rows = forecast.slot_forecasts(slots, h, prepared, models, scaling).orderBy("date_numeric").collect()
+        got[scaling] = [r["prediction"] for r in rows]
+    assert len(got["per_split"]) == 2 and got["per_split"][0] == got["per_split"][1]
+    assert got["train"][0] != got["train"][1]
