@@ -414,6 +414,34 @@ WRITE_BACK_PREDICTIONS = f"""WITH {LATEST_BAR}
 SELECT s.date, s.date_numeric, l.close AS prediction, s.ticker
 FROM prediction_slots s LEFT JOIN latest l ON s.ticker = l.ticker"""
 
+# The stand-in LSTM of lstm_score, as the scalar recurrence its 16 equal units
+# follow: a = 0.1 (x1 + x2) - 0.8 h; i = f = o = sigmoid(a); g = tanh(a);
+# c' = f c + i g; h' = o tanh(c'); the score is h'.
+LSTM_SCORE = f"""WITH RECURSIVE numbered AS (
+  SELECT ticker, date_numeric, open, row_number() OVER (PARTITION BY ticker ORDER BY {HISTORY_ORDER}) AS seq
+  FROM daily_history
+),
+feats AS (
+  SELECT ticker, seq, date_numeric,
+    {_z('CAST(date_numeric AS DOUBLE)', 'ticker')} AS x1,
+    {_z('open', 'ticker')} AS x2
+  FROM numbered
+),
+steps(ticker, seq, date_numeric, h, c) AS (
+  SELECT ticker, seq, date_numeric, sg * tanh(sg * g), sg * g FROM (
+    SELECT ticker, seq, date_numeric, 1 / (1 + exp(-(0.1 * (x1 + x2)))) AS sg, tanh(0.1 * (x1 + x2)) AS g
+    FROM feats WHERE seq = 1
+  )
+  UNION ALL
+  SELECT ticker, seq, date_numeric, sg * tanh(sg * c + sg * g), sg * c + sg * g FROM (
+    SELECT f.ticker, f.seq, f.date_numeric, s.c,
+      1 / (1 + exp(-(0.1 * (f.x1 + f.x2) - 0.8 * s.h))) AS sg,
+      tanh(0.1 * (f.x1 + f.x2) - 0.8 * s.h) AS g
+    FROM steps s JOIN feats f ON f.ticker = s.ticker AND f.seq = s.seq + 1
+  )
+)
+SELECT ticker, seq, date_numeric, h AS score FROM steps"""
+
 PUBLISH_BAR_MESSAGES_SHAPE = f"""WITH {RESPONSE_CLASSES}, {RESPONSE_BARS}
 SELECT ticker, CAST(count(*) AS INTEGER) AS n_bars, min(t) AS first_t, max(t) AS last_t
 FROM latest_response_bars GROUP BY ticker"""
@@ -432,6 +460,7 @@ def oracle_queries() -> dict[str, str]:
         "request_plan": REQUEST_PLAN,
         "moving_average_from_responses": MOVING_AVERAGE_FROM_RESPONSES,
         "moving_average_pipeline": MOVING_AVERAGE_FROM_RESPONSES,
+        "lstm_score": LSTM_SCORE,
         "decode_bar_messages": DECODE_BAR_MESSAGES,
         "quarantine_bad_messages": QUARANTINE_BAD_MESSAGES,
         "first_message": FIRST_MESSAGE,
