@@ -7,8 +7,7 @@ Model: one LSTM layer of 16 units over 2 inputs and a linear head,
     h' = sigmoid(o) tanh(c')
     y  = w_out . h' + b_out
 
-with state starting at zero. Training follows the forecaster this package
-rebuilds: rows in time order, one Adam update per row (rate 1e-3, betas 0.9
+with state starting at zero. Training: rows in time order, one Adam update per row (rate 1e-3, betas 0.9
 and 0.999, epsilon 1e-8, bias-corrected, L2 weight decay 1e-5 added to every
 gradient), each update seeing its row as a length-1 sequence from zero state.
 After every epoch both splits are scored as one sequence each, carrying state,

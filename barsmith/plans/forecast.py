@@ -4,10 +4,9 @@ The forecaster predicts a day's close from its date (as the number YYYYMMDD)
 and open. Per ticker, history is split by time, scaled, and one LSTM is
 fitted on the train split (see ``barsmith.operators.lstm``).
 
-Two scalings exist. ``per_split`` fits every scaler on the split it scales and
-scales a forecast row by itself, exactly like the forecaster this package
-rebuilds; a forecast row then always becomes [0, 0], so the forecast ignores
-the slot's date and open. ``train`` fits every scaler on the train split, so
+Two scalings exist. ``per_split`` (the default) fits every scaler on the split
+it scales and scales a forecast row by itself; a forecast row then always
+becomes [0, 0], so the forecast ignores the slot's date and open. ``train`` fits every scaler on the train split, so
 forecasts depend on their inputs; use it for real forecasts.
 """
 
