@@ -188,7 +188,6 @@ def fit(
     beta1, beta2 = ADAM_BETAS
     m = np.zeros_like(p)
     v = np.zeros_like(p)
-    steps = np.zeros(bsz)
     grad = np.zeros_like(p)  # the W_hh block stays zero: no gradient reaches it
     full = np.zeros_like(p)
     tmp = np.zeros_like(p)
@@ -204,16 +203,26 @@ def fit(
     slope = np.full(GATES, 0.25)
     slope[2 * HIDDEN : 3 * HIDDEN] = 1.0
     gate_grad = np.zeros((bsz, GATES))
+    bias = np.zeros((bsz, GATES))
+    # Per-step constants: which series are still live, and Adam's bias
+    # corrections by update count (looked up instead of recomputed).
+    live_at = [t < n_train for t in range(longest)]
+    all_live_at = [bool(lv.all()) for lv in live_at]
+    act_at = [lv.astype(np.float64)[:, None] for lv in live_at]
+    counts = np.arange(epochs * max(longest, 1) + 1, dtype=np.float64)
+    counts[0] = 1.0
+    step_size = lr / (1.0 - beta1**counts)
+    inv_bc2 = 1.0 / np.sqrt(1.0 - beta2**counts)
+    done = np.zeros(bsz, dtype=np.int64)
     for epoch in range(epochs):
+        np.add(b_ih, b_hh, out=bias)
         for t in range(longest):
-            live = t < n_train
-            all_live = bool(live.all())
-            act = live.astype(np.float64)[:, None]
+            live = live_at[t]
+            all_live = all_live_at[t]
+            act = act_at[t]
             x = x_train[:, t]
-            z = w_ih[:, :, 0] * x[:, 0, None]
-            z += w_ih[:, :, 1] * x[:, 1, None]
-            z += b_ih
-            z += b_hh
+            z = np.matmul(w_ih, x[:, :, None])[:, :, 0]
+            z += bias
             th = np.tanh(z * scale)
             gates = th * scale + shift
             i = gates[:, :HIDDEN]
@@ -229,8 +238,7 @@ def fit(
             gate_grad[:, 2 * HIDDEN : 3 * HIDDEN] = dc * i
             gate_grad[:, 3 * HIDDEN :] = dh * tc
             dz = gate_grad * ((1.0 - th * th) * slope)
-            np.multiply(dz, x[:, 0, None], out=g_w_ih[:, :, 0])
-            np.multiply(dz, x[:, 1, None], out=g_w_ih[:, :, 1])
+            np.multiply(dz[:, :, None], x[:, None, :], out=g_w_ih)
             g_b_ih[:] = dz
             g_b_hh[:] = dz
             np.multiply(h, d[:, None], out=g_w_out)
@@ -238,7 +246,7 @@ def fit(
             # Adam with L2 decay, in place; rows past a series' end stay untouched.
             np.multiply(p, weight_decay, out=full)
             full += grad
-            steps += live
+            done += live
             np.subtract(full, m, out=tmp)
             tmp *= (1.0 - beta1) if all_live else act * (1.0 - beta1)
             m += tmp
@@ -246,13 +254,13 @@ def fit(
             tmp -= v
             tmp *= (1.0 - beta2) if all_live else act * (1.0 - beta2)
             v += tmp
-            n = np.maximum(steps, 1.0)[:, None]
             np.sqrt(v, out=tmp)
-            tmp *= 1.0 / np.sqrt(1.0 - beta2**n)
+            tmp *= inv_bc2[done][:, None]
             tmp += ADAM_EPS
             np.divide(m, tmp, out=tmp)
-            tmp *= (lr / (1.0 - beta1**n)) if all_live else act * (lr / (1.0 - beta1**n))
+            tmp *= step_size[done][:, None] if all_live else act * step_size[done][:, None]
             p -= tmp
+            np.add(b_ih, b_hh, out=bias)
         # Weights that only receive weight decay shrink geometrically; flush
         # them to zero long before they reach subnormal floats, whose
         # arithmetic is very slow. Values below 1e-150 cannot change any output.
