@@ -31,19 +31,24 @@ MESSAGE_ID = ["topic", "partition", "offset"]
 ARRIVAL = ["timestamp", "partition", "offset"]
 
 
-def classify_messages(messages: DataFrame) -> DataFrame:
+def classify_messages(messages: DataFrame, default_ticker: str | None = None) -> DataFrame:
     """Messages with ``ticker``, parsed ``_bars`` and ``reason`` (null when usable).
 
     The typed parse runs once per message; the cheaper "is it an array at all"
     parse runs only for messages whose bars are incomplete, to tell broken
     JSON ('bad_json') from well-formed arrays of bad bars ('bad_bars').
+    A message without a key is unusable ('no_key') unless ``default_ticker``
+    names the ticker of a topic whose producer sends no keys.
     """
     text = message_text(F.col("value"))
+    key_text = F.col("key").cast("string")
+    if default_ticker is not None:
+        key_text = F.coalesce(key_text, F.lit(default_ticker))
     staged = messages.select(
         *MESSAGE_ID,
         "timestamp",
-        F.col("key").cast("string").alias("ticker"),
-        F.col("key").isNull().alias("_no_key"),
+        key_text.alias("ticker"),
+        key_text.isNull().alias("_no_key"),
         F.col("value").isNull().alias("_no_value"),
         text.alias("_text"),
     ).withColumn("_bars", parse_bars(F.col("_text")))
@@ -61,10 +66,10 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     return staged.withColumn("reason", reason).drop("_no_key", "_no_value", "_text")
 
 
-def message_quarantine(messages: DataFrame) -> DataFrame:
+def message_quarantine(messages: DataFrame, default_ticker: str | None = None) -> DataFrame:
     """One row per unusable message with the first reason that applies."""
     return (
-        classify_messages(messages)
+        classify_messages(messages, default_ticker)
         .where(F.col("reason").isNotNull())
         .select(*MESSAGE_ID, "timestamp", "reason")
     )
@@ -76,19 +81,19 @@ def explode_bars(usable: DataFrame, keep: list[str]) -> DataFrame:
     return exploded.select(*keep, F.col("pos").cast("int").alias("pos"), *bar_fields(F.col("_bar")))
 
 
-def decode_messages(messages: DataFrame) -> DataFrame:
+def decode_messages(messages: DataFrame, default_ticker: str | None = None) -> DataFrame:
     """One row per bar of every usable message, resent copies included."""
-    usable = classify_messages(messages).where(F.col("reason").isNull())
+    usable = classify_messages(messages, default_ticker).where(F.col("reason").isNull())
     return explode_bars(usable, [*MESSAGE_ID, "timestamp", "ticker"])
 
 
-def first_messages(messages: DataFrame) -> DataFrame:
+def first_messages(messages: DataFrame, default_ticker: str | None = None) -> DataFrame:
     """Per ticker, the bars of its earliest usable message only.
 
     This is what a single consumer reading from the start sees when it takes
     one message and stops; later messages, revisions included, are ignored.
     """
-    usable = classify_messages(messages).where(F.col("reason").isNull())
+    usable = classify_messages(messages, default_ticker).where(F.col("reason").isNull())
     first = pick_first(usable, ["ticker"], [F.col(c) for c in ARRIVAL])
     bars = explode_bars(first, ["ticker", "partition", "offset"])
     return bars.select("ticker", "partition", "offset", "pos", "day", F.col("c").alias("close"))

@@ -319,3 +319,12 @@ def test_request_plan_has_no_secret(spark):
     assert row["path"] == "/v2/aggs/ticker/ab C/range/1/day/2022-02-28/2024-02-29"
     assert "key" not in " ".join(str(v).lower() for v in row)
     assert not math.isnan(0.0)
+
+
+def test_keyless_topic_takes_ticker_from_argument(spark):
+    value = "[" + BAR % ("10", 1704067200000) + "]"
+    df = spark.createDataFrame([message(1, None, value)], schemas.BAR_MESSAGES)
+    assert topic.decode_messages(df).count() == 0
+    named = topic.decode_messages(df, default_ticker="X:ETHUSD").collect()
+    assert [(r["ticker"], r["c"]) for r in named] == [("X:ETHUSD", 10.0)]
+    assert topic.message_quarantine(df, default_ticker="X:ETHUSD").count() == 0
