@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 import json
-import math
 
 import pytest
 from pyspark.sql import functions as F
@@ -92,7 +91,6 @@ def test_last_arrival_survives_shuffled_rows(spark):
 
 
 def test_refetch_revises_a_bar(spark):
-    later = dict(PAYLOAD)
     later = {"results": [{"t": 1692748800000, "o": 9.0, "h": 11.0, "l": 8.0, "c": 16.0, "n": 5, "v": 100}]}
     rows = [response(1, json.dumps(PAYLOAD)), response(2, json.dumps(later), fetched=FETCHED + dt.timedelta(hours=1))]
     closes = {r["day"]: r["c"] for r in rest.latest_response_bars(responses_df(spark, rows)).collect()}
@@ -318,7 +316,6 @@ def test_request_plan_has_no_secret(spark):
     row = rest.request_plan(symbols, "2024-02-29").collect()[0]
     assert row["path"] == "/v2/aggs/ticker/ab C/range/1/day/2022-02-28/2024-02-29"
     assert "key" not in " ".join(str(v).lower() for v in row)
-    assert not math.isnan(0.0)
 
 
 def test_keyless_topic_takes_ticker_from_argument(spark):
