@@ -19,7 +19,7 @@ from pyspark.sql import Window
 from barsmith.operators import forecast, history, lstm, splits
 from barsmith.runtime import run_dir
 from barsmith.schemas import PREDICTION, PREDICTION_COLUMNS
-from barsmith.sources.tables import ParquetStore, read_table, stage, table_path
+from barsmith.sources.tables import ParquetStore, path_exists, read_table, stage, table_path
 
 EPOCHS = 100
 SEED = 0
@@ -62,10 +62,13 @@ def trained_models(
     prepared = splits.prepare_training_data(history_df, scaling)
     key = (_table_version(spark, data_dir, "daily_history"), scaling, epochs, seed)
     registry = _model_registry(spark)
-    if key not in registry:
+    known = registry.get(key)
+    if known is None or not path_exists(spark, known[0]):
+        folder = run_dir(spark, "models")
         fitted = lstm.fit_models(prepared, epochs=epochs, seed=seed)
-        registry[key] = _persist(spark, fitted, "models")
-    return prepared, registry[key]
+        known = (folder, stage(spark, fitted, folder))
+        registry[key] = known
+    return prepared, known[1]
 
 
 def _model_registry(spark: SparkSession) -> dict:

@@ -49,3 +49,9 @@ def test_job_is_independent_of_session_zone(spark, data_root, name):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert result is None, result
+
+
+def test_published_topic_holds_each_tickers_bars(spark, sf001, duck):
+    # The value text's number formatting is open, so only the derived columns are compared.
+    out = etl.publish_bar_messages(spark, sf001).select("ticker", "n_bars", "first_t", "last_t")
+    assert diff(out, duck, oracles.PUBLISH_BAR_MESSAGES_SHAPE) is None
