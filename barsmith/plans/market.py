@@ -61,6 +61,11 @@ def missing_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return rest.missing_ranges(read_table(spark, data_dir, "bar_responses"))
 
 
+def refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests for every range that has no usable response yet, with its attempts and last status."""
+    return rest.refetch_plan(read_table(spark, data_dir, "bar_responses"))
+
+
 def request_plan(spark: SparkSession, data_dir: str, as_of: str | dt.date = DEFAULT_AS_OF) -> DataFrame:
     """One two-year daily-bar request per symbol, ending at ``as_of``."""
     return rest.request_plan(read_table(spark, data_dir, "symbols"), as_of)

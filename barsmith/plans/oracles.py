@@ -230,6 +230,13 @@ SELECT ticker, range_start, range_end, count(*) AS attempts, max(fetched_at) AS
 FROM response_classes GROUP BY ticker, range_start, range_end
 HAVING count(*) FILTER (WHERE reason IS NULL) = 0"""
 
+REFETCH_PLAN = f"""WITH {RESPONSE_CLASSES}
+SELECT ticker, range_start, range_end,
+  '/v2/aggs/ticker/' || ticker || '/range/1/day/' || strftime(range_start, '%Y-%m-%d') || '/' || strftime(range_end, '%Y-%m-%d') AS path,
+  'adjusted=true&sort=asc' AS query, count(*) AS attempts, arg_max(http_status, fetched_at) AS last_status
+FROM response_classes GROUP BY ticker, range_start, range_end
+HAVING count(*) FILTER (WHERE reason IS NULL) = 0"""
+
 REQUEST_PLAN = """
 SELECT ticker, CAST(DATE '2026-06-30' - INTERVAL 24 MONTH AS DATE) AS range_start, DATE '2026-06-30' AS range_end,
   '/v2/aggs/ticker/' || ticker || '/range/1/day/' || strftime(CAST(DATE '2026-06-30' - INTERVAL 24 MONTH AS DATE), '%Y-%m-%d')
@@ -458,6 +465,7 @@ def oracle_queries() -> dict[str, str]:
         "normalize_response_bars": NORMALIZE_RESPONSE_BARS,
         "missing_ranges": MISSING_RANGES,
         "request_plan": REQUEST_PLAN,
+        "refetch_plan": REFETCH_PLAN,
         "moving_average_from_responses": MOVING_AVERAGE_FROM_RESPONSES,
         "moving_average_pipeline": MOVING_AVERAGE_FROM_RESPONSES,
         "lstm_score": LSTM_SCORE,

@@ -21,7 +21,6 @@ from barsmith.functions.payloads import bar_fields, bars_complete, parse_bars, r
 from barsmith.functions.time import as_date, date_numeric, lookback_start
 from barsmith.operators.latest import pick_last
 
-BAR_PATH = "/v2/aggs/ticker/{ticker}/range/1/day/{start}/{end}"
 BAR_QUERY = "adjusted=true&sort=asc"
 RESPONSE_KEYS = ["response_id", "ticker", "range_start", "range_end", "fetched_at", "http_status"]
 
@@ -95,6 +94,18 @@ def normalized_bars(responses: DataFrame) -> DataFrame:
     return bars_to_history(latest_response_bars(responses))
 
 
+def _request_path(start: F.Column, end: F.Column) -> F.Column:
+    fmt = "yyyy-MM-dd"
+    return F.concat(
+        F.lit("/v2/aggs/ticker/"),
+        F.col("ticker"),
+        F.lit("/range/1/day/"),
+        F.date_format(start, fmt),
+        F.lit("/"),
+        F.date_format(end, fmt),
+    )
+
+
 def request_plan(symbols: DataFrame, as_of: str | dt.date, months: int = 24) -> DataFrame:
     """One daily-bar request per symbol covering ``months`` back from ``as_of``.
 
@@ -103,19 +114,11 @@ def request_plan(symbols: DataFrame, as_of: str | dt.date, months: int = 24) ->
     """
     end = F.lit(as_date(as_of))
     start = lookback_start(as_date(as_of), months)
-    fmt = "yyyy-MM-dd"
     return symbols.select(
         "ticker",
         start.alias("range_start"),
         end.alias("range_end"),
-        F.concat(
-            F.lit("/v2/aggs/ticker/"),
-            F.col("ticker"),
-            F.lit("/range/1/day/"),
-            F.date_format(start, fmt),
-            F.lit("/"),
-            F.date_format(end, fmt),
-        ).alias("path"),
+        _request_path(start, end).alias("path"),
         F.lit(BAR_QUERY).alias("query"),
     )
 
@@ -134,3 +137,21 @@ def missing_ranges(responses: DataFrame) -> DataFrame:
         .where(F.col("_usable") == 0)
         .drop("_usable")
     )
+
+
+def refetch_plan(responses: DataFrame) -> DataFrame:
+    """The next round of requests: one per requested range with no usable response.
+
+    Carries how often the range was tried and its last status, so callers can
+    back off or give up on ranges that keep failing.
+    """
+    gaps = missing_ranges(responses)
+    return gaps.select(
+        "ticker",
+        "range_start",
+        "range_end",
+        _request_path(F.col("range_start"), F.col("range_end")).alias("path"),
+        F.lit(BAR_QUERY).alias("query"),
+        "attempts",
+        "last_status",
+    )

@@ -67,6 +67,10 @@ def test_fetch_retries_and_keeps_every_attempt(spark):
     assert sorted((r["ticker"], r["c"]) for r in bars.collect()) == [("AAAA", 1.0), ("AAAA", 2.0), ("BBBB", 5.0)]
     gaps = rest.missing_ranges(got).collect()
     assert [(r["ticker"], r["attempts"], r["last_status"]) for r in gaps] == [("CCCC", 3, 429)]
+    again = rest.refetch_plan(got).collect()
+    assert [(r["ticker"], r["path"], r["query"], r["attempts"]) for r in again] == [
+        ("CCCC", paths["CCCC"], "adjusted=true&sort=asc", 3)
+    ]
 
 
 def test_fetch_latest_quotes(spark):
