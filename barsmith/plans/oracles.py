@@ -449,6 +449,17 @@ steps(ticker, seq, date_numeric, h, c) AS (
 )
 SELECT ticker, seq, date_numeric, h AS score FROM steps"""
 
+# The fixed parts of the backtest: the test rows of every ticker with a train
+# row, their actual closes, and the naive open-as-close error.
+BACKTEST_ROWS = f"""WITH {HISTORY_SPLIT}
+SELECT ticker, seq, date_numeric, close AS actual FROM split
+WHERE split = 'test' AND ticker IN (SELECT ticker FROM split WHERE split = 'train')"""
+
+BACKTEST_NAIVE_ERROR = f"""WITH {HISTORY_SPLIT}
+SELECT ticker, count(*) AS n_test, sqrt(avg(pow(open - close, 2))) AS naive_rmse FROM split
+WHERE split = 'test' AND ticker IN (SELECT ticker FROM split WHERE split = 'train')
+GROUP BY ticker"""
+
 PUBLISH_BAR_MESSAGES_SHAPE = f"""WITH {RESPONSE_CLASSES}, {RESPONSE_BARS}
 SELECT ticker, CAST(count(*) AS INTEGER) AS n_bars, min(t) AS first_t, max(t) AS last_t
 FROM latest_response_bars GROUP BY ticker"""
