@@ -20,7 +20,7 @@ from barsmith.runtime import run_dir
 from barsmith.schemas import HISTORY, HISTORY_COLUMNS, PREDICTION, PREDICTION_COLUMNS
 from barsmith.sources import responses as rest
 from barsmith.sources import topic
-from barsmith.sources.tables import ParquetStore, read_table
+from barsmith.sources.tables import ParquetStore, read_table, stage
 
 DEFAULT_AS_OF = dt.date(2026, 6, 30)
 TOPIC = "bars.crypto.daily"
@@ -40,6 +40,7 @@ def history_rows(
     as_of: str | dt.date = DEFAULT_AS_OF,
     months: int = 24,
     zone: str = quotes.QUOTE_ZONE,
+    classified: DataFrame | None = None,
 ) -> DataFrame:
     """The rows of the history table: vendor bars plus today's quote per ticker.
 
@@ -47,10 +48,13 @@ def history_rows(
     wins), within ``months`` before ``as_of`` through ``as_of``. Each ticker
     that has a response then gets its latest quote of the ``as_of`` session
     appended as a quote row (count, volume and timestamp 0). A day present in
-    both feeds gives two rows.
+    both feeds gives two rows. ``classified`` may pass responses already run
+    through ``classify_responses``, so bodies are parsed once.
     """
     day = as_date(as_of)
-    bars = rest.latest_response_bars(bar_responses).where(
+    if classified is None:
+        classified = rest.classify_responses(bar_responses)
+    bars = rest.latest_of(rest.bars_of(classified)).where(
         F.col("day").between(lookback_start(day, months), F.lit(day))
     )
     tickers = bar_responses.select("ticker").distinct()
@@ -73,8 +77,11 @@ def run_history_etl(
     Also writes the unusable responses to ``response_quarantine``. Returns
     the history table as read back from the store.
     """
-    store.overwrite(rest.response_quarantine(bar_responses), "response_quarantine")
-    store.overwrite(history_rows(bar_responses, quote_rows, as_of), "history")
+    # Bodies are parsed once: the classified responses are staged in the
+    # shared folder and both the quarantine and the history read them.
+    classified = stage(spark, rest.classify_responses(bar_responses), run_dir(spark, "responses"))
+    store.overwrite(rest.quarantine_of(classified), "response_quarantine")
+    store.overwrite(history_rows(bar_responses, quote_rows, as_of, classified=classified), "history")
     tickers = bar_responses.select("ticker").distinct()
     store.overwrite(forecast.forecast_scaffold(tickers, as_of, horizon), "prediction")
     return store.read("history", HISTORY)

@@ -43,16 +43,24 @@ def classify_responses(responses: DataFrame) -> DataFrame:
 
 def response_quarantine(responses: DataFrame) -> DataFrame:
     """One row per unusable response with the first reason that applies."""
-    return (
-        classify_responses(responses)
-        .where(F.col("reason").isNotNull())
-        .select("response_id", "ticker", "fetched_at", "http_status", "reason")
+    return quarantine_of(classify_responses(responses))
+
+
+def quarantine_of(classified: DataFrame) -> DataFrame:
+    """The unusable rows of already classified responses."""
+    return classified.where(F.col("reason").isNotNull()).select(
+        "response_id", "ticker", "fetched_at", "http_status", "reason"
     )
 
 
 def response_bars(responses: DataFrame) -> DataFrame:
     """One row per bar of every usable response; pos is the 0-based position."""
-    usable = classify_responses(responses).where(F.col("reason").isNull())
+    return bars_of(classify_responses(responses))
+
+
+def bars_of(classified: DataFrame) -> DataFrame:
+    """One row per bar of the usable rows of already classified responses."""
+    usable = classified.where(F.col("reason").isNull())
     exploded = usable.select(
         "response_id", "ticker", "fetched_at", F.posexplode("_bars").alias("pos", "_bar")
     )
@@ -67,11 +75,12 @@ def response_bars(responses: DataFrame) -> DataFrame:
 
 def latest_response_bars(responses: DataFrame) -> DataFrame:
     """One bar per ticker and UTC day: the one that arrived last."""
-    return pick_last(
-        response_bars(responses),
-        ["ticker", "day"],
-        [F.col("fetched_at"), F.col("response_id"), F.col("pos")],
-    )
+    return latest_of(response_bars(responses))
+
+
+def latest_of(bars: DataFrame) -> DataFrame:
+    """Per ticker and UTC day, the bar with the latest fetch, response id and position."""
+    return pick_last(bars, ["ticker", "day"], [F.col("fetched_at"), F.col("response_id"), F.col("pos")])
 
 
 def bars_to_history(bars: DataFrame) -> DataFrame:
