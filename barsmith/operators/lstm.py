@@ -204,6 +204,11 @@ def fit(
     slope[2 * HIDDEN : 3 * HIDDEN] = 1.0
     gate_grad = np.zeros((bsz, GATES))
     bias = np.zeros((bsz, GATES))
+    span = max(x_train.shape[1], x_test.shape[1])
+    x_eval = np.zeros((2 * bsz, span, INPUTS))
+    x_eval[:bsz, : x_train.shape[1]] = x_train
+    x_eval[bsz:, : x_test.shape[1]] = x_test
+    n_eval = np.concatenate([n_train, n_test])
     # Per-step constants: which series are still live, and Adam's bias
     # corrections by update count (looked up instead of recomputed).
     live_at = [t < n_train for t in range(longest)]
@@ -266,8 +271,11 @@ def fit(
         # arithmetic is very slow. Values below 1e-150 cannot change any output.
         for a in (p, m, v):
             a[np.abs(a) < FLUSH_BELOW] = 0.0
-        train_rmse[:, epoch] = _rmse(run_sequences(p, x_train, n_train), y_train, n_train)
-        test_rmse[:, epoch] = _rmse(run_sequences(p, x_test, n_test), y_test, n_test)
+        # Both splits are scored in one pass: train and test sequences of every
+        # ticker form one batch of 2B rows, each from zero state.
+        out = run_sequences(np.concatenate([p, p]), x_eval, n_eval)
+        train_rmse[:, epoch] = _rmse(out[:bsz, : y_train.shape[1]], y_train, n_train)
+        test_rmse[:, epoch] = _rmse(out[bsz:, : y_test.shape[1]], y_test, n_test)
     return p, train_rmse, test_rmse
 
 
