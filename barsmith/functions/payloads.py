@@ -3,8 +3,9 @@
 A bar is usable when it is a JSON object holding numbers ``o, h, l, c`` and an
 integer ``t``; ``n`` and ``v`` may be missing. ``NaN`` counts as a number and
 is read as null. Unknown fields are ignored. Parsing always uses the declared
-schema in ``barsmith.schemas`` and never fails the job: the classifiers below
-say why a payload cannot be used instead.
+schema in ``barsmith.schemas`` and never fails the job: the classifiers in
+``barsmith.sources.responses`` and ``barsmith.sources.topic`` build on these
+expressions to say why a payload cannot be used instead.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from barsmith.functions.time import epoch_ms_to_day
-from barsmith.schemas import RAW_BAR, RAW_BARS, RESPONSE_ENVELOPE
+from barsmith.schemas import RAW_BARS, RESPONSE_ENVELOPE
 
 _CORRUPT = {"columnNameOfCorruptRecord": "_corrupt_record", "mode": "PERMISSIVE"}
 
@@ -67,27 +68,6 @@ def response_envelope(body: Column) -> Column:
     return F.from_json(body, RESPONSE_ENVELOPE, _CORRUPT)
 
 
-def response_reason(status: Column, body: Column) -> Column:
-    """Why a response cannot be used, or null when it can.
-
-    The first that applies: ``no_response`` (no status), ``http_error``
-    (status other than 200), ``bad_json`` (body missing or not a JSON object),
-    ``bad_bars`` (a results element lacks a required number, or there are no
-    results while resultsCount is not 0).
-    """
-    env = response_envelope(body)
-    bars = parse_bars(env["results"])
-    bars_ok = F.when(env["results"].isNull(), F.coalesce(env["resultsCount"] == "0", F.lit(False))).otherwise(
-        bars_complete(bars)
-    )
-    return (
-        F.when(status.isNull(), "no_response")
-        .when(status != 200, "http_error")
-        .when(env.isNull() | env["_corrupt_record"].isNotNull(), "bad_json")
-        .when(~bars_ok, "bad_bars")
-    )
-
-
 # --- topic messages --------------------------------------------------------
 
 
@@ -96,54 +76,9 @@ def message_text(value: Column) -> Column:
     return F.try_validate_utf8(value.cast("string"))
 
 
-def message_reason(key: Column, value: Column) -> Column:
-    """Why a topic message cannot be used, or null when it can.
-
-    The first that applies: ``no_key``, ``no_value``, ``bad_json`` (value is
-    not UTF-8 text parsing as a JSON array), ``bad_bars`` (an element is not an
-    object with numbers o, h, l, c and an integer t).
-    """
-    text = message_text(value)
-    is_array = F.from_json(text, "array<string>").isNotNull()
-    return (
-        F.when(key.isNull(), "no_key")
-        .when(value.isNull(), "no_value")
-        .when(text.isNull() | ~is_array, "bad_json")
-        .when(~bars_complete(parse_bars(text)), "bad_bars")
-    )
-
-
 # --- encoding --------------------------------------------------------------
 
 
 def encode_bars(bars: Column) -> Column:
     """A JSON array of bars {o, h, l, c, n, v, t}, nulls written as null."""
     return F.to_json(bars, {"ignoreNullFields": "false"})
-
-
-def bar_struct(o="o", h="h", l="l", c="c", n="n", v="v", t="t") -> Column:
-    """The struct written into a message for one bar, in the vendor's field names."""
-    return F.struct(
-        F.col(o).alias("o"),
-        F.col(h).alias("h"),
-        F.col(l).alias("l"),
-        F.col(c).alias("c"),
-        F.col(n).cast("long").alias("n"),
-        F.col(v).alias("v"),
-        F.col(t).alias("t"),
-    )
-
-
-__all__ = [
-    "RAW_BAR",
-    "bar_fields",
-    "bar_struct",
-    "bars_complete",
-    "encode_bars",
-    "message_reason",
-    "message_text",
-    "nan_to_null",
-    "parse_bars",
-    "response_envelope",
-    "response_reason",
-]

@@ -96,10 +96,6 @@ _GATE_SHIFT = np.full(GATES, 0.5)
 _GATE_SHIFT[2 * HIDDEN : 3 * HIDDEN] = 0.0
 
 
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1.0 / (1.0 + np.exp(-x))
-
-
 def initial_params(ticker: str, seed: int) -> np.ndarray:
     """Uniform(-1/sqrt(H), 1/sqrt(H)) weights from a per-ticker generator."""
     rng = np.random.default_rng([seed, zlib.crc32(ticker.encode("utf-8"))])
@@ -134,10 +130,9 @@ def run_sequences(p: np.ndarray, x: np.ndarray, lengths: np.ndarray, carry_state
     drive = _input_drive(p, x)
     out = np.zeros((bsz, steps))
     if not carry_state:
-        s = _sigmoid(drive)
-        g = np.tanh(drive[:, :, 2 * HIDDEN : 3 * HIDDEN])
-        c = s[:, :, :HIDDEN] * g
-        h = s[:, :, 3 * HIDDEN :] * np.tanh(c)
+        gates = np.tanh(drive * _GATE_SCALE) * _GATE_SCALE + _GATE_SHIFT
+        c = gates[:, :, :HIDDEN] * gates[:, :, 2 * HIDDEN : 3 * HIDDEN]
+        h = gates[:, :, 3 * HIDDEN :] * np.tanh(c)
         return np.einsum("btk,bk->bt", h, w_out) + b_out[:, None]
     scale, shift = _GATE_SCALE, _GATE_SHIFT
     h = np.zeros((bsz, HIDDEN))

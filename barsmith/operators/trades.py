@@ -5,10 +5,10 @@ row (every column equal) are delivered twice by the feed and count once. The
 bar day is the UTC date of the trade time; arrival time plays no part, so a
 late print lands in its own day.
 
-Plan shape: one shuffle keyed by (ticker, ts, trade_id) removes repeats (the
-hash spreads even a ticker holding a third of all trades evenly), then a
-grouped aggregate by (ticker, day) whose partial stage collapses each map
-partition to one row per key before the second, small shuffle.
+Plan shape: one full shuffle, keyed by the whole row and preceded by a
+map-side partial aggregate, removes repeats; then a grouped aggregate by
+(ticker, day) whose partial stage collapses each partition to one row per
+key before the second, small shuffle.
 """
 
 from __future__ import annotations
@@ -26,19 +26,6 @@ def invalid_price_reason(price) -> F.Column:
     return F.when(price.isNull(), "no_price").when(price <= 0, "bad_price")
 
 
-def print_order_key(ts: F.Column, trade_id: F.Column) -> F.Column:
-    """(ts, trade_id) packed into one decimal(38,0) that sorts the same way.
-
-    Microseconds (at most 18 digits for any Spark timestamp) fill the high
-    digits and the shifted trade id (20 digits) the low ones. A decimal key
-    keeps min_by/max_by on Spark's hash aggregate; a struct key would force
-    a sort-based aggregate over every trade.
-    """
-    micros = F.unix_micros(ts).cast("decimal(38,0)")
-    shifted_id = trade_id.cast("decimal(38,0)") + F.lit("9223372036854775808").cast("decimal(38,0)")
-    return micros * F.lit("100000000000000000000").cast("decimal(38,0)") + shifted_id
-
-
 def daily_bars(trades: DataFrame) -> DataFrame:
     """Roll trades up to one bar per ticker and UTC day.
 
@@ -47,38 +34,26 @@ def daily_bars(trades: DataFrame) -> DataFrame:
     distinct valid trades; volume the sum of their sizes (null when every size
     is null).
 
-    Plan: one shuffle by (ticker, ts, trade_id) serves both the removal of
-    exact repeats and a per-print pre-aggregate (prints sharing ts and
-    trade_id but not price are resolved exactly there); the daily aggregate
-    then collapses each partition map-side before a small shuffle by
-    (ticker, day). Every aggregate is hash-based.
+    Plan: repeats are removed by an aggregate over all columns whose partial
+    stage runs map-side, so even a group of copies holding a third of all rows
+    leaves each map task as one row; its shuffle by the whole row spreads a hot
+    ticker evenly. The daily aggregate then collapses each partition to one
+    row per (ticker, day) before a small shuffle. The first/last pick orders by
+    a struct (ts, trade_id, price), exact for ties, which Spark evaluates with
+    a sort-based aggregate: a local sort instead of a second shuffle.
     """
-    valid = trades.where(F.col("price") > 0)
-    distinct = valid.repartition("ticker", "ts", "trade_id").dropDuplicates(TRADE_COLUMNS)
-    per_print = distinct.groupBy("ticker", "ts", "trade_id").agg(
-        F.min("price").alias("p_lo"),
-        F.max("price").alias("p_hi"),
-        F.count(F.lit(1)).alias("n"),
-        F.sum("size").alias("vol"),
-    )
-    keyed = per_print.select(
-        "ticker",
-        utc_day("ts").alias("day"),
-        print_order_key(F.col("ts"), F.col("trade_id")).alias("k"),
-        "p_lo",
-        "p_hi",
-        "n",
-        "vol",
-    )
+    distinct = trades.where(F.col("price") > 0).dropDuplicates(TRADE_COLUMNS)
+    order = F.struct("ts", "trade_id", "price")
     return (
-        keyed.groupBy("ticker", "day")
+        distinct.withColumn("day", utc_day("ts"))
+        .groupBy("ticker", "day")
         .agg(
-            F.min_by("p_lo", "k").alias("open"),
-            F.max("p_hi").alias("high"),
-            F.min("p_lo").alias("low"),
-            F.max_by("p_hi", "k").alias("close"),
-            F.sum("n").alias("trades"),
-            F.sum("vol").alias("volume"),
+            F.min_by("price", order).alias("open"),
+            F.max("price").alias("high"),
+            F.min("price").alias("low"),
+            F.max_by("price", order).alias("close"),
+            F.count(F.lit(1)).alias("trades"),
+            F.sum("size").alias("volume"),
         )
         .select(
             "ticker",
@@ -88,7 +63,7 @@ def daily_bars(trades: DataFrame) -> DataFrame:
             "high",
             "low",
             "close",
-            F.col("trades").cast("long").alias("trades"),
+            "trades",
             "volume",
         )
     )
