@@ -188,6 +188,18 @@ class KafkaTopic:
             .save()
         )
 
+    def publish_stream(self, messages: DataFrame, checkpoint: str):
+        """Start a stream writing keyed messages to the topic; returns the running query."""
+        return (
+            messages.select("key", "value")
+            .writeStream.format("kafka")
+            .option("kafka.bootstrap.servers", self.servers)
+            .option("topic", self.topic)
+            .option("checkpointLocation", checkpoint)
+            .options(**self.options)
+            .start()
+        )
+
 
 @dataclass
 class ParquetTopic:
