@@ -288,7 +288,8 @@ FROM daily_history"""
 
 LOAD_PREDICTION_TABLE = """
 SELECT date, date_numeric,
-  CASE WHEN regexp_full_match(trim(prediction), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') THEN TRY_CAST(trim(prediction) AS DOUBLE) END AS prediction,
+  CASE WHEN regexp_full_match(regexp_replace(prediction, '^\\s+|\\s+$', '', 'g'), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)')
+    THEN TRY_CAST(regexp_replace(prediction, '^\\s+|\\s+$', '', 'g') AS DOUBLE) END AS prediction,
   ticker, try_strptime(date, '%Y-%m-%d')::DATE AS day
 FROM prediction_slots"""
 

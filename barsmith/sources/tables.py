@@ -65,7 +65,7 @@ def load_predictions(slots: DataFrame) -> DataFrame:
 
 def _prediction_number(text: F.Column) -> F.Column:
     """A stored prediction text as a number when it is a plain decimal; else null."""
-    trimmed = F.trim(text)
+    trimmed = F.regexp_replace(text, r"^\s+|\s+$", "")
     plain = trimmed.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$")
     return F.when(plain, trimmed.try_cast("double"))
 

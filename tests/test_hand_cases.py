@@ -191,11 +191,11 @@ def test_date_feature_jumps_at_year_end(spark):
 
 def test_prediction_placeholders_become_nulls(spark):
     slots = spark.createDataFrame(
-        [("2026-06-30", 20260630, p, "A") for p in ["NULL", "", None, " 5.25 ", "abc", "1e5", "-3."]],
+        [("2026-06-30", 20260630, p, "A") for p in ["NULL", "", None, " 5.25 ", "abc", "1e5", "-3.", "\t7\n"]],
         schemas.PREDICTION_SLOTS,
     )
     got = [r["prediction"] for r in load_predictions(slots).collect()]
-    assert got == [None, None, None, 5.25, None, None, -3.0]
+    assert got == [None, None, None, 5.25, None, None, -3.0, 7.0]
 
 
 def test_trade_rules(spark):
