@@ -115,19 +115,34 @@ def _request_path(start: F.Column, end: F.Column) -> F.Column:
     )
 
 
-def request_plan(symbols: DataFrame, as_of: str | dt.date, months: int = 24) -> DataFrame:
+def request_plan(
+    symbols: DataFrame, as_of: str | dt.date, months: int = 24, chunk_days: int | None = None
+) -> DataFrame:
     """One daily-bar request per symbol covering ``months`` back from ``as_of``.
 
+    With ``chunk_days`` the range is cut into consecutive chunks of at most
+    that many days, one request each, so no single response grows too large.
     The plan holds only the path and query; credentials are added by the
     transport at request time and never stored in a column.
     """
     end = F.lit(as_date(as_of))
     start = lookback_start(as_date(as_of), months)
-    return symbols.select(
+    if chunk_days is None:
+        ranges = symbols.select("ticker", start.alias("range_start"), end.alias("range_end"))
+    else:
+        if chunk_days < 1:
+            raise ValueError("chunk_days must be at least 1")
+        firsts = F.sequence(start, end, F.expr(f"INTERVAL {int(chunk_days)} DAYS"))
+        ranges = symbols.select("ticker", F.explode(firsts).alias("range_start")).select(
+            "ticker",
+            "range_start",
+            F.least(F.date_add("range_start", chunk_days - 1), end).alias("range_end"),
+        )
+    return ranges.select(
         "ticker",
-        start.alias("range_start"),
-        end.alias("range_end"),
-        _request_path(start, end).alias("path"),
+        "range_start",
+        "range_end",
+        _request_path(F.col("range_start"), F.col("range_end")).alias("path"),
         F.lit(BAR_QUERY).alias("query"),
     )
 

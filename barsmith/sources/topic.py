@@ -120,13 +120,22 @@ def last_bar_per_day(bars: DataFrame) -> DataFrame:
     )
 
 
-def encode_messages(bars: DataFrame, ticker: str = "ticker") -> DataFrame:
-    """One keyed message per ticker: value is the JSON array of its bars in ascending t.
+def encode_messages(bars: DataFrame, ticker: str = "ticker", max_bars: int | None = None) -> DataFrame:
+    """Keyed messages whose value is a JSON array of bars in ascending t.
 
-    Expects at most one bar per ticker and day (de-duplicate first), so a
-    message holds at most one element per calendar day of the series.
+    One message per ticker, or, with ``max_bars``, consecutive runs of at
+    most that many bars per message, to stay within a broker's message size
+    limit. Expects at most one bar per ticker and day (de-duplicate first), so
+    a message holds at most one element per calendar day of the series.
     """
-    packed = bars.groupBy(ticker).agg(
+    keys = [ticker]
+    if max_bars is not None:
+        if max_bars < 1:
+            raise ValueError("max_bars must be at least 1")
+        rank = F.row_number().over(Window.partitionBy(ticker).orderBy("t")) - 1
+        bars = bars.withColumn("_chunk", F.floor(rank / max_bars))
+        keys = [ticker, "_chunk"]
+    packed = bars.groupBy(*keys).agg(
         F.array_sort(
             F.collect_list(
                 F.struct(

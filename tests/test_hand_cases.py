@@ -325,3 +325,25 @@ def test_keyless_topic_takes_ticker_from_argument(spark):
     named = topic.decode_messages(df, default_ticker="X:ETHUSD").collect()
     assert [(r["ticker"], r["c"]) for r in named] == [("X:ETHUSD", 10.0)]
     assert topic.message_quarantine(df, default_ticker="X:ETHUSD").count() == 0
+
+
+def test_request_plan_in_chunks_covers_the_range_once(spark):
+    symbols = spark.createDataFrame([("AAAA",)], "ticker string")
+    whole = rest.request_plan(symbols, "2026-06-30").collect()[0]
+    chunks = rest.request_plan(symbols, "2026-06-30", chunk_days=100).orderBy("range_start").collect()
+    assert chunks[0]["range_start"] == whole["range_start"] and chunks[-1]["range_end"] == whole["range_end"]
+    for a, b in zip(chunks, chunks[1:]):
+        assert (b["range_start"] - a["range_end"]).days == 1
+    assert all((c["range_end"] - c["range_start"]).days < 100 for c in chunks)
+    assert sum((c["range_end"] - c["range_start"]).days + 1 for c in chunks) == (
+        whole["range_end"] - whole["range_start"]
+    ).days + 1
+
+
+def test_messages_split_by_size_decode_to_the_same_bars(spark):
+    bars = rest.latest_response_bars(responses_df(spark, [response(1, json.dumps(PAYLOAD))]))
+    msgs = topic.encode_messages(bars, max_bars=2)
+    values = [json.loads(bytes(r["value"]).decode()) for r in msgs.collect()]
+    assert sorted(len(v) for v in values) == [1, 2]
+    ts = sorted(b["t"] for v in values for b in v)
+    assert ts == sorted(r["t"] for r in bars.collect())
