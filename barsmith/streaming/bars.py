@@ -5,6 +5,8 @@ Every job reads its source from the start with a fresh checkpoint, runs with
 drained, and resumes from its checkpoint after a stop without loss or
 repeats. Outputs go to ``barsmith.streaming.tables`` sinks.
 
+A ``StreamRun`` may instead carry a processing-time trigger to keep running.
+
 * ``run_bar_replay`` - decode every message into bar rows and divert
   unusable messages to a quarantine table, in one pass; a bad message never
   stops the stream.
@@ -39,9 +41,16 @@ from barsmith.streaming.tables import AppendTable, UpsertTable
 
 @dataclass
 class StreamRun:
-    """Where one streaming job keeps its checkpoint and output tables."""
+    """Where one streaming job keeps its checkpoint and output tables, and how it runs.
+
+    Without ``trigger`` the job drains what is available and stops (scheduled
+    runs, replays). With a trigger such as ``{"processingTime": "1 minute"}``
+    it keeps running; the started query is kept in ``query``.
+    """
 
     base: str
+    trigger: dict | None = None
+    query: object = None
 
     @property
     def checkpoint(self) -> str:
@@ -51,10 +60,14 @@ class StreamRun:
         return f"{self.base}/{name}"
 
 
-def _drain(writer, checkpoint: str):
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
-    return query
+def _start(writer, run: StreamRun):
+    writer = writer.option("checkpointLocation", run.checkpoint)
+    if run.trigger:
+        run.query = writer.trigger(**run.trigger).start()
+        return run.query
+    run.query = writer.trigger(availableNow=True).start()
+    run.query.awaitTermination()
+    return run.query
 
 
 # --- replay and quarantine ---------------------------------------------------------------
@@ -76,7 +89,7 @@ def run_bar_replay(stream: DataFrame, run: StreamRun) -> tuple[AppendTable, Appe
         finally:
             classified.unpersist()
 
-    _drain(stream.writeStream.foreachBatch(write), run.checkpoint)
+    _start(stream.writeStream.foreachBatch(write), run)
     return bars, quarantine
 
 
@@ -99,8 +112,7 @@ def last_bar_state(decoded: DataFrame) -> DataFrame:
 def run_last_bar_per_day(stream: DataFrame, run: StreamRun) -> UpsertTable:
     table = UpsertTable(run.table("last_bars"), ["ticker", "day"])
     state = last_bar_state(topic.decode_messages(stream))
-    writer = state.writeStream.outputMode("update").foreachBatch(table.write_batch)
-    _drain(writer, run.checkpoint)
+    _start(state.writeStream.outputMode("update").foreachBatch(table.write_batch), run)
     return table
 
 
@@ -201,7 +213,7 @@ def moving_average_state(decoded: DataFrame) -> DataFrame:
 def run_moving_average(stream: DataFrame, run: StreamRun) -> UpsertTable:
     table = UpsertTable(run.table("moving_average"), ["ticker", "day"])
     state = moving_average_state(topic.decode_messages(stream))
-    _drain(state.writeStream.outputMode("update").foreachBatch(table.write_batch), run.checkpoint)
+    _start(state.writeStream.outputMode("update").foreachBatch(table.write_batch), run)
     return table
 
 
@@ -245,7 +257,7 @@ def run_trade_bars(stream: DataFrame, run: StreamRun, watermark: str | None = No
     """Daily bars from a trade stream; returns the bar table and the trades dropped as too late."""
     table = UpsertTable(run.table("trade_bars"), ["ticker", "day"])
     bars = trade_bar_state(stream, watermark)
-    query = _drain(bars.writeStream.outputMode("update").foreachBatch(table.write_batch), run.checkpoint)
+    query = _start(bars.writeStream.outputMode("update").foreachBatch(table.write_batch), run)
     dropped = 0
     for progress in query.recentProgress:
         for op in progress.stateOperators:

@@ -133,3 +133,17 @@ def test_trade_stream_watermark_drops_and_counts_late_rows(spark, scratch_dir):
     days = {r["day"]: r["trades"] for r in table.read(spark).collect()}
     assert days == {dt.date(2024, 3, 1): 1, dt.date(2024, 3, 6): 1}
     assert dropped >= 1
+
+
+def test_continuous_run_keeps_going_until_stopped(spark, sf001, scratch_dir):
+    live, _ = _stage_files(f"{sf001}/bar_messages.parquet", scratch_dir, 2, 2)
+    run = streams.StreamRun(f"{scratch_dir}/run", trigger={"processingTime": "1 second"})
+    table = streams.run_last_bar_per_day(streams.read_stream_files(spark, schemas.BAR_MESSAGES, live), run)
+    try:
+        assert run.query.isActive
+        run.query.processAllAvailable()
+    finally:
+        run.query.stop()
+    batch = spark.read.schema(schemas.BAR_MESSAGES).parquet(f"{sf001}/bar_messages.parquet")
+    want = topic.last_bar_per_day(topic.decode_messages(batch))
+    assert _rows(table.read(spark).select(*want.columns)) == _rows(want)
