@@ -40,3 +40,19 @@ def test_history_overwrite_replaces_old_rows(spark, sf0001, scratch_dir):
     out = etl.overwrite_history(spark, read_table(spark, sf0001, "daily_history"), store)
     assert out.where("ticker = 'JUNK'").count() == 0
     assert out.count() == read_table(spark, sf0001, "daily_history").count()
+
+
+def test_jdbc_store_stages_rows_and_declares_types(spark, scratch_dir, monkeypatch):
+    from barsmith.sources import tables
+
+    calls = []
+
+    def capture(df, url, table, properties, column_types, batchsize):
+        calls.append((sorted(r.id for r in df.collect()), df.inputFiles()[0], url, table, column_types, batchsize))
+
+    monkeypatch.setattr(tables, "jdbc_overwrite", capture)
+    store = tables.JdbcStore(spark, "jdbc:example:market", {"user": "reader"}, staging=f"{scratch_dir}/staging")
+    store.overwrite(spark.range(3), "history")
+    rows, staged_file, url, table, types, batch = calls[0]
+    assert rows == [0, 1, 2] and "/staging/" in staged_file
+    assert (url, table, types, batch) == ("jdbc:example:market", "history", schemas.HISTORY_JDBC_TYPES, 10_000)
