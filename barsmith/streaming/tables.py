@@ -7,7 +7,8 @@ same folder, so the table is exactly-once however often Spark retries.
 * ``AppendTable`` - every batch adds rows (decoded bars, quarantined messages).
 * ``UpsertTable`` - a keyed table: every batch writes the new version of the
   keys it changed and a read keeps, per key, the row of the latest batch
-  (merge on read). ``compact`` rewrites it as one version per key.
+  (merge on read). Reading it whole and writing the result elsewhere gives a
+  compacted copy with one version per key.
 """
 
 from __future__ import annotations
