@@ -1,8 +1,9 @@
 """Sink tables for streams, written from ``foreachBatch`` so restarts never duplicate rows.
 
-Each micro-batch writes its rows into the folder ``batch_id=<n>`` of a table
-with mode overwrite. A batch that is replayed after a failure rewrites the
-same folder, so the table is exactly-once however often Spark retries.
+Each micro-batch writes its rows into the folder ``batch_id=<n>`` of a table.
+A batch replayed after a failure finds its folder complete and writes
+nothing, or finds an interrupted attempt and replaces it, so the table is
+exactly-once however often Spark retries.
 
 * ``AppendTable`` - every batch adds rows (decoded bars, quarantined messages).
 * ``UpsertTable`` - a keyed table: every batch writes the new version of the
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 from barsmith.operators.latest import pick_last
+from barsmith.sources.tables import path_exists
 
 BATCH = "batch_id"
 
@@ -29,7 +31,16 @@ class AppendTable:
         self.path = path.rstrip("/")
 
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.path}/{BATCH}={batch_id}")
+        """Write one micro-batch once.
+
+        A replayed batch covers the same offsets, so a batch folder that is
+        already complete is kept as it is; only an interrupted attempt's
+        partial output is overwritten.
+        """
+        folder = f"{self.path}/{BATCH}={batch_id}"
+        if path_exists(df.sparkSession, f"{folder}/_SUCCESS"):
+            return
+        df.write.mode("overwrite").parquet(folder)
 
     def read(self, spark: SparkSession, schema=None) -> DataFrame:
         try:
