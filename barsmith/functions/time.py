@@ -15,20 +15,30 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _days(count: Column, per_day: int) -> Column:
+    """Whole days in a count of time units, rounded down, computed exactly.
+
+    The remainder is removed in integer arithmetic first, so the division is
+    of an exact multiple and cannot round across midnight.
+    """
+    whole = count - F.pmod(count, F.lit(per_day))
+    return F.date_from_unix_date(F.round(whole / F.lit(per_day)).cast("int"))
+
+
 def epoch_ms_to_day(t: Column | str) -> Column:
     """UTC calendar day of an epoch-milliseconds value."""
-    return F.date_from_unix_date(F.floor(_col(t) / F.lit(MS_PER_DAY)).cast("int"))
+    return _days(_col(t), MS_PER_DAY)
 
 
 def utc_day(ts: Column | str) -> Column:
     """UTC calendar day of a timestamp instant, whatever the session zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / F.lit(US_PER_DAY)).cast("int"))
+    return _days(F.unix_micros(_col(ts)), US_PER_DAY)
 
 
 def local_day(ts: Column | str, zone: str | Column) -> Column:
     """Calendar day of a timestamp instant in the given IANA zone."""
     shifted = F.from_utc_timestamp(_col(ts), zone if isinstance(zone, Column) else F.lit(zone))
-    return F.date_from_unix_date(F.floor(F.unix_micros(shifted) / F.lit(US_PER_DAY)).cast("int"))
+    return _days(F.unix_micros(shifted), US_PER_DAY)
 
 
 def date_numeric(day: Column | str) -> Column:
