@@ -347,3 +347,14 @@ def test_messages_split_by_size_decode_to_the_same_bars(spark):
     assert sorted(len(v) for v in values) == [1, 2]
     ts = sorted(b["t"] for v in values for b in v)
     assert ts == sorted(r["t"] for r in bars.collect())
+
+
+def test_day_of_last_microsecond_is_exact(spark):
+    ts = spark.sql(
+        "SELECT timestamp'9999-12-31 23:59:59.999999' AS ts UNION ALL SELECT timestamp'1969-12-31 23:59:59.999999'"
+    )
+    from barsmith.functions.time import utc_day
+
+    assert [r[0] for r in ts.select(utc_day("ts").cast("string")).collect()] == ["9999-12-31", "1969-12-31"]
+    ms = spark.createDataFrame([(253402300799999,), (-1,)], "t long")
+    assert [r[0] for r in ms.select(epoch_ms_to_day("t").cast("string")).collect()] == ["9999-12-31", "1969-12-31"]
