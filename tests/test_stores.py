@@ -56,3 +56,32 @@ def test_jdbc_store_stages_rows_and_declares_types(spark, scratch_dir, monkeypat
     rows, staged_file, url, table, types, batch = calls[0]
     assert rows == [0, 1, 2] and "/staging/" in staged_file
     assert (url, table, types, batch) == ("jdbc:example:market", "history", schemas.HISTORY_JDBC_TYPES, 10_000)
+
+
+def test_topic_offsets_continue_across_publishes(spark, sf0001, scratch_dir):
+    from barsmith.sources import topic
+
+    sink = topic.ParquetTopic(f"{scratch_dir}/topic", "bars.test", partitions=3)
+    responses = read_table(spark, sf0001, "bar_responses")
+    etl.publish_bars(responses, sink)
+    first = sink.read(spark).count()
+    etl.publish_bars(responses, sink)
+    rows = sink.read(spark).collect()
+    assert len(rows) == 2 * first
+    ids = [(r["partition"], r["offset"]) for r in rows]
+    assert len(set(ids)) == len(ids)
+    for p in {r["partition"] for r in rows}:
+        offsets = sorted(r["offset"] for r in rows if r["partition"] == p)
+        assert offsets == list(range(len(offsets)))
+
+
+def test_history_etl_quarantines_unusable_responses(spark, data_root, scratch_dir):
+    from barsmith.sources import responses as rest
+
+    d = f"{data_root}/sf0.01"
+    store = ParquetStore(spark, scratch_dir)
+    responses = read_table(spark, d, "bar_responses")
+    etl.run_history_etl(spark, responses, read_table(spark, d, "quotes"), store)
+    stored = store.read("response_quarantine", rest.response_quarantine(responses).schema)
+    assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, rest.response_quarantine(responses).collect()))
+    assert stored.count() > 0
