@@ -245,6 +245,7 @@ def test_response_reasons(spark):
 
 
 def message(offset, key, value, ts=None, partition=0):
+    """A topic row in Kafka's layout (made up for the tests)."""
     ts = ts or dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(minutes=offset)
     return (
         None if key is None else bytearray(key.encode()),
@@ -257,6 +258,7 @@ def message(offset, key, value, ts=None, partition=0):
     )
 
 
+# A made-up bar; the close and t are filled in per case.
 BAR = '{"v":1,"vw":1,"o":1,"c":%s,"h":2,"l":0.5,"t":%d,"n":3}'
 
 

@@ -80,6 +80,7 @@ def test_batching_does_not_change_a_tickers_result():
 
 
 def _history(spark, tickers=("A", "B", "C"), n=25):
+    """Made-up history: smooth closes per ticker, plus one ticker with a single row."""
     rows = []
     for j, t in enumerate(tickers):
         for i in range(n):
