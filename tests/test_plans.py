@@ -58,3 +58,17 @@ def test_model_scoring_is_the_only_python_stage(spark, sf0001):
     text = plan_text(forecast.lstm_score(spark, sf0001))
     assert "FlatMapGroupsInPandas" in text
     assert "SinglePartition" not in text
+
+
+def test_order_bars_lays_rows_out_by_ticker_and_seq(spark, sf001):
+    from pyspark.sql import functions as F
+
+    df = history.order_bars(spark, sf001).withColumn("pid", F.spark_partition_id())
+    spread = df.groupBy("ticker").agg(F.countDistinct("pid").alias("parts"))
+    assert spread.where("parts > 1").count() == 0
+    rows = df.select("pid", "ticker", "seq").collect()
+    by_partition: dict[int, list] = {}
+    for r in rows:
+        by_partition.setdefault(r["pid"], []).append((r["ticker"], r["seq"]))
+    for seqs in by_partition.values():
+        assert seqs == sorted(seqs)
