@@ -58,17 +58,18 @@ def trained_models(
     read back by every later job of the session that asks for the same
     history version, scaling, epochs and seed; a changed table retrains.
     """
-    history_df = _history(spark, data_dir)
-    prepared = splits.prepare_training_data(history_df, scaling)
     key = (_table_version(spark, data_dir, "daily_history"), scaling, epochs, seed)
     registry = _model_registry(spark)
     known = registry.get(key)
-    if known is None or not path_exists(spark, known[0]):
-        folder = run_dir(spark, "models")
-        fitted = lstm.fit_models(prepared, epochs=epochs, seed=seed)
-        known = (folder, stage(spark, fitted, folder))
+    if known is None or not all(path_exists(spark, folder) for folder in known[0]):
+        # The prepared rows are read several times (to size and range-partition
+        # the fit, then by backtests and forecasts), so they are staged once.
+        rows_folder, models_folder = run_dir(spark, "training"), run_dir(spark, "models")
+        prepared = stage(spark, splits.prepare_training_data(_history(spark, data_dir), scaling), rows_folder)
+        fitted = stage(spark, lstm.fit_models(prepared, epochs=epochs, seed=seed), models_folder)
+        known = ((rows_folder, models_folder), prepared, fitted)
         registry[key] = known
-    return prepared, known[1]
+    return known[1], known[2]
 
 
 def _model_registry(spark: SparkSession) -> dict:
