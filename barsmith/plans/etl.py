@@ -17,7 +17,7 @@ from barsmith.functions.payloads import parse_bars
 from barsmith.functions.time import as_date, local_day, lookback_start
 from barsmith.operators import forecast, history, quotes, series
 from barsmith.runtime import run_dir
-from barsmith.schemas import HISTORY, HISTORY_COLUMNS, PREDICTION, PREDICTION_COLUMNS
+from barsmith.schemas import BAR_RESPONSES, HISTORY, HISTORY_COLUMNS, PREDICTION, PREDICTION_COLUMNS, QUOTES
 from barsmith.sources import responses as rest
 from barsmith.sources import topic
 from barsmith.sources.tables import ParquetStore, read_table, stage
@@ -180,3 +180,31 @@ def moving_average_pipeline(spark: SparkSession, data_dir: str) -> DataFrame:
     publish_bars(read_table(spark, data_dir, "bar_responses"), sink)
     last = topic.last_bar_per_day(topic.decode_messages(sink.read(spark)))
     return series.cumulative_moving_average(last.select("ticker", "day", F.col("c").alias("close")))
+
+
+def fetch_and_load_history(
+    spark: SparkSession,
+    symbols: DataFrame,
+    bar_transport,
+    quote_transport,
+    store,
+    as_of: str | dt.date = DEFAULT_AS_OF,
+    chunk_days: int | None = None,
+    max_attempts: int = 3,
+) -> DataFrame:
+    """Fetch two years of daily bars and today's quotes, then rebuild the stored tables.
+
+    Requests are planned from ``symbols`` (optionally in date chunks), fetched
+    on executors through ``bar_transport`` with retries, and kept in the store
+    as ``bar_responses`` (every attempt, for audits and refetch plans); stock
+    tickers' quotes come through ``quote_transport``. The history and
+    prediction tables are then rebuilt as ``run_history_etl`` does.
+    """
+    from barsmith.sources import vendors
+
+    plan = rest.request_plan(symbols, as_of, chunk_days=chunk_days)
+    store.overwrite(vendors.fetch_daily_bars(plan, bar_transport, max_attempts=max_attempts), "bar_responses")
+    responses = store.read("bar_responses", BAR_RESPONSES)
+    stocks = symbols.where(F.col("asset_class") == "stock").select("ticker")
+    store.overwrite(vendors.fetch_latest_quotes(stocks, quote_transport), "quotes")
+    return run_history_etl(spark, responses, store.read("quotes", QUOTES), store, as_of)

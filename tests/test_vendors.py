@@ -80,3 +80,28 @@ def test_fetch_latest_quotes(spark):
     tickers = spark.createDataFrame([("AAAA",), ("ZZZZ",)], "ticker string")
     rows = vendors.fetch_latest_quotes(tickers, transport, clock=fixed_clock).collect()
     assert [(r["ticker"], r["close"], r["volume"]) for r in rows] == [("AAAA", 10.5, 1000)]
+
+
+def test_fetch_and_load_history_end_to_end(spark, scratch_dir):
+    from barsmith import schemas
+    from barsmith.plans import etl
+    from barsmith.sources.tables import ParquetStore
+
+    symbols = spark.createDataFrame(
+        [("AAAA", None, "stock", "XNYS", "America/New_York", "USD", dt.date(2000, 1, 3), None, True),
+         ("X:BBUSD", None, "crypto", "CRYPTO", "UTC", "USD", dt.date(2018, 1, 1), None, True)],
+        schemas.SYMBOLS,
+    )
+    plan = {r["ticker"]: r["path"] for r in rest.request_plan(symbols, "2026-06-30").collect()}
+    quote = {"date": dt.datetime(2026, 6, 30, 4, tzinfo=dt.timezone.utc), "open": 3.0, "high": 3.5, "low": 2.5,
+             "close": 3.25, "volume": 10, "dividends": 0.0, "stock_splits": 0.0}
+    bars = RecordedTransport(
+        {plan["AAAA"]: [(500, "{}"), (200, _body("AAAA", [1.0, 2.0]))], plan["X:BBUSD"]: [(200, _body("X:BBUSD", [7.0]))]}
+    )
+    quotes = RecordedTransport({}, quotes={"AAAA": quote, "X:BBUSD": quote})
+    store = ParquetStore(spark, scratch_dir)
+    history = etl.fetch_and_load_history(spark, symbols, bars, quotes, store, max_attempts=2)
+    rows = sorted((r["ticker"], r["close"], r["unix_timestamp"] == 0) for r in history.collect())
+    assert rows == [("AAAA", 1.0, False), ("AAAA", 2.0, False), ("AAAA", 3.25, True), ("X:BBUSD", 7.0, False)]
+    assert store.read("bar_responses", schemas.BAR_RESPONSES).count() == 3
+    assert sorted(r["ticker"] for r in store.read("prediction", schemas.PREDICTION).collect()) == ["AAAA", "X:BBUSD"]
