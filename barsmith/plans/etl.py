@@ -168,18 +168,28 @@ def publish_bar_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return published_summary(sink.read(spark))
 
 
+def average_through_topic(spark: SparkSession, bar_responses: DataFrame, sink) -> DataFrame:
+    """Publish vendor bars to a topic, read the whole topic back and average the daily closes.
+
+    ``bar_responses`` may be recorded responses or fresh ones from
+    ``vendors.fetch_daily_bars``; ``sink`` is a ``ParquetTopic`` or a
+    ``KafkaTopic``. Each ticker's de-duplicated bars go out as one keyed
+    message; the topic is read from the earliest offset, the last-arriving bar
+    per day is kept and its close averaged over the ticker's days so far.
+    """
+    publish_bars(bar_responses, sink)
+    last = topic.last_bar_per_day(topic.decode_messages(sink.read(spark)))
+    return series.cumulative_moving_average(last.select("ticker", "day", F.col("c").alias("close")))
+
+
 def moving_average_pipeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vendor bars through the topic to each ticker's daily close and cumulative average.
 
-    Publishes every ticker's de-duplicated bars as one keyed message, reads
-    the whole topic back from the earliest offset, keeps the last-arriving bar
-    per day and averages the closes. The round trip changes no row, so the
-    result equals the average computed straight from the responses.
+    The round trip changes no row, so the result equals the average computed
+    straight from the responses.
     """
     sink = topic.ParquetTopic(f"{run_dir(spark, 'topic')}/{TOPIC}", TOPIC)
-    publish_bars(read_table(spark, data_dir, "bar_responses"), sink)
-    last = topic.last_bar_per_day(topic.decode_messages(sink.read(spark)))
-    return series.cumulative_moving_average(last.select("ticker", "day", F.col("c").alias("close")))
+    return average_through_topic(spark, read_table(spark, data_dir, "bar_responses"), sink)
 
 
 def fetch_and_load_history(
