@@ -105,3 +105,17 @@ def test_fetch_and_load_history_end_to_end(spark, scratch_dir):
     assert rows == [("AAAA", 1.0, False), ("AAAA", 2.0, False), ("AAAA", 3.25, True), ("X:BBUSD", 7.0, False)]
     assert store.read("bar_responses", schemas.BAR_RESPONSES).count() == 3
     assert sorted(r["ticker"] for r in store.read("prediction", schemas.PREDICTION).collect()) == ["AAAA", "X:BBUSD"]
+
+
+def test_fetched_bars_through_the_topic_to_averages(spark, scratch_dir):
+    from barsmith.plans import etl
+    from barsmith.sources import topic
+
+    symbols = spark.createDataFrame([("X:ETHUSD",)], "ticker string")
+    plan = rest.request_plan(symbols, "2026-06-30")
+    path = plan.collect()[0]["path"]
+    transport = RecordedTransport({path: [(200, _body("X:ETHUSD", [10.0, 14.0, 18.0]))]})
+    fetched = vendors.fetch_daily_bars(plan, transport, backoff_seconds=0, clock=fixed_clock)
+    sink = topic.ParquetTopic(f"{scratch_dir}/topic", "bars.test")
+    rows = etl.average_through_topic(spark, fetched, sink).orderBy("day").collect()
+    assert [(r["close"], r["cma"]) for r in rows] == [(10.0, 10.0), (14.0, 12.0), (18.0, 14.0)]
