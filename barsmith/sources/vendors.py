@@ -54,7 +54,8 @@ def fetch_daily_bars(
 
     A request is retried while its status is a timeout, 429 or a 5xx, up to
     ``max_attempts`` attempts with exponential backoff. ``response_id`` is a
-    hash of the request and attempt number, stable across task retries.
+    hash of the request, the attempt number and the fetch time, so a later
+    refetch of the same range gets new ids.
     """
     ship_package(plan.sparkSession)
 
@@ -75,7 +76,7 @@ def fetch_daily_bars(
 
     attempts = plan.select("ticker", "range_start", "range_end", "path", "query").mapInPandas(fetch, _ATTEMPT_SCHEMA)
     return attempts.select(
-        F.xxhash64("ticker", "range_start", "range_end", "attempt").alias("response_id"),
+        F.xxhash64("ticker", "range_start", "range_end", "attempt", "fetched_at").alias("response_id"),
         "ticker",
         "range_start",
         "range_end",
