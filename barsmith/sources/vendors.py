@@ -55,7 +55,9 @@ def fetch_daily_bars(
     A request is retried while its status is a timeout, 429 or a 5xx, up to
     ``max_attempts`` attempts with exponential backoff. ``response_id`` is a
     hash of the request, the attempt number and the fetch time, so a later
-    refetch of the same range gets new ids.
+    refetch of the same range gets new ids. The result is lazy and every
+    evaluation fetches again: write it out (as ``fetch_and_load_history``
+    does) before using it more than once.
     """
     ship_package(plan.sparkSession)
 
