@@ -21,6 +21,8 @@ from barsmith.functions.payloads import bar_fields, bars_complete, parse_bars, r
 from barsmith.functions.time import as_date, date_numeric, lookback_start
 from barsmith.operators.latest import pick_last
 
+# The vendor's daily-bar request: path /v2/aggs/ticker/{ticker}/range/1/day/{start}/{end}
+# with dates as YYYY-MM-DD, and this query string.
 BAR_QUERY = "adjusted=true&sort=asc"
 RESPONSE_KEYS = ["response_id", "ticker", "range_start", "range_end", "fetched_at", "http_status"]
 
@@ -104,6 +106,7 @@ def normalized_bars(responses: DataFrame) -> DataFrame:
 
 
 def _request_path(start: F.Column, end: F.Column) -> F.Column:
+    """/v2/aggs/ticker/{ticker}/range/1/day/{start}/{end}, dates as YYYY-MM-DD."""
     fmt = "yyyy-MM-dd"
     return F.concat(
         F.lit("/v2/aggs/ticker/"),
