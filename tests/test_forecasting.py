@@ -41,3 +41,28 @@ def test_models_are_reused_not_refitted(spark, tables):
     first = forecast.trained_models(spark, d)[1]
     again = forecast.trained_models(spark, d)[1]
     assert first is again
+
+
+def test_fitted_split_sizes_match_sql(spark, tables):
+    d, duck = tables
+    fitted = {r["ticker"]: (r["n_train"], r["n_test"]) for r in forecast.lstm_fit(spark, d).collect()}
+    shapes = {}
+    for ticker, split, rows, _ in duck.sql(oracles.SPLIT_SHAPES).fetchall():
+        shapes.setdefault(ticker, {})[split] = rows
+    expected = {t: (s["train"], s["test"]) for t, s in shapes.items() if s["train"] > 0}
+    assert fitted == expected
+
+
+def test_forecasts_exist_exactly_for_tickers_with_a_train_row(spark, tables, scratch_dir):
+    from barsmith.schemas import PREDICTION_COLUMNS
+    from barsmith.sources.tables import ParquetStore, load_predictions, read_table
+
+    d, duck = tables
+    store = ParquetStore(spark, scratch_dir)
+    store.overwrite(load_predictions(read_table(spark, d, "prediction_slots")).select(*PREDICTION_COLUMNS), "prediction")
+    out = forecast.forecast_into_store(
+        spark, read_table(spark, d, "daily_history"), store, "train", trained=forecast.trained_models(spark, d, "train")
+    )
+    trained = {t for t, s, rows, _ in duck.sql(oracles.SPLIT_SHAPES).fetchall() if s == "train" and rows > 0}
+    for r in out.collect():
+        assert (r["prediction"] is not None) == (r["ticker"] in trained), r
