@@ -50,7 +50,7 @@ def date_numeric(day: Column | str) -> Column:
 def day_from_numeric(n: Column | str) -> Column:
     """The date spelled by a YYYYMMDD integer; null when it is not a real date."""
     n = _col(n)
-    text = F.when(n.between(1, 99_991_231), F.lpad(n.cast("string"), 8, "0"))
+    text = F.when(n.between(10_101, 99_991_231), F.lpad(n.cast("string"), 8, "0"))
     return F.try_to_date(text, "yyyyMMdd")
 
 

@@ -283,7 +283,8 @@ SELECT ticker, step, 'average' AS series, cma AS value FROM series"""
 
 LOAD_HISTORY_TABLE = """
 SELECT *, CAST(CASE WHEN unix_timestamp = 0 THEN 1 ELSE 0 END AS INTEGER) AS source_rank,
-  try_strptime(lpad(CAST(date_numeric AS VARCHAR), 8, '0'), '%Y%m%d')::DATE AS day
+  CASE WHEN date_numeric BETWEEN 10101 AND 99991231
+    THEN try_strptime(lpad(CAST(date_numeric AS VARCHAR), 8, '0'), '%Y%m%d')::DATE END AS day
 FROM daily_history"""
 
 LOAD_PREDICTION_TABLE = """
