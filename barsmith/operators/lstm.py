@@ -395,21 +395,36 @@ def _score_schema(features: DataFrame) -> StructType:
     return StructType([*keep, StructField("score", DoubleType())])
 
 
-def score_fixed(features: DataFrame, params: np.ndarray, carry_state: bool = True) -> DataFrame:
+def score_fixed(
+    features: DataFrame, params: np.ndarray, carry_state: bool = True, tickers_per_group: int = 64
+) -> DataFrame:
     """Run one fixed model over each ticker's rows in ``seq`` order.
 
     ``features`` holds ``ticker, seq, x1, x2`` and any columns to pass
     through. With ``carry_state`` the state runs through the ticker's whole
     series (never across tickers); otherwise every row starts from zero
     state. ``params`` is a fixed-size vector captured by the task closure.
+    Rows are range-partitioned by ticker and each task scores all tickers of
+    its partition in one batched scan.
     """
     ship_package(features.sparkSession)
     fixed = np.asarray(params, dtype=np.float64)
+    schema = _score_schema(features)
+    parts = _partition_count(features, tickers_per_group)
+    spread = features.repartitionByRange(parts, "ticker")
 
-    def score(pdf: pd.DataFrame) -> pd.DataFrame:
-        return _score_frame(pdf, fixed, carry_state)
-
-    return features.groupBy("ticker").applyInPandas(score, _score_schema(features))
+    def score(batches):
+        frames = [b for b in batches if not b.empty]
+        if not frames:
+            return
+        pdf = pd.concat(frames, ignore_index=True).sort_values(["ticker", "seq"], kind="stable")
+        groups = [g for _, g in pdf.groupby("ticker", sort=True)]
+        x, lengths = _pad(groups, ["x1", "x2"])
+        out = run_sequences(np.repeat(fixed[None, :], len(groups), axis=0), x, lengths, carry_state)
+        scored = [g.drop(columns=["x1", "x2"]).assign(score=out[k, : len(g)]) for k, g in enumerate(groups)]
+        yield pd.concat(scored, ignore_index=True)[[f.name for f in schema.fields]]
+
+    return spread.mapInPandas(score, schema)
 
 
 def score_models(features: DataFrame, models: DataFrame, carry_state: bool = True) -> DataFrame:

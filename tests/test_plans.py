@@ -56,7 +56,8 @@ def test_scan_reads_only_needed_columns(spark, sf0001):
 
 def test_model_scoring_is_the_only_python_stage(spark, sf0001):
     text = plan_text(forecast.lstm_score(spark, sf0001))
-    assert "FlatMapGroupsInPandas" in text
+    assert text.count("MapInPandas") == 1
+    assert not any(node in text for node in ("ArrowEvalPython", "BatchEvalPython", "FlatMapGroupsInPandas"))
     assert "SinglePartition" not in text
 
 
