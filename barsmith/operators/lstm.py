@@ -427,19 +427,41 @@ def score_fixed(
     return spread.mapInPandas(score, schema)
 
 
-def score_models(features: DataFrame, models: DataFrame, carry_state: bool = True) -> DataFrame:
+def score_models(
+    features: DataFrame, models: DataFrame, carry_state: bool = True, tickers_per_group: int = 64
+) -> DataFrame:
     """Run each ticker's own model over its rows in ``seq`` order.
 
-    Rows of tickers without a model give no output.
+    Feature rows and model rows are unioned and range-partitioned by ticker,
+    so each ticker's parameters travel once, into the partition holding its
+    rows; each task then scores all of its tickers in one batched scan. Rows
+    of tickers without a model give no output.
     """
     ship_package(features.sparkSession)
     schema = _score_schema(features)
+    rows = features.withColumn("_params", F.lit(None).cast(ArrayType(DoubleType())))
+    params = models.select("ticker", F.col("params").alias("_params"))
+    parts = _partition_count(features, tickers_per_group)
+    spread = rows.unionByName(params, allowMissingColumns=True).repartitionByRange(parts, "ticker")
+    kinds = {LongType: "Int64", IntegerType: "Int32", DoubleType: "float64"}
 
-    def score(rows: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
-        if rows.empty or model.empty:
-            return _empty(schema)
-        params = np.asarray(model["params"].iloc[0], dtype=np.float64)
-        return _score_frame(rows, params, carry_state)
+    def score(batches):
+        frames = [b for b in batches if not b.empty]
+        if not frames:
+            return
+        pdf = pd.concat(frames, ignore_index=True)
+        is_model = pdf["_params"].notna()
+        weights = {t: np.asarray(w, dtype=np.float64) for t, w in zip(pdf.loc[is_model, "ticker"], pdf.loc[is_model, "_params"])}
+        data = pdf[~is_model & pdf["ticker"].isin(list(weights))]
+        if data.empty:
+            return
+        data = data.sort_values(["ticker", "seq"], kind="stable")
+        names, groups = zip(*[(t, g) for t, g in data.groupby("ticker", sort=True)])
+        x, lengths = _pad(list(groups), ["x1", "x2"])
+        out = run_sequences(np.stack([weights[t] for t in names]), x, lengths, carry_state)
+        scored = pd.concat(
+            [g.assign(score=out[k, : len(g)]) for k, g in enumerate(groups)], ignore_index=True
+        )[[f.name for f in schema.fields]]
+        yield scored.astype({f.name: kinds[type(f.dataType)] for f in schema.fields if type(f.dataType) in kinds})
 
-    grouped = features.groupBy("ticker")
-    return grouped.cogroup(models.select("ticker", "params").groupBy("ticker")).applyInPandas(score, schema)
+    return spread.mapInPandas(score, schema)
