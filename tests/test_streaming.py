@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pyarrow.parquet as pq
-import pytest
 from pyspark.sql import functions as F
 
 from barsmith import schemas
