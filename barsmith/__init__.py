@@ -15,6 +15,9 @@ Layout:
 * ``sources``   - readers and writers (Parquet, JDBC, Kafka, REST, quotes).
 * ``streaming`` - Structured Streaming versions of the bar operators.
 * ``plans``     - end-to-end jobs over a folder of input tables.
+
+Any job runs from the command line too: ``python -m barsmith <job> <input
+folder> <output path> [key=value ...]``.
 """
 
 __version__ = "0.1.0"
