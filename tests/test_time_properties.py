@@ -51,3 +51,19 @@ def test_numeric_days_round_trip(spark):
     rows = [(20240229,), (20230229,), (20261231,), (101,), (None,)]
     got = [r[0] for r in spark.createDataFrame(rows, "n long").select(day_from_numeric("n")).collect()]
     assert got == [dt.date(2024, 2, 29), None, dt.date(2026, 12, 31), None, None]
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.dates(min_value=dt.date(1900, 3, 1), max_value=dt.date(2999, 12, 31)), min_size=30, max_size=30))
+def test_lookback_start_matches_calendar_months(spark, days):
+    import calendar
+
+    from barsmith.functions.time import lookback_start
+
+    df = spark.createDataFrame([(d,) for d in days], "d date")
+    got = [r[0] for r in df.select(lookback_start(F.col("d"), 24)).collect()]
+    want = []
+    for d in days:
+        year = d.year - 2
+        want.append(dt.date(year, d.month, min(d.day, calendar.monthrange(year, d.month)[1])))
+    assert got == want
