@@ -13,7 +13,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -39,17 +39,28 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder under the shared folder for one job run."""
     path = f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(target)
     return path
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write rows to a new table in the shared folder and return them as read back.
+
+    Later steps then start from files that outlive any executor, and the work
+    that made the rows is done once.
+    """
+    path = f"{run_dir(df.sparkSession, label)}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers, once per SparkContext.
 
     Jobs with Python stages (pandas UDFs, stateful stream functions) need the
-    package on every executor. When it is not installed there, a zip of it is
-    written to the shared folder and added with ``addPyFile``.
+    package on every executor. When it is not installed there, the driver adds a
+    zip of it with ``addPyFile``.
     """
     sc = spark.sparkContext
     if getattr(sc, "_barsmith_shipped", False):
@@ -57,11 +68,8 @@ def ship_package(spark: SparkSession) -> None:
     import zipfile
 
     package = os.path.dirname(os.path.abspath(__file__))
-    folder = shared_dir(spark)
-    # addPyFile uploads from the driver, so a remote shared folder is replaced
-    # by a driver-side folder for this small code archive.
-    local = run_dir(spark, "pyfiles") if "://" not in folder else tempfile.mkdtemp(prefix="barsmith-code-")
-    target = f"{local}/barsmith.zip"
+    # addPyFile uploads from the driver, so the archive needs no shared folder.
+    target = f"{tempfile.mkdtemp(prefix='barsmith-code-')}/barsmith.zip"
     with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
         for root, _, files in os.walk(package):
             for name in files:
