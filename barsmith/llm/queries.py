@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsmith.llm import line_rules, secret_scan
+from barsmith.llm import line_rules, near_duplicates, repeats, secret_scan
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -16,11 +16,15 @@ def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credentials in every document: counts by kind, all spans, and a digest of the basic kinds' spans."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     found = secret_scan.find_secrets(docs, into="secrets").select("doc_id", "secrets")
-    count = {k: F.size(F.filter("secrets", lambda s, k=k: s.kind == k)).cast("long") for k in ("assign", "access", "hex")}
-    basic = F.filter("secrets", lambda s: s.kind.isin(*count))
+    basic_kinds = ("assign", "access", "hex")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    basic = F.filter("secrets", lambda s: s.kind.isin(*basic_kinds))
     return found.select(
         "doc_id",
-        *(c.alias(f"n_{k}") for k, c in count.items()),
+        *map(count, basic_kinds),
         F.sha2(secret_scan.span_list(basic), 256).alias("base_sha256"),
         secret_scan.span_list(F.col("secrets")).alias("spans"),
     )
@@ -33,3 +37,16 @@ def clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id",
         *(f"lines.{k}" for k in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "lost_chars")),
     )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its group of near-duplicates and whether it stands for the group."""
+    return near_duplicates.near_duplicates(_table(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats documents with smaller ids, and a digest of what stays."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return repeats.remove_repeats(docs, into="repeats").select(
+        "doc_id", "repeats.n_words", "repeats.n_removed", F.sha2("repeats.text", 256).alias("kept_sha256")
+    )

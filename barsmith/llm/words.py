@@ -140,3 +140,19 @@ def window_keys(keys: np.ndarray, row: np.ndarray, size: int) -> tuple[np.ndarra
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
     at = np.flatnonzero(row[: len(row) - size + 1] == row[size - 1 :])
     return at, range_keys(keys, at, at + size)
+
+
+def join_kept(words: Words, keep: np.ndarray) -> pa.Array:
+    """Each text's kept words, joined by one space."""
+    solid = ~SPACE[words.data]
+    taken = solid.copy()
+    taken[solid] = np.repeat(keep, words.end - words.start)
+    kept = np.flatnonzero(keep)
+    inner = kept[:-1][words.row[kept[:-1]] == words.row[kept[1:]]]
+    data = words.data.copy()
+    data[words.end[inner]] = 32
+    taken[words.end[inner]] = True
+    sizes = np.zeros(len(taken) + 1, np.int64)
+    np.cumsum(taken, out=sizes[1:])
+    offsets = sizes[words.offsets].astype(np.int32)
+    return pa.StringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(data[taken]))
