@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsmith.llm import line_rules, near_duplicates, repeats, secret_scan
+from barsmith.llm import lexicon, line_rules, near_duplicates, packing, repeats, secret_scan, suffix_tree, toxicity, vectors
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -50,3 +52,49 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeats.remove_repeats(docs, into="repeats").select(
         "doc_id", "repeats.n_words", "repeats.n_removed", F.sha2("repeats.text", 256).alias("kept_sha256")
     )
+
+
+def _tokenizer(file: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], file)
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's pieces in training sequences of 2048 tokens, with a checksum of each piece's ids."""
+    docs = _table(spark, data_dir, "documents")
+    return packing.pack(docs, _tokenizer("byte_bpe_50k.json")).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token count of every document with digests of its ids and of the text decoded from them."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return lexicon.encode_and_decode(docs, _tokenizer("word_bpe_49k.json"), into="tokens").select(
+        "doc_id",
+        F.size("tokens.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("tokens.ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("tokens.decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def _fold(count: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % count
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from the labelled ones that are not held out."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text").withColumn("held_out", _fold(4) == 2)
+    labels = _table(spark, data_dir, "labels").select("doc_id", F.col("toxic").alias("label"))
+    known = docs.where("NOT held_out").join(labels, "doc_id").select(F.col("doc_id").alias("id"), "text", "label")
+    scored = toxicity.score(docs, toxicity.fit(known), into="score")
+    return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document under models of the documents that are not held out."""
+    return suffix_tree.score(_table(spark, data_dir, "documents"), _fold(7) == 2)
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding with its number of near-duplicates of the same label and its group."""
+    return vectors.near_vectors(_table(spark, data_dir, "embeddings"))

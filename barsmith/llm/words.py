@@ -124,12 +124,12 @@ def split_words(texts: pa.Array, lower: bool = False) -> Words:
     return Words(data, np.repeat(np.arange(len(texts)), np.diff(first)), start, end, first, offsets)
 
 
-def slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
-    """Consecutive rows of a batch, with at most SLICE_BYTES of text unless one row has more."""
+def slices(batch: pa.RecordBatch, column: str, times: int = 1) -> Iterator[pa.RecordBatch]:
+    """Consecutive rows of a batch, with at most `times` SLICE_BYTES of text unless one row has more."""
     _, offsets = utf8(batch.column(column))
     at = 0
     while at < batch.num_rows:
-        upto = max(at + 1, int(np.searchsorted(offsets, offsets[at] + SLICE_BYTES, "right")) - 1)
+        upto = max(at + 1, int(np.searchsorted(offsets, offsets[at] + times * SLICE_BYTES, "right")) - 1)
         yield batch.slice(at, upto - at)
         at = upto
 
