@@ -3,12 +3,14 @@
 A word is a bag of subwords: itself between marks and its runs of 3 to 5 bytes, each
 hashed to a row of an embedding table. A text is the average of its subwords'
 vectors, scaled by the root of its length so that a few words still count in a long
-text, and a linear softmax over it gives the score. Table and softmax are trained
+text, and a linear softmax over it gives the score. Subwords count less the more
+texts have them, and not at all if most texts or fewer than one in a hundred do. Table and softmax are trained
 together. A misspelling that never occurred in training shares most of its subwords,
 and so their vectors, with the word it stands for.
 
 The classifier is fitted on at most `sample` labelled texts of each class, taken in
-the order of a hash of their ids; every text is scored. Null and empty texts get the
+the order of a hash of their ids; scores are set back to the classes' true shares.
+Every text is scored. Null and empty texts get the
 score of a text without words.
 """
 
@@ -26,12 +28,14 @@ from pyspark.sql import types as T
 from barsmith.llm.words import range_keys, slices, split_words
 from barsmith.runtime import ship_package
 
-BUCKETS = 1 << 17
+BUCKETS = 1 << 20
 SIZES = (3, 4, 5)
-DIMENSIONS = 8
+DIMENSIONS = 4
 SAMPLE = 2500
-#: Batches of 32 texts seen in training, at least 10 times the whole sample.
-STEPS = 1500
+#: Training steps, and texts in each.
+STEPS = 400
+BATCH = 64
+DECAY = 1e-4
 
 
 def subwords(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -93,48 +97,53 @@ def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def train(bags: list[tuple[int, np.ndarray, np.ndarray]], seed: int = 7) -> Model:
-    """Fit embeddings and softmax together with Adam on one text at a time in small batches."""
+def train(bags: list[tuple[int, np.ndarray, np.ndarray]], odds: float = 1.0, seed: int = 7) -> Model:
+    """Fit embeddings and softmax together on (label, buckets, amounts).
+
+    odds: how many times likelier label 1 is among all labelled texts than in the sample.
+    """
+    if len({label for label, _, _ in bags}) < 2:
+        only = bags[0][0] if bags else 0
+        return Model(np.zeros(BUCKETS), 4.0 if only else -4.0)
     rng = np.random.default_rng(seed)
-    table = rng.normal(0, 0.01, (BUCKETS, DIMENSIONS))
-    softmax = rng.normal(0, 0.5, (DIMENSIONS, 2))
-    positive = np.mean([label for label, _, _ in bags]) if bags else 0.5
-    bias = np.log(np.clip([1 - positive, positive], 1e-3, 1))
-    moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in (("table", table), ("softmax", softmax), ("bias", bias))}
-    step = 0
-
-    def adam(name: str, value: np.ndarray, rows: np.ndarray | slice, slope: np.ndarray, rate: float) -> None:
-        mean, square = moments[name]
-        mean[rows] = 0.9 * mean[rows] + 0.1 * slope
-        square[rows] = 0.99 * square[rows] + 0.01 * slope**2
-        value[rows] -= rate * (mean[rows] / (1 - 0.9**step)) / (np.sqrt(square[rows] / (1 - 0.99**step)) + 1e-6)
-
-    epochs = max(10, -(-STEPS * 32 // len(bags))) if bags else 0
-    for epoch in range(epochs):
-        order = rng.permutation(len(bags))
-        for at in range(0, len(order), 32):
-            step += 1
-            batch = [bags[i] for i in order[at : at + 32]]
-            rows, index = np.unique(np.concatenate([b for _, b, _ in batch]), return_inverse=True)
-            amounts = np.concatenate([a for _, _, a in batch]).astype(float)
-            text = np.repeat(np.arange(len(batch)), [len(b) for _, b, _ in batch])
-
-            def summed(values: np.ndarray, by: np.ndarray, n: int) -> np.ndarray:
-                return np.stack([np.bincount(by, column, n) for column in values.T], 1)
-
-            vectors = summed(table[rows][index] * amounts[:, None], text, len(batch))
-            logits = vectors @ softmax + bias
-            shares = np.exp(logits - logits.max(1, keepdims=True))
-            shares /= shares.sum(1, keepdims=True)
-            shares[np.arange(len(batch)), [label for label, _, _ in batch]] -= 1
-            shares /= len(batch)
-            back = shares @ softmax.T
-            slope = summed(back[text] * amounts[:, None], index, len(rows))
-            rate = 0.02 * (1 - epoch / epochs)
-            adam("softmax", softmax, slice(None), vectors.T @ shares, rate)
-            adam("bias", bias, slice(None), shares.sum(0), rate)
-            adam("table", table, rows, slope + 1e-5 * table[rows], rate)
-    return Model((table @ (softmax[:, 1] - softmax[:, 0])), float(bias[1] - bias[0]))
+    texts = np.bincount(np.concatenate([b for _, b, _ in bags]), minlength=BUCKETS)
+    used = np.flatnonzero((texts >= max(2, len(bags) / 100)) & (texts <= len(bags) / 2))
+    rarity = np.log((len(bags) + 1) / (texts[used] + 1))
+    place = np.full(BUCKETS, -1)
+    place[used] = np.arange(len(used))
+    bags = [(label, at[at >= 0], a[at >= 0] * rarity[at[at >= 0]]) for label, b, a in bags for at in [place[b]]]
+    table = rng.normal(0, 0.01, (len(used), DIMENSIONS))
+    softmax, bias = rng.normal(0, 1, (DIMENSIONS, 2)), np.zeros(2)
+    seen_table, seen_softmax, seen_bias = np.full((len(used), 1), 1e-8), 1e-8, 1e-8
+    order: list[int] = []
+    for step in range(STEPS):
+        if len(order) < BATCH:
+            order += rng.permutation(len(bags)).tolist()
+        batch, order = [bags[i] for i in order[:BATCH]], order[BATCH:]
+        bucket = np.concatenate([b for _, b, _ in batch])
+        amount = np.concatenate([a for _, _, a in batch])
+        text = np.repeat(np.arange(len(batch)), [len(b) for _, b, _ in batch])
+        vectors = np.stack([np.bincount(text, column[bucket] * amount, len(batch)) for column in table.T], 1)
+        logits = vectors @ softmax + bias
+        error = np.exp(logits - logits.max(1, keepdims=True))
+        error /= error.sum(1, keepdims=True)
+        error[np.arange(len(batch)), [label for label, _, _ in batch]] -= 1
+        error /= len(batch)
+        back = error @ softmax.T
+        slope = np.stack([np.bincount(bucket, column[text] * amount, len(used)) for column in back.T], 1)
+        slope += DECAY * table
+        turn, lift = vectors.T @ error, error.sum(0)
+        # Each step shrinks with the slopes seen so far (Adagrad) and towards the end.
+        seen_table += (slope**2).mean(1, keepdims=True)
+        seen_softmax += (turn**2).mean()
+        seen_bias += (lift**2).mean()
+        rate = 0.1 * (1 - step / STEPS)
+        table -= rate * slope / np.sqrt(seen_table)
+        softmax -= rate * turn / np.sqrt(seen_softmax)
+        bias -= rate * lift / np.sqrt(seen_bias)
+    weights = np.zeros(BUCKETS)
+    weights[used] = (table @ (softmax[:, 1] - softmax[:, 0])) * rarity
+    return Model(weights, float(bias[1] - bias[0] + np.log(odds)))
 
 
 def fit(labelled: DataFrame, sample: int = SAMPLE) -> Model:
@@ -146,7 +155,10 @@ def fit(labelled: DataFrame, sample: int = SAMPLE) -> Model:
     bags = parts[0].union(parts[1]).repartition(24, "id").mapInArrow(_bags, "label int, bucket array<int>, amount array<float>").toArrow()
     columns = [bags.column(k) for k in ("label", "bucket", "amount")]
     found = [(label.as_py(), b.values.to_numpy(), a.values.to_numpy()) for label, b, a in zip(*columns)]
-    return train(sorted(found, key=lambda x: (x[0], len(x[1]), x[1].tobytes())))
+    every = {r.label: r["count"] for r in rows.groupBy("label").count().collect()}
+    taken = [sum(label == k for label, _, _ in found) for k in (0, 1)]
+    odds = (every[1] / taken[1]) / (every[0] / taken[0]) if all(taken) else 1.0
+    return train(sorted(found, key=lambda x: (x[0], len(x[1]), x[1].tobytes())), odds)
 
 
 def score(docs: DataFrame, model: Model, text: str = "text", into: str = "score") -> DataFrame:
