@@ -9,10 +9,12 @@ the threshold of 0.85 miss each other in all 24 bands with a probability below
 one in a million. Every candidate link is confirmed on the full sets.
 
 Groups of copies are never expanded into pairs. Equal sets are first reduced to
-one member. In each band's group, members are then compared with the group's
-most central member only; members that this leaves in different components are
-compared with each other in a second round, so no link between components is
-missed.
+one member. The members of each band's group are then compared with its most central
+member only. Where this leaves members in different components, a small group is
+compared pair by pair. In a larger one, two such members can be similar only if they
+share a difference from the centre: take the one that is not linked with the centre;
+a member without any of its differences is even further away. So only members that
+share a difference are compared. No link between components is missed.
 
 Texts without words are linked with nothing. A null id belongs to no component
 and its row is kept. Rows that repeat an id count as one document.
@@ -36,6 +38,7 @@ SHINGLE_WORDS = 5
 MIN_SIMILARITY_PERCENT = 85
 BANDS = 24
 BAND_VALUES = 5
+SMALL_GROUP = 64
 
 _FACTORS = mix(np.arange(1, BANDS * BAND_VALUES // 2 + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -101,20 +104,81 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _close(shared: Column, a: Column, b: Column) -> Column:
-    """Whether two sets of a and b members reach the threshold with so many in common."""
-    return 100 * shared >= MIN_SIMILARITY_PERCENT * (a + b - shared)
+def _comparable(a: str, b: str) -> Column:
+    """Whether sets of these sizes can be similar at all."""
+    return F.least(a, b) * 100 >= F.greatest(a, b) * MIN_SIMILARITY_PERCENT
+
+
+def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    for side in "ab":
+        pairs = pairs.join(sets.select(F.col("id").alias(side), F.col("shingles").alias(f"set_{side}")), side)
+    return pairs
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Pairs (a, b) whose full sets are similar enough."""
-    left, right = (sets.select(F.col("id").alias(k), F.col("shingles").alias(f"set_{k}")) for k in "ab")
     shared = F.size(F.array_intersect("set_a", "set_b"))
+    union = F.size("set_a") + F.size("set_b") - shared
+    return _with_sets(pairs, sets).where(100 * shared >= MIN_SIMILARITY_PERCENT * union).select("a", "b")
+
+
+def _differences(spokes: DataFrame, sets: DataFrame) -> DataFrame:
+    """Groups of members a that share a difference from the same centre b.
+
+    Similar sets of this size differ in at most `most` shingles, so they also share
+    one of the `most` + 1 smallest differences of each.
+    """
+    changed = F.sort_array(F.concat(F.array_except("set_a", "set_b"), F.array_except("set_b", "set_a")))
+    most = F.ceil(F.size("set_a") * (100 / MIN_SIMILARITY_PERCENT - 1)).cast("int")
+    return _with_sets(spokes, sets).select(
+        F.col("a").alias("id"), "size", F.explode(F.slice(changed, F.lit(1), most + 1)).alias("change"), "b"
+    ).select("id", "size", F.xxhash64("b", "change").alias("band"))
+
+
+def _split(placed: DataFrame) -> DataFrame:
+    """Rows of groups (band) that hold more than one component."""
+    found = placed.groupBy("band").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
+    return placed.join(found.where("lo < hi").select("band"), "band")
+
+
+def _across(groups: DataFrame) -> DataFrame:
+    """Pairs (a, b) of members of one group but different components."""
+    x, y = groups.alias("x"), groups.alias("y")
     return (
-        pairs.join(left, "a").join(right, "b").where(_close(shared, F.size("set_a"), F.size("set_b"))).select("a", "b")
+        x.join(y, F.col("x.band") == F.col("y.band"))
+        .where("x.component < y.component")
+        .where(_comparable("x.size", "y.size"))
+        .select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
     )
 
 
+def _linked(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Components (node, component) of all similar pairs among rows (band, id, size, crowd) that share a band."""
+    # The member whose groups are the largest differs least from the others.
+    weight = members.groupBy("id").agg(F.sum("crowd").alias("weight"))
+    centre = (
+        members.join(weight, "id")
+        .groupBy("band")
+        .agg(F.max(F.struct("weight", (-F.col("id")).alias("order"), "size")).alias("best"))
+        .select("band", (-F.col("best.order")).alias("b"), F.col("best.size").alias("size_b"))
+    )
+    spokes = stored(members.join(centre, "band").where("id != b"), "spokes")
+    tried = spokes.where(_comparable("size", "size_b")).select(F.col("id").alias("a"), "b").distinct()
+    links = stored(_confirmed(tried, sets), "links")
+    reached = stored(components(links), "components")
+
+    def placed(rows: DataFrame) -> DataFrame:
+        known = rows.join(reached, rows.id == reached.node, "left")
+        return known.select(*rows.columns, F.coalesce("component", "id").alias("component"))
+
+    split = stored(_split(placed(members)), "groups")
+    large = split.where(F.col("crowd") > SMALL_GROUP).select("band").distinct()
+    far = spokes.join(large, "band").select(F.col("id").alias("a"), "b", "size").distinct()
+    differences = stored(_split(placed(_differences(far, sets))), "differences")
+    pairs = _across(split.where(F.col("crowd") <= SMALL_GROUP)).union(_across(differences)).distinct()
+    return components(links.union(_confirmed(pairs, sets)))
+
+
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: id, n_shingles, component_id (the smallest id it can reach by links), kept."""
     ship_package(docs.sparkSession)
@@ -131,32 +195,10 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     crowded = members.groupBy("band").agg(F.count("*").alias("crowd")).where("crowd > 1")
     members = stored(members.join(crowded, "band"), "bands")
 
-    wanted = members.select("id").distinct()
+    # The ids grow with the corpus, so they are never broadcast.
+    wanted = members.select("id").distinct().hint("merge")
     sets = stored(texts.join(wanted, "id", "left_semi").mapInArrow(_sets, "id long, shingles array<long>"), "shingles")
-
-    # The member whose groups are the largest differs least from the others.
-    weight = members.groupBy("id").agg(F.sum("crowd").alias("weight"))
-    centre = (
-        members.join(weight, "id").groupBy("band").agg(F.max(F.struct("weight", -F.col("id"))).alias("best"))
-    ).select("band", (-F.col("best.col2")).alias("b"))
-    spokes = members.join(centre, "band").where("id != b").select(F.col("id").alias("a"), "b").distinct()
-    links = stored(_confirmed(spokes, sets), "links")
-
-    reached = components(links)
-    placed = members.join(reached, members.id == reached.node, "left").select(
-        "band", "id", "size", F.coalesce("component", "id").alias("component")
-    )
-    split = placed.groupBy("band").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
-    apart = stored(placed.join(split.select("band"), "band"), "bands")
-    x, y = apart.alias("x"), apart.alias("y")
-    across = (
-        x.join(y, F.col("x.band") == F.col("y.band"))
-        .where("x.component < y.component")
-        .where(F.least("x.size", "y.size") * 100 >= F.greatest("x.size", "y.size") * MIN_SIMILARITY_PERCENT)
-        .select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
-        .distinct()
-    )
-    reached = components(links.union(_confirmed(across, sets)))
+    reached = _linked(members, sets)
 
     owner = stored(
         distinct.join(reached, distinct.id == reached.node, "left").select(
