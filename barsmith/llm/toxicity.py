@@ -33,7 +33,7 @@ SIZES = (3, 4, 5)
 DIMENSIONS = 4
 SAMPLE = 2500
 #: Training steps, and texts in each.
-STEPS = 400
+STEPS = 800
 BATCH = 64
 DECAY = 1e-4
 

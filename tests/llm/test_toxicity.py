@@ -18,8 +18,8 @@ def test_finds_unseen_misspellings(spark):
             words.insert(rng.randrange(len(words)), word)
         return " ".join(words)
 
-    train = [(i, text(rng.choices(["grumblefax", "snarkwort"], k=3) if i % 4 == 0 else []), int(i % 4 == 0)) for i in range(800)]
-    model = fit(spark.createDataFrame([*train, (None, None, None), (900, None, 0)], "id long, text string, label int"))
+    train = [(i, text(rng.choices(["grumblefax", "snarkwort"], k=3) if i % 4 == 0 else []), int(i % 4 == 0)) for i in range(3000)]
+    model = fit(spark.createDataFrame([*train, (None, None, None), (9000, None, 0)], "id long, text string, label int"))
     fresh = [(i, text(["grumblefaxx", "snarkwortt", "grumblefaks"] if i % 2 else []), "x") for i in range(200)]
     docs = spark.createDataFrame([*fresh, (300, None, "x"), (301, "", "x")], "doc_id long, text string, score string")
     got = {r.doc_id: r.score for r in score(docs, model).collect()}
