@@ -18,7 +18,7 @@ from barsmith.streaming import bars as streams
 
 def stream_source(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
     """A file stream over one input table (a Parquet file or a folder of them)."""
-    return streams.read_stream_files(spark, schemas.TABLES[name], f"{data_dir.rstrip('/')}/{name}.parquet*", max_files)
+    return streams.read_stream_files(spark, schemas.TABLES[name], f"{data_dir.rstrip('/')}/{name}.parque[t]", max_files)
 
 
 def _run(spark: SparkSession, label: str) -> streams.StreamRun:

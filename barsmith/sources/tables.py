@@ -13,7 +13,6 @@ it read.
 
 from __future__ import annotations
 
-import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -86,14 +85,11 @@ class ParquetStore:
     def overwrite(self, df: DataFrame, name: str) -> None:
         """Replace a table's contents.
 
-        When ``df`` reads the table it replaces, its rows are staged first: a
-        lazy overwrite would delete the files it is about to read. Otherwise
-        the rows are written once, straight to the table.
+        Rows are staged first, since they may come from the table that they
+        replace, which a lazy overwrite would delete before reading it.
         """
-        target = self.path(name)
-        if reads_path(df, target):
-            df = stage(self.spark, df, f"{self.base}/_staging")
-        df.write.mode("overwrite").parquet(target)
+        df = stage(self.spark, df, f"{self.base}/_staging")
+        df.write.mode("overwrite").parquet(self.path(name))
 
 
 class JdbcStore:
@@ -177,21 +173,6 @@ def jdbc_overwrite(
     writer.save()
 
 
-def _path_part(uri: str) -> str:
-    """The path of a URI without scheme and authority (file:///a/b, hdfs://nn/a/b and /a/b give /a/b)."""
-    m = re.match(r"^[A-Za-z][\w+.-]*:(//[^/]*)?(.*)$", uri)
-    return m.group(2) if m else uri
-
-
-def reads_path(df: DataFrame, path: str) -> bool:
-    """True when any file ``df`` scans lies under ``path`` (a file listing, no job).
-
-    Scheme and authority are ignored, so a doubtful match errs toward staging.
-    """
-    root = _path_part(path).rstrip("/") + "/"
-    return any(_path_part(f).startswith(root) for f in df.inputFiles())
-
-
 def stage(spark: SparkSession, df: DataFrame, folder: str) -> DataFrame:
     """Write ``df`` to a new Parquet folder and return a reader over it.
 

@@ -227,7 +227,8 @@ class ParquetTopic:
         return spark.read.schema(BAR_MESSAGES).parquet(self.path)
 
     def read_stream(self, spark: SparkSession, max_per_trigger: int | None = None) -> DataFrame:
-        reader = spark.readStream.schema(BAR_MESSAGES)
+        # A resumed stream must not skip files for their age.
+        reader = spark.readStream.schema(BAR_MESSAGES).option("maxFileAge", "36500d")
         if max_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(max_per_trigger))
         return reader.parquet(self.path)

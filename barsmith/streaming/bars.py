@@ -265,9 +265,13 @@ def run_trade_bars(stream: DataFrame, run: StreamRun, watermark: str | None = No
     return table, dropped
 
 
+#: Files older than this beside the newest one are skipped by a resumed stream; no real file is.
+MAX_FILE_AGE = "36500d"
+
+
 def read_stream_files(spark: SparkSession, schema: StructType, path: str, max_files: int | None = None) -> DataFrame:
     """A file stream over a folder or glob of Parquet files, in file order."""
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", MAX_FILE_AGE)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
     return reader.parquet(path)

@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
+import os
+import time
+
+import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructType
 
 from barsmith import schemas
 from barsmith.plans import etl
-from barsmith.sources.tables import ParquetStore, read_table, reads_path
+from barsmith.sources.tables import ParquetStore, read_table
+from barsmith.streaming.bars import read_stream_files
 
 
-def test_rewriting_the_table_that_was_read_keeps_every_row(spark, scratch_dir):
-    store = ParquetStore(spark, scratch_dir)
+@pytest.mark.parametrize("base", ["{}", "{}/with space", "{}//twice", "relative"])
+def test_rewriting_the_table_that_was_read_keeps_every_row(spark, scratch_dir, base):
+    base = os.path.relpath(scratch_dir) if base == "relative" else base.format(scratch_dir)
+    store = ParquetStore(spark, base)
     store.overwrite(spark.range(7).select(F.col("id").alias("x")), "t")
     current = store.read("t", "x long")
-    assert reads_path(current.withColumn("x", F.col("x") * 2), store.path("t"))
-    assert not reads_path(spark.range(3), store.path("t"))
     store.overwrite(current.withColumn("x", F.col("x") * 2), "t")
     assert sorted(r.x for r in store.read("t", "x long").collect()) == [0, 2, 4, 6, 8, 10, 12]
 
@@ -85,3 +91,21 @@ def test_history_etl_quarantines_unusable_responses(spark, data_root, scratch_di
     stored = store.read("response_quarantine", rest.response_quarantine(responses).schema)
     assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, rest.response_quarantine(responses).collect()))
     assert stored.count() > 0
+
+
+def test_resumed_stream_reads_files_of_any_age(spark, scratch_dir):
+    source, out = f"{scratch_dir}/in", f"{scratch_dir}/out"
+
+    def drain():
+        rows = read_stream_files(spark, StructType().add("id", LongType()), source)
+        query = rows.writeStream.option("checkpointLocation", f"{scratch_dir}/state").trigger(availableNow=True)
+        query.format("parquet").start(out).awaitTermination()
+        return spark.read.parquet(out).count()
+
+    spark.range(3).coalesce(1).write.parquet(source)
+    assert drain() == 3
+    present = set(os.listdir(source))
+    spark.range(4).coalesce(1).write.mode("append").parquet(source)
+    for name in set(os.listdir(source)) - present:
+        os.utime(f"{source}/{name}", (time.time() - 10 * 86400,) * 2)
+    assert drain() == 7
