@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsmith.llm import lexicon, line_rules, near_duplicates, packing, repeats, secret_scan, suffix_tree, toxicity, vectors
+from barsmith.llm import cotraining, lexicon, line_rules, near_duplicates, packing, repeats, secret_scan, suffix_tree, toxicity, vectors
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -98,3 +98,9 @@ def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every embedding with its number of near-duplicates of the same label and its group."""
     return vectors.near_vectors(_table(spark, data_dir, "embeddings"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document, co-trained on its text and its metadata."""
+    labels = _table(spark, data_dir, "labels").select("doc_id", F.col("quality").alias("label"))
+    return cotraining.quality(_table(spark, data_dir, "documents"), labels)
