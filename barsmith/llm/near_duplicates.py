@@ -12,9 +12,9 @@ Groups of copies are never expanded into pairs. Equal sets are first reduced to
 one member. The members of each band's group are then compared with its most central
 member only. Where this leaves members in different components, a small group is
 compared pair by pair. In a larger one, two such members can be similar only if they
-share a difference from the centre: take the one that is not linked with the centre;
-a member without any of its differences is even further away. So only members that
-share a difference are compared. No link between components is missed.
+share more than half of the differences that one of them has from the centre. So only
+members that share one of the first differences, those that fewest members have, are
+compared. No link between components is missed.
 
 Texts without words are linked with nothing. A null id belongs to no component
 and its row is kept. Rows that repeat an id count as one document.
@@ -122,17 +122,55 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return _with_sets(pairs, sets).where(100 * shared >= MIN_SIMILARITY_PERCENT * union).select("a", "b")
 
 
-def _differences(spokes: DataFrame, sets: DataFrame) -> DataFrame:
-    """Groups of members a that share a difference from the same centre b.
+def _compared(spokes: DataFrame, sets: DataFrame) -> DataFrame:
+    """Every member a against its centre b: similar or not and, in large groups, how their sets differ.
 
-    Similar sets of this size differ in at most `most` shingles, so they also share
-    one of the `most` + 1 smallest differences of each.
+    Shingles that only the member has come first: other members rarely have them too.
     """
-    changed = F.sort_array(F.concat(F.array_except("set_a", "set_b"), F.array_except("set_b", "set_a")))
-    most = F.ceil(F.size("set_a") * (100 / MIN_SIMILARITY_PERCENT - 1)).cast("int")
-    return _with_sets(spokes, sets).select(
-        F.col("a").alias("id"), "size", F.explode(F.slice(changed, F.lit(1), most + 1)).alias("change"), "b"
-    ).select("id", "size", F.xxhash64("b", "change").alias("band"))
+    pairs = spokes.groupBy(F.col("id").alias("a"), "b").agg(F.max("crowd").alias("crowd"))
+    new, gone = F.array_except("set_a", "set_b"), F.array_except("set_b", "set_a")
+    union = F.size("set_b") + F.size("new")
+    found = _with_sets(pairs, sets).select(
+        "a", "b", "crowd", "set_a", "set_b", F.sort_array(new).alias("new"), F.sort_array(gone).alias("gone")
+    )
+    return found.select(
+        "a",
+        "b",
+        F.size("set_a").alias("size"),
+        F.size("set_b").alias("size_b"),
+        (100 * (F.size("set_a") - F.size("new")) >= MIN_SIMILARITY_PERCENT * union).alias("similar"),
+        F.when(F.col("crowd") > SMALL_GROUP, F.concat("new", "gone")).alias("changes"),
+    )
+
+
+def _sharing_changes(compared: DataFrame) -> DataFrame:
+    """Pairs (a, b) of different components that can be similar, among members of the same centre.
+
+    `compared` has the component of each member and of its centre (component_b). Sets
+    are similar if they differ in at most r * (sum of their sizes) shingles. One of the
+    two, the outsider, is not similar to the centre and so differs from it in more than
+    that. Both must then share over half of the other one's changes, so a shared change
+    lies among the first ones of each, in any order that is the same for both.
+    """
+    gap, whole = 100 - MIN_SIMILARITY_PERCENT, 100 + MIN_SIMILARITY_PERCENT
+    n = F.size("changes")
+    shared = F.floor((whole * n - gap * (F.col("size") - F.col("size_b"))) / (2 * whole))
+    least = F.ceil((whole * n - gap * (F.col("size") + F.col("size_b")) + whole - gap) / (2 * whole))
+
+    def first(rows: DataFrame, count: Column) -> DataFrame:
+        changes = F.slice("changes", F.lit(1), F.greatest(count, F.lit(0)).cast("int"))
+        return rows.select("b", F.explode(changes).alias("change"), "a", "size", "component")
+
+    outsiders = compared.where("component != component_b")
+    crowds = outsiders.select("b").distinct()
+    x = first(outsiders, n - F.greatest(least, F.lit(1)) + 1).alias("x")
+    y = first(compared.join(crowds, "b", "left_semi"), n - shared).alias("y")
+    return (
+        x.join(y, (F.col("x.b") == F.col("y.b")) & (F.col("x.change") == F.col("y.change")))
+        .where("x.component != y.component")
+        .where(_comparable("x.size", "y.size"))
+        .select(F.greatest("x.a", "y.a").alias("a"), F.least("x.a", "y.a").alias("b"))
+    )
 
 
 def _split(placed: DataFrame) -> DataFrame:
@@ -159,23 +197,21 @@ def _linked(members: DataFrame, sets: DataFrame) -> DataFrame:
     centre = (
         members.join(weight, "id")
         .groupBy("band")
-        .agg(F.max(F.struct("weight", (-F.col("id")).alias("order"), "size")).alias("best"))
-        .select("band", (-F.col("best.order")).alias("b"), F.col("best.size").alias("size_b"))
+        .agg(F.max(F.struct("weight", (-F.col("id")).alias("order"))).alias("best"))
+        .select("band", (-F.col("best.order")).alias("b"))
     )
-    spokes = stored(members.join(centre, "band").where("id != b"), "spokes")
-    tried = spokes.where(_comparable("size", "size_b")).select(F.col("id").alias("a"), "b").distinct()
-    links = stored(_confirmed(tried, sets), "links")
-    reached = stored(components(links), "components")
-
-    def placed(rows: DataFrame) -> DataFrame:
-        known = rows.join(reached, rows.id == reached.node, "left")
-        return known.select(*rows.columns, F.coalesce("component", "id").alias("component"))
-
-    split = stored(_split(placed(members)), "groups")
-    large = split.where(F.col("crowd") > SMALL_GROUP).select("band").distinct()
-    far = spokes.join(large, "band").select(F.col("id").alias("a"), "b", "size").distinct()
-    differences = stored(_split(placed(_differences(far, sets))), "differences")
-    pairs = _across(split.where(F.col("crowd") <= SMALL_GROUP)).union(_across(differences)).distinct()
+    spokes = members.join(centre, "band").where("id != b")
+    compared = stored(_compared(spokes, sets), "compared")
+    links = compared.where("similar").select("a", "b")
+    reached = stored(components(links), "components").toDF("node", "found")
+
+    def placed(rows: DataFrame, node: str, into: str) -> DataFrame:
+        known = rows.join(reached, rows[node] == reached.node, "left")
+        return known.select(*rows.columns, F.coalesce("found", node).alias(into))
+
+    small = _split(placed(members.where(F.col("crowd") <= SMALL_GROUP), "id", "component"))
+    large = placed(placed(compared.where("changes IS NOT NULL"), "a", "component"), "b", "component_b")
+    pairs = _across(small).union(_sharing_changes(large)).distinct()
     return components(links.union(_confirmed(pairs, sets)))
 
 
