@@ -150,7 +150,8 @@ def _sharing_changes(compared: DataFrame) -> DataFrame:
     are similar if they differ in at most r * (sum of their sizes) shingles. One of the
     two, the outsider, is not similar to the centre and so differs from it in more than
     that. Both must then share over half of the other one's changes, so a shared change
-    lies among the first ones of each, in any order that is the same for both.
+    lies among the first ones of each, in any order that is the same for both, and
+    enough changes must follow it.
     """
     gap, whole = 100 - MIN_SIMILARITY_PERCENT, 100 + MIN_SIMILARITY_PERCENT
     n = F.size("changes")
@@ -159,16 +160,20 @@ def _sharing_changes(compared: DataFrame) -> DataFrame:
 
     def first(rows: DataFrame, count: Column) -> DataFrame:
         changes = F.slice("changes", F.lit(1), F.greatest(count, F.lit(0)).cast("int"))
-        return rows.select("b", F.explode(changes).alias("change"), "a", "size", "component")
+        place = rows.select("b", "a", "size", "component", n.alias("n"), F.posexplode(changes).alias("at", "change"))
+        return place.withColumn("left", F.col("n") - F.col("at"))
 
     outsiders = compared.where("component != component_b")
     crowds = outsiders.select("b").distinct()
     x = first(outsiders, n - F.greatest(least, F.lit(1)) + 1).alias("x")
     y = first(compared.join(crowds, "b", "left_semi"), n - shared).alias("y")
+    # The first change that two sets share has all the others after it.
+    needed = F.expr(f"{whole} * (x.n + y.n) - {gap} * (x.size + y.size)")
+    enough = 2 * whole * F.least("x.left", "y.left") >= needed
     return (
         x.join(y, (F.col("x.b") == F.col("y.b")) & (F.col("x.change") == F.col("y.change")))
         .where("x.component != y.component")
-        .where(_comparable("x.size", "y.size"))
+        .where(enough)
         .select(F.greatest("x.a", "y.a").alias("a"), F.least("x.a", "y.a").alias("b"))
     )
 
