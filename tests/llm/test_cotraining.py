@@ -12,3 +12,16 @@ def test_good_documents_score_higher(spark, sf001):
     scores = quality(docs, labels.where(~hidden))
     mean = {r.label: r.m for r in scores.join(labels.where(hidden), "doc_id").groupBy("label").agg(F.avg("score").alias("m")).collect()}
     assert mean[1] > mean[0] + 0.2, mean
+
+
+def test_odd_rows_get_scores(spark):
+    docs = spark.createDataFrame(
+        [(1, None, None, None, 5), (2, "", "en", "web", 5), (3, "good plain words", "en", None, 5), (3, "good plain words", "en", None, 5), (None, "x" * 200_000, None, "web", 5)],
+        "doc_id long, text string, lang string, source string, label int",
+    )
+    labels = spark.createDataFrame([(1, 0), (2, None), (3, 1), (99, 1)], "doc_id long, label int")
+    for known in (labels, labels.limit(0)):
+        rows = quality(docs, known).collect()
+        assert sorted(r.doc_id or 0 for r in rows) == [0, 1, 2, 3, 3]
+        assert all(0 <= r.score <= 1 for r in rows)
+    assert quality(docs.limit(0), labels).count() == 0
