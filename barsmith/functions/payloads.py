@@ -12,33 +12,60 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType
 
 from barsmith.functions.time import epoch_ms_to_day
 from barsmith.schemas import RAW_BARS, RESPONSE_ENVELOPE
 
-_CORRUPT = {"columnNameOfCorruptRecord": "_corrupt_record", "mode": "PERMISSIVE"}
+#: A number field given as text, which the parser would take for the number it names.
+_QUOTED_NUMBER = r'("[ohlcnv]"\s*:\s*)"[+-]?(NaN|INF|Infinity)"'
 
 
 def nan_to_null(c: Column) -> Column:
     return F.when(~F.isnan(c), c)
 
 
+def parse_one(text: Column, kind: DataType, empty: str) -> Column:
+    """The text as a value of this type; null unless it is one JSON value and nothing else.
+
+    The parser ignores what follows the first value, and takes a bare object for an
+    array. So the text is parsed as the first element of an array that ends in a
+    second, ``empty`` one: text after the value breaks the array or lengthens it.
+    """
+    listed = F.concat(F.lit("["), text, F.lit(f",{empty}]"))
+    parsed = F.from_json(listed, ArrayType(kind), {"allowSingleQuotes": "false"})
+    # The lambda names the parsed array, so that it is made once and used twice.
+    return F.transform(F.array(parsed), lambda both: F.when(F.size(both) == 2, both[0]))[0]
+
+
+def _unquoted(text: Column) -> Column:
+    return F.regexp_replace(text, _QUOTED_NUMBER, '$1"?"')
+
+
 def parse_bars(text: Column) -> Column:
     """Parse a JSON array of bars with the declared bar schema."""
-    return F.from_json(text, RAW_BARS)
+    return parse_one(_unquoted(text), RAW_BARS, "[]")
+
+
+def is_json_array(text: Column) -> Column:
+    return parse_one(text, ArrayType(StringType()), "[]").isNotNull()
+
+
+def is_json_object(text: Column) -> Column:
+    return parse_one(text, MapType(StringType(), StringType()), "{}").isNotNull()
+
+
+def bars_complete(bars: Column, null_prices: bool = False) -> Column:
+    """True when every element carries an integer t and, unless null_prices, o, h, l and c."""
+    needed = ["t"] if null_prices else ["o", "h", "l", "c", "t"]
 
+    def complete(bar: Column) -> Column:
+        found = bar.isNotNull()
+        for name in needed:
+            found &= bar[name].isNotNull()
+        return found
 
-def bars_complete(bars: Column) -> Column:
-    """True when every element carries o, h, l, c and an integer t."""
-    return bars.isNotNull() & F.forall(
-        bars,
-        lambda b: b.isNotNull()
-        & b["o"].isNotNull()
-        & b["h"].isNotNull()
-        & b["l"].isNotNull()
-        & b["c"].isNotNull()
-        & b["t"].isNotNull(),
-    )
+    return bars.isNotNull() & F.forall(bars, complete)
 
 
 def whole_count(x: Column) -> Column:
@@ -64,8 +91,8 @@ def bar_fields(bar: Column) -> list[Column]:
 
 
 def response_envelope(body: Column) -> Column:
-    """The body as an object whose fields are raw JSON text."""
-    return F.from_json(body, RESPONSE_ENVELOPE, _CORRUPT)
+    """The body as an object with its bars; null when it isn't one JSON object."""
+    return parse_one(_unquoted(body), RESPONSE_ENVELOPE, "{}")
 
 
 # --- topic messages --------------------------------------------------------

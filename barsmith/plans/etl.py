@@ -178,7 +178,7 @@ def average_through_topic(spark: SparkSession, bar_responses: DataFrame, sink) -
     per day is kept and its close averaged over the ticker's days so far.
     """
     publish_bars(bar_responses, sink)
-    last = topic.last_bar_per_day(topic.decode_messages(sink.read(spark)))
+    last = topic.last_bar_per_day(topic.decode_messages(sink.read(spark), null_prices=True))
     return series.cumulative_moving_average(last.select("ticker", "day", F.col("c").alias("close")))
 
 

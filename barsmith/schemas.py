@@ -32,13 +32,11 @@ RAW_BAR = StructType(
 )
 RAW_BARS = ArrayType(RAW_BAR)
 
-# A REST response body, every field kept as raw JSON text. Any valid JSON
-# object parses; anything else lands in _corrupt_record.
+# A REST response body.
 RESPONSE_ENVELOPE = StructType(
     [
-        StructField("results", StringType()),
+        StructField("results", RAW_BARS),
         StructField("resultsCount", StringType()),
-        StructField("_corrupt_record", StringType()),
     ]
 )
 

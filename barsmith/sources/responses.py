@@ -17,7 +17,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barsmith.functions.payloads import bar_fields, bars_complete, parse_bars, response_envelope
+from barsmith.functions.payloads import bar_fields, bars_complete, is_json_object, response_envelope
 from barsmith.functions.time import as_date, date_numeric, lookback_start
 from barsmith.operators.latest import pick_last
 
@@ -29,18 +29,22 @@ RESPONSE_KEYS = ["response_id", "ticker", "range_start", "range_end", "fetched_a
 
 def classify_responses(responses: DataFrame) -> DataFrame:
     """Every response with its parsed bars (``_bars``) and ``reason`` (null when usable)."""
-    parsed = responses.select(*RESPONSE_KEYS, response_envelope(F.col("body")).alias("_env"))
-    parsed = parsed.withColumn("_bars", parse_bars(F.col("_env.results")))
-    no_results_ok = F.coalesce(F.col("_env.resultsCount") == "0", F.lit(False))
-    bars_ok = F.when(F.col("_env.results").isNull(), no_results_ok).otherwise(bars_complete(F.col("_bars")))
+    body = F.col("body")
+    parsed = responses.select(*RESPONSE_KEYS, "body", response_envelope(body).alias("_env"))
+    parsed = parsed.withColumn("_bars", F.col("_env.results"))
+    # Results that are no array of objects are read as null too.
+    no_results = F.get_json_object(body, "$.results").isNull()
+    no_results_ok = F.coalesce(F.col("_env.resultsCount") == "0", F.lit(False)) & no_results
+    bars_ok = F.when(F.col("_bars").isNull(), no_results_ok).otherwise(bars_complete(F.col("_bars")))
     status = F.col("http_status")
     reason = (
         F.when(status.isNull(), "no_response")
         .when(status != 200, "http_error")
-        .when(F.col("_env").isNull() | F.col("_env._corrupt_record").isNotNull(), "bad_json")
-        .when(~bars_ok, "bad_bars")
+        .when(bars_ok, F.lit(None).cast("string"))
+        .when(is_json_object(body), "bad_bars")
+        .otherwise("bad_json")
     )
-    return parsed.withColumn("reason", reason).drop("_env")
+    return parsed.withColumn("reason", reason).drop("_env", "body")
 
 
 def response_quarantine(responses: DataFrame) -> DataFrame:

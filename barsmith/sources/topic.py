@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
-from barsmith.functions.payloads import bar_fields, bars_complete, encode_bars, message_text, parse_bars
+from barsmith.functions.payloads import bar_fields, bars_complete, encode_bars, is_json_array, message_text, parse_bars
 from barsmith.functions.time import date_numeric
 from barsmith.operators.latest import pick_first, pick_last
 from barsmith.schemas import BAR_MESSAGES
@@ -31,14 +31,15 @@ MESSAGE_ID = ["topic", "partition", "offset"]
 ARRIVAL = ["timestamp", "partition", "offset"]
 
 
-def classify_messages(messages: DataFrame, default_ticker: str | None = None) -> DataFrame:
+def classify_messages(messages: DataFrame, default_ticker: str | None = None, null_prices: bool = False) -> DataFrame:
     """Messages with ``ticker``, parsed ``_bars`` and ``reason`` (null when usable).
 
     The typed parse runs once per message; the cheaper "is it an array at all"
     parse runs only for messages whose bars are incomplete, to tell broken
     JSON ('bad_json') from well-formed arrays of bad bars ('bad_bars').
     A message without a key is unusable ('no_key') unless ``default_ticker``
-    names the ticker of a topic whose producer sends no keys.
+    names the ticker of a topic whose producer sends no keys. ``null_prices``
+    accepts bars without prices, which this package publishes for NaN.
     """
     text = message_text(F.col("value"))
     key_text = F.col("key").cast("string")
@@ -52,15 +53,12 @@ def classify_messages(messages: DataFrame, default_ticker: str | None = None) ->
         F.col("value").isNull().alias("_no_value"),
         text.alias("_text"),
     ).withColumn("_bars", parse_bars(F.col("_text")))
-    # from_json would wrap a bare object into a one-element array, so the
-    # text itself must open an array.
-    opens_array = F.col("_text").rlike(r"^\s*\[")
     reason = (
         F.when(F.col("_no_key"), "no_key")
         .when(F.col("_no_value"), "no_value")
-        .when(F.col("_text").isNull() | ~opens_array, "bad_json")
-        .when(bars_complete(F.col("_bars")), F.lit(None).cast("string"))
-        .when(F.from_json(F.col("_text"), "array<string>").isNotNull(), "bad_bars")
+        .when(F.col("_text").isNull(), "bad_json")
+        .when(bars_complete(F.col("_bars"), null_prices), F.lit(None).cast("string"))
+        .when(is_json_array(F.col("_text")), "bad_bars")
         .otherwise("bad_json")
     )
     return staged.withColumn("reason", reason).drop("_no_key", "_no_value", "_text")
@@ -81,9 +79,9 @@ def explode_bars(usable: DataFrame, keep: list[str]) -> DataFrame:
     return exploded.select(*keep, F.col("pos").cast("int").alias("pos"), *bar_fields(F.col("_bar")))
 
 
-def decode_messages(messages: DataFrame, default_ticker: str | None = None) -> DataFrame:
+def decode_messages(messages: DataFrame, default_ticker: str | None = None, null_prices: bool = False) -> DataFrame:
     """One row per bar of every usable message, resent copies included."""
-    usable = classify_messages(messages, default_ticker).where(F.col("reason").isNull())
+    usable = classify_messages(messages, default_ticker, null_prices).where(F.col("reason").isNull())
     return explode_bars(usable, [*MESSAGE_ID, "timestamp", "ticker"])
 
 
