@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsmith.operators import forecast, history, quotes, series, splits
-from barsmith.sources.tables import load_history, load_predictions, read_table
+from barsmith.functions.time import date_numeric, day_from_numeric
+from barsmith.sources.tables import load_history, load_predictions, read_table, source_rank, stored_number
 
 DEFAULT_AS_OF = dt.date(2026, 6, 30)
 
@@ -140,3 +141,38 @@ def forecast_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     return splits.forecast_inputs(slots, _history(spark, data_dir)).select(
         "ticker", "date_numeric", "open", "z_date", "z_open"
     )
+
+
+# --- checks of the stored tables ----------------------------------------------------------
+
+
+def missing_sessions(stored: DataFrame, symbols: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Days on which a ticker's exchange was open, between its first and last stored day, without a row.
+
+    An exchange's calendar is gathered into one row, so that tickers meet it without
+    one join row per day; repeated rows in any table change nothing.
+    """
+    days = stored.select("ticker", day_from_numeric("date_numeric").alias("day")).where("day IS NOT NULL").distinct()
+    spans = days.groupBy("ticker").agg(F.min("day").alias("first"), F.max("day").alias("last"))
+    calendars = sessions.groupBy("exchange").agg(F.collect_set("day").alias("open_days"))
+    expected = spans.join(symbols.select("ticker", "exchange").distinct(), "ticker").join(calendars, "exchange")
+    between = F.filter("open_days", lambda d: (d > F.col("first")) & (d < F.col("last")))
+    missing = expected.select("ticker", "exchange", F.explode(between).alias("day")).join(days, ["ticker", "day"], "left_anti")
+    return missing.select("ticker", "day", "exchange", date_numeric("day").alias("date_numeric"))
+
+
+def history_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions missing from the nightly history, to be fetched before training."""
+    return missing_sessions(*(read_table(spark, data_dir, t) for t in ("nightly_history", "symbols", "sessions")))
+
+
+def score_stored_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored forecasts beside the closes that have since arrived; a quote row's close goes before a bar's."""
+    closes = (
+        _history(spark, data_dir)
+        .groupBy("ticker", "date_numeric")
+        .agg(F.max_by("close", F.struct(source_rank(), "unix_timestamp")).alias("actual"))
+    )
+    slots = read_table(spark, data_dir, "prediction_slots")
+    scored = slots.join(closes, ["ticker", "date_numeric"]).withColumn("predicted", stored_number(F.col("prediction")))
+    return scored.select("ticker", "date_numeric", "predicted", "actual", (F.col("predicted") - F.col("actual")).alias("error"))

@@ -467,6 +467,30 @@ SELECT ticker, CAST(count(*) AS INTEGER) AS n_bars, min(t) AS first_t, max(t) AS
 FROM latest_response_bars GROUP BY ticker"""
 
 
+HISTORY_GAPS = """
+WITH held AS (
+  SELECT DISTINCT ticker, strptime(CAST(date_numeric AS VARCHAR), '%Y%m%d')::DATE AS day FROM nightly_history
+)
+SELECT DISTINCT y.ticker, s.day, s.exchange, CAST(strftime(s.day, '%Y%m%d') AS BIGINT) AS date_numeric
+FROM symbols y JOIN sessions s USING (exchange)
+WHERE s.day > (SELECT min(day) FROM held h WHERE h.ticker = y.ticker)
+  AND s.day < (SELECT max(day) FROM held h WHERE h.ticker = y.ticker)
+  AND NOT EXISTS (SELECT 1 FROM held h WHERE h.ticker = y.ticker AND h.day = s.day)
+"""
+
+SCORE_STORED_FORECASTS = r"""
+WITH closes AS (
+  SELECT ticker, date_numeric, close AS actual FROM daily_history
+  QUALIFY row_number() OVER (PARTITION BY ticker, date_numeric ORDER BY unix_timestamp = 0 DESC, unix_timestamp DESC) = 1
+), slots AS (
+  SELECT ticker, date_numeric,
+    CASE WHEN regexp_full_match(prediction, '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*') THEN CAST(trim(prediction) AS DOUBLE) END AS predicted
+  FROM prediction_slots
+)
+SELECT ticker, date_numeric, predicted, actual, predicted - actual AS error FROM slots JOIN closes USING (ticker, date_numeric)
+"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Query name -> DuckDB SQL of its expected result."""
     return {
@@ -512,6 +536,8 @@ def oracle_queries() -> dict[str, str]:
         "forecast_scaffold": FORECAST_SCAFFOLD,
         "overwrite_history_table": OVERWRITE_HISTORY_TABLE,
         "write_back_predictions": WRITE_BACK_PREDICTIONS,
+        "history_gaps": HISTORY_GAPS,
+        "score_stored_forecasts": SCORE_STORED_FORECASTS,
         "stream_replay_bars": DECODE_BAR_MESSAGES,
         "stream_quarantine_messages": QUARANTINE_BAD_MESSAGES,
         "stream_last_bar_per_day": LAST_BAR_PER_DAY,

@@ -143,6 +143,8 @@ PREDICTION = StructType(
 )
 PREDICTION_COLUMNS = [f.name for f in PREDICTION.fields]
 
+SESSIONS = StructType([StructField("exchange", StringType()), StructField("day", DateType())])
+
 TABLES = {
     "symbols": SYMBOLS,
     "trades": TRADES,
@@ -151,6 +153,8 @@ TABLES = {
     "daily_history": HISTORY,
     "quotes": QUOTES,
     "prediction_slots": PREDICTION_SLOTS,
+    "nightly_history": HISTORY,
+    "sessions": SESSIONS,
 }
 
 # Column types to declare when a table is created over JDBC.

@@ -17,7 +17,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NumericType, StringType, StructField, StructType
 
 from barsmith import schemas
 from barsmith.functions.time import day_from_numeric
@@ -56,31 +56,50 @@ def load_predictions(slots: DataFrame) -> DataFrame:
     return slots.select(
         "date",
         "date_numeric",
-        _prediction_number(F.col("prediction")).alias("prediction"),
+        stored_number(F.col("prediction")).alias("prediction"),
         "ticker",
         F.try_to_date(F.col("date"), "yyyy-MM-dd").alias("day"),
     )
 
 
-def _prediction_number(text: F.Column) -> F.Column:
-    """A stored prediction text as a number when it is a plain decimal; else null."""
+def stored_number(text: F.Column) -> F.Column:
+    """A stored text as a number when it is a plain decimal; else null, as for the placeholder NULL."""
     trimmed = F.regexp_replace(text, r"^\s+|\s+$", "")
     plain = trimmed.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$")
     return F.when(plain, trimmed.try_cast("double"))
 
 
+def conform(df: DataFrame, schema: StructType | str) -> DataFrame:
+    """The schema's columns with its types; text kept where a number belongs is read by ``stored_number``."""
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
+    given = {f.name: f.dataType for f in df.schema.fields}
+
+    def column(field: StructField) -> F.Column:
+        c = F.col(f"`{field.name}`")
+        if isinstance(given[field.name], StringType) and isinstance(field.dataType, NumericType):
+            c = stored_number(c)
+        return c.cast(field.dataType).alias(field.name)
+
+    return df.select(*map(column, schema.fields))
+
+
 class ParquetStore:
-    """Stored tables as Parquet folders under one base path."""
+    """Stored tables as Parquet folders under one base path.
 
-    def __init__(self, spark: SparkSession, base: str):
+    ``names`` maps ``history`` or ``prediction`` to the folder's name where it differs.
+    """
+
+    def __init__(self, spark: SparkSession, base: str, names: dict[str, str] | None = None):
         self.spark = spark
         self.base = base.rstrip("/")
+        self.names = names or {}
 
     def path(self, name: str) -> str:
-        return f"{self.base}/{name}"
+        return f"{self.base}/{self.names.get(name, name)}"
 
-    def read(self, name: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self.path(name))
+    def read(self, name: str, schema: StructType | str) -> DataFrame:
+        return conform(self.spark.read.parquet(self.path(name)), schema)
 
     def overwrite(self, df: DataFrame, name: str) -> None:
         """Replace a table's contents.
@@ -97,7 +116,8 @@ class JdbcStore:
 
     ``column_types`` maps a table name to the DDL used when the table is
     created; ``partition`` maps it to ``(column, lower, upper, partitions)`` so
-    large tables are read by parallel range queries.
+    large tables are read by parallel range queries. ``names`` maps ``history`` or
+    ``prediction`` to the database's table where its name differs.
     """
 
     def __init__(
@@ -109,6 +129,7 @@ class JdbcStore:
         column_types: dict[str, str] | None = None,
         partition: dict[str, tuple[str, int, int, int]] | None = None,
         batchsize: int = 10_000,
+        names: dict[str, str] | None = None,
     ):
         self.spark = spark
         self.url = url
@@ -120,13 +141,16 @@ class JdbcStore:
         }
         self.partition = partition or {}
         self.batchsize = batchsize
+        self.names = names or {}
 
-    def read(self, name: str, schema: StructType) -> DataFrame:
-        return jdbc_scan(self.spark, self.url, name, self.properties, schema, self.partition.get(name))
+    def read(self, name: str, schema: StructType | str) -> DataFrame:
+        return jdbc_scan(self.spark, self.url, self.names.get(name, name), self.properties, schema, self.partition.get(name))
 
     def overwrite(self, df: DataFrame, name: str) -> None:
         staged = stage(self.spark, df, self.staging)
-        jdbc_overwrite(staged, self.url, name, self.properties, self.column_types.get(name), self.batchsize)
+        jdbc_overwrite(
+            staged, self.url, self.names.get(name, name), self.properties, self.column_types.get(name), self.batchsize
+        )
 
 
 def jdbc_scan(
@@ -147,8 +171,7 @@ def jdbc_scan(
             .option("upperBound", str(upper))
             .option("numPartitions", str(n))
         )
-    df = reader.load()
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return conform(reader.load(), schema)
 
 
 def jdbc_overwrite(

@@ -32,6 +32,8 @@ from barsmith import schemas
 from barsmith.runtime import ship_package
 
 RETRY_STATUSES = {None, 429, 500, 502, 503, 504}
+#: Tasks that the requests of one fetch are dealt out to; they run at once as far as there are cores.
+FETCH_TASKS = 64
 
 _ATTEMPT_SCHEMA = (
     "ticker string, range_start date, range_end date, attempt int, "
@@ -49,6 +51,7 @@ def fetch_daily_bars(
     max_attempts: int = 3,
     backoff_seconds: float = 1.0,
     clock=_utc_now,
+    tasks: int = FETCH_TASKS,
 ) -> DataFrame:
     """Fetch every planned request; one output row per attempt, in the bar_responses layout.
 
@@ -63,8 +66,9 @@ def fetch_daily_bars(
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            out = []
             for row in pdf.itertuples(index=False):
+                # One request's answers at a time: bodies are large.
+                out = []
                 for attempt in range(1, max_attempts + 1):
                     status, body = transport.get_bars(row.path, row.query)
                     out.append((row.ticker, row.range_start, row.range_end, attempt, clock(), status, body))
@@ -72,11 +76,12 @@ def fetch_daily_bars(
                         break
                     if attempt < max_attempts and backoff_seconds:
                         time.sleep(backoff_seconds * 2 ** (attempt - 1))
-            yield pd.DataFrame(
-                out, columns=["ticker", "range_start", "range_end", "attempt", "fetched_at", "http_status", "body"]
-            ).astype({"attempt": "int32", "http_status": "Int32"})
+                yield pd.DataFrame(
+                    out, columns=["ticker", "range_start", "range_end", "attempt", "fetched_at", "http_status", "body"]
+                ).astype({"attempt": "int32", "http_status": "Int32"})
 
-    attempts = plan.select("ticker", "range_start", "range_end", "path", "query").mapInPandas(fetch, _ATTEMPT_SCHEMA)
+    requests = plan.select("ticker", "range_start", "range_end", "path", "query").repartition(tasks)
+    attempts = requests.mapInPandas(fetch, _ATTEMPT_SCHEMA)
     return attempts.select(
         F.xxhash64("ticker", "range_start", "range_end", "attempt", "fetched_at").alias("response_id"),
         "ticker",
@@ -91,7 +96,7 @@ def fetch_daily_bars(
 _QUOTE_COLUMNS = ["date", "open", "high", "low", "close", "volume", "dividends", "stock_splits"]
 
 
-def fetch_latest_quotes(tickers: DataFrame, transport, clock=_utc_now) -> DataFrame:
+def fetch_latest_quotes(tickers: DataFrame, transport, clock=_utc_now, tasks: int = FETCH_TASKS) -> DataFrame:
     """The quote vendor's current-session bar per ticker, in the quotes layout.
 
     Tickers whose quote is unavailable give no row.
@@ -108,4 +113,4 @@ def fetch_latest_quotes(tickers: DataFrame, transport, clock=_utc_now) -> DataFr
             frame = pd.DataFrame(rows, columns=[*_QUOTE_COLUMNS, "ticker", "fetched_at"])
             yield frame.astype({"volume": "Int64"})
 
-    return tickers.select("ticker").mapInPandas(fetch, schemas.QUOTES)
+    return tickers.select("ticker").repartition(tasks).mapInPandas(fetch, schemas.QUOTES)

@@ -10,7 +10,9 @@ import decimal
 
 import pandas as pd
 
-TABLES = ["symbols", "trades", "bar_responses", "bar_messages", "daily_history", "quotes", "prediction_slots"]
+TABLES = [
+    "symbols", "trades", "bar_responses", "bar_messages", "daily_history", "quotes", "prediction_slots", "nightly_history", "sessions",
+]
 
 
 def duckdb_connection(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -11,6 +11,7 @@ from pyspark.sql.types import LongType, StructType
 
 from barsmith import schemas
 from barsmith.plans import etl
+from barsmith.schemas import PREDICTION
 from barsmith.sources.tables import ParquetStore, read_table
 from barsmith.streaming.bars import read_stream_files
 
@@ -109,3 +110,15 @@ def test_resumed_stream_reads_files_of_any_age(spark, scratch_dir):
     for name in set(os.listdir(source)) - present:
         os.utime(f"{source}/{name}", (time.time() - 10 * 86400,) * 2)
     assert drain() == 7
+
+
+def test_store_reads_text_placeholders_and_other_table_names(spark, scratch_dir):
+    store = ParquetStore(spark, scratch_dir, {"prediction": "PREDICTION_DATA"})
+    # A table made up as an older job would have written it: numbers and placeholders as text.
+    rows = [("2026-07-01", 20260701, "NULL", "A"), ("2026-07-01", 20260701, " 1.5 ", "B"), ("2026-07-01", 20260701, None, "C")]
+    old = spark.createDataFrame(rows, "date string, date_numeric long, prediction string, ticker string")
+    old.write.parquet(f"{scratch_dir}/PREDICTION_DATA")
+    found = store.read("prediction", PREDICTION)
+    assert {r.ticker: r.prediction for r in found.collect()} == {"A": None, "B": 1.5, "C": None}
+    store.overwrite(found, "prediction")
+    assert store.read("prediction", PREDICTION).count() == 3

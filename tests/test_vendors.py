@@ -119,3 +119,18 @@ def test_fetched_bars_through_the_topic_to_averages(spark, scratch_dir):
     sink = topic.ParquetTopic(f"{scratch_dir}/topic", "bars.test")
     rows = etl.average_through_topic(spark, fetched, sink).orderBy("day").collect()
     assert [(r["close"], r["cma"]) for r in rows] == [(10.0, 10.0), (14.0, 12.0), (18.0, 14.0)]
+
+
+class TaskTransport:
+    """Answers every request with the number of the task that sent it."""
+
+    def get_bars(self, path, query):
+        from pyspark import TaskContext
+
+        return 200, str(TaskContext.get().partitionId())
+
+
+def test_requests_are_dealt_out_to_many_tasks(spark):
+    symbols = spark.createDataFrame([(f"T{i}",) for i in range(200)], "ticker string").coalesce(1)
+    got = vendors.fetch_daily_bars(rest.request_plan(symbols, "2026-06-30"), TaskTransport(), tasks=16).select("body").collect()
+    assert len(got) == 200 and len({r.body for r in got}) > 10
