@@ -1,15 +1,18 @@
 """Score texts with a probabilistic suffix tree, next to a plain word model.
 
 Texts are read as bytes: their words with A-Z in lower case, one space between
-words, and an end mark. The tree holds contexts of up to four bytes. A context stays
-if it makes up at least `least_share` of all positions and its next-byte
-distribution diverges from that of the next shorter context by enough, or if a longer
-one stays. The bound on the share also bounds the tree: there can be no more than
-1 / least_share contexts of one length, whatever the size of the corpus. Each
+words, and an end mark. The tree holds contexts of up to six bytes. A context has a
+next-byte distribution of its own if it occurs at least twice and its counts are
+likelier under that distribution than under the one of the next shorter context, by a
+fixed factor; else it passes on the shorter one's. Both tests are on counts, not on
+shares of the corpus, so the tree grows with the text it learns from. Each
 distribution is smoothed with the one of the next shorter context, so no text has
 probability zero. A text's score sums over its bytes the log10 probability under the
 longest context that is in the tree.
 
+The tree is a table of contexts and next bytes. It is joined to those of a few
+megabytes of text at a time and never held as a whole.
+
 The word model gives a token (a word, or the end of the text) the probability
 (c + 1) / (N + V + 1) from its count c among N training tokens, V of them distinct.
 Counts are exact and cover the whole training part; only parts of the vocabulary that
@@ -23,7 +26,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,12 +33,16 @@ from pyspark.sql import functions as F
 from barsmith.llm.words import join_kept, slices, split_words, utf8
 from barsmith.runtime import ship_package, stored
 
-DEPTH = 4
-LEAST_SHARE = 1e-4
-LEAST_GAIN = 2e-6
+#: A context and its next byte fit in one 64-bit number.
+DEPTH = 6
+LEAST_COUNT = 2
+#: Natural logarithm of the factor by which a context's own distribution must be likelier.
+LEAST_GAIN = 2.0
 _PRIOR = 20.0
 _END = 10
 _END_KEY = 0
+#: Rows in one batch on their way from Python to Spark.
+_GRAM_ROWS = 50_000
 
 
 def _stream(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -55,82 +61,56 @@ def _history(data: np.ndarray, offsets: np.ndarray, back: int) -> np.ndarray:
     return before
 
 
-def _gram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each context of DEPTH bytes is followed by each byte; the last byte is the lowest."""
-    keys, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
-    for batch in batches:
-        for part in slices(batch, "text"):
-            data, offsets = _stream(part.column("text"))
-            gram = data.astype(np.int64)
-            for back in range(1, DEPTH + 1):
-                gram |= _history(data, offsets, back).astype(np.int64) << (8 * back)
-            found, n = np.unique(gram, return_counts=True)
-            keys, index = np.unique(np.concatenate([keys, found]), return_inverse=True)
-            counts = np.bincount(index, np.concatenate([counts, n]), len(keys)).astype(np.int64)
-    yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], ["gram", "n"])
-
-
-class SuffixTree:
-    """Children of each context by the byte before it, and log10 probabilities of the next byte."""
-
-    def __init__(self, grams: pd.DataFrame, total: int, least_gain: float = LEAST_GAIN):
-        """grams: rows (depth, context, next, n); a context's nearest byte is its lowest."""
-        flat = np.full(256, 1 / 256)
-        nodes: dict[tuple[int, int], np.ndarray] = {}
-        gain: dict[tuple[int, int], float] = {}
-        for (depth, context), rows in grams.sort_values(["depth", "context", "next"]).groupby(["depth", "context"]):
-            parent = nodes.get((depth - 1, context & ((1 << (8 * (depth - 1))) - 1)), flat) if depth else flat
-            n = np.zeros(256)
-            n[rows["next"].to_numpy()] = rows["n"].to_numpy()
-            own = (n + _PRIOR * parent) / (n.sum() + _PRIOR)
-            nodes[depth, context] = own
-            gain[depth, context] = n.sum() / max(total, 1) * float(np.sum(own * np.log(own / parent)))
-        nodes.setdefault((0, 0), flat)
-        kept = {(0, 0)}
-        for depth, context in nodes:
-            if gain.get((depth, context), 0) >= least_gain:
-                kept |= {(k, context & ((1 << (8 * k)) - 1)) for k in range(depth + 1)}
-        place = {node: i for i, node in enumerate(sorted(kept))}
-        self.child = np.full((len(place), 256), -1, np.int32)
-        self.log = np.empty((len(place), 256), np.float32)
-        for (depth, context), i in place.items():
-            self.log[i] = np.log10(nodes[depth, context])
-            if depth:
-                self.child[place[depth - 1, context & ((1 << (8 * (depth - 1))) - 1)], context >> (8 * (depth - 1))] = i
-
-    def scores(self, texts: pa.Array) -> np.ndarray:
-        data, offsets = _stream(texts)
-        node = np.zeros(len(data), np.int64)
-        live = np.arange(len(data))
-        for back in range(1, DEPTH + 1):
-            deeper = self.child[node[live], _history(data, offsets, back)[live]]
-            live = live[deeper >= 0]
-            node[live] = deeper[deeper >= 0]
-        return np.add.reduceat(self.log[node, data].astype(float), offsets[:-1]) if len(texts) else np.zeros(0)
-
-
-def grow(texts: DataFrame, least_share: float = LEAST_SHARE) -> SuffixTree:
-    """The tree of a table with a column `text`."""
-    ship_package(texts.sparkSession)
-    counted = texts.select("text").mapInArrow(_gram_counts, "gram long, n long")
-    grams = stored(counted.groupBy("gram").agg(F.sum("n").alias("n")), "grams")
-    total = grams.agg(F.sum("n")).first()[0] or 0
-
-    def context(depth: int) -> Column:
-        return F.shiftright("gram", 8).bitwiseAND((1 << (8 * depth)) - 1)
-
-    levels = grams.select(
-        F.explode(F.array(*(F.struct(F.lit(d).alias("depth"), context(d).alias("context")) for d in range(DEPTH + 1)))).alias("c"),
-        F.col("gram").bitwiseAND(255).alias("next"),
-        "n",
-    )
-    rows = levels.groupBy("c.depth", "c.context", "next").agg(F.sum("n").alias("n"))
-    heavy = F.sum("n").over(Window.partitionBy("depth", "context"))
-    kept = rows.withColumn("all", heavy).where(F.col("all") >= least_share * total)
-    return SuffixTree(kept.select("depth", "context", "next", "n").toPandas(), total)
+def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Each byte with the DEPTH bytes before it, the nearest one lowest but for the byte itself; and each text's position."""
+    data, offsets = _stream(texts)
+    gram = data.astype(np.int64)
+    for back in range(1, DEPTH + 1):
+        gram |= _history(data, offsets, back).astype(np.int64) << (8 * back)
+    return gram, offsets
 
 
-_INDEXED = "part string, id long, held_out boolean, score double, words binary, keys array<long>, counts array<long>"
+def _gram_counts(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct grams of all texts in order, and how often texts that are not held out have them."""
+    marked = []
+    for part in slices(rows, "text"):
+        gram, offsets = _grams(part.column("text"))
+        train = ~part.column("held_out").to_numpy(zero_copy_only=False)
+        marked.append(gram << 1 | np.repeat(train, np.diff(offsets)))
+    found, n = np.unique(np.concatenate(marked), return_counts=True)
+    gram = found >> 1
+    first = np.flatnonzero(np.diff(gram, prepend=-1))
+    return gram[first], np.add.reduceat(n * (found & 1), first)
+
+
+def grow(grams: DataFrame) -> DataFrame:
+    """Rows (gram, log): the log10 probability of each gram's lowest byte after the others.
+
+    grams: distinct rows (gram, n); n is 0 for one that only texts to be scored have.
+    """
+    tree = None
+    for depth in range(DEPTH + 1):
+        key = F.col("gram").bitwiseAND((1 << (8 * (depth + 1))) - 1)
+        level = grams.groupBy(key.alias("key")).agg(F.sum("n").alias("n"))
+        if tree is None:
+            level = level.withColumn("shorter", F.lit(1 / 256))
+        else:
+            shorter = tree.select(F.col("key").alias("end"), F.col("p").alias("shorter"))
+            level = level.join(shorter, F.col("key").bitwiseAND((1 << (8 * depth)) - 1) == F.col("end"))
+        # No context has more than 256 rows.
+        context = Window.partitionBy(F.shiftright("key", 8))
+        own = (F.col("n") + _PRIOR * F.col("shorter")) / (F.col("all") + _PRIOR)
+        level = level.withColumn("all", F.sum("n").over(context)).withColumn("own", own)
+        level = level.withColumn("gain", F.sum(F.col("n") * F.log(F.col("own") / F.col("shorter"))).over(context))
+        kept = (F.col("all") >= LEAST_COUNT) & (F.col("gain") >= LEAST_GAIN)
+        tree = level.select("key", F.when(kept, F.col("own")).otherwise(F.col("shorter")).alias("p"))
+    return tree.select(F.col("key").alias("gram"), F.log10("p").alias("log"))
+
+
+_INDEXED = (
+    "part long, id long, held_out boolean, text string, words binary, "
+    "keys array<long>, counts array<long>, gram long, n long"
+)
 
 
 def score(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -147,20 +127,18 @@ def score(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text: str =
         F.coalesce(held_out, F.lit(True)).alias("held_out"),
         F.col(f"`{text}`").alias("text"),
     )
-    tree = spark.sparkContext.broadcast(grow(texts.where("NOT held_out")))
 
     def indexed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Per few texts: one row for each, with its words as indices, and one row with the words' keys and counts."""
+        """Per few texts: one row for each, with its words as indices, and one row with the words' keys and counts, and one row for each gram."""
         import uuid
 
         schema = pa.schema(
-            [("part", pa.string()), ("id", pa.int64()), ("held_out", pa.bool_()), ("score", pa.float64()),
-             ("words", pa.binary()), ("keys", pa.list_(pa.int64())), ("counts", pa.list_(pa.int64()))]
+            [("part", pa.int64()), ("id", pa.int64()), ("held_out", pa.bool_()), ("text", pa.string()), ("words", pa.binary())]
+            + [("keys", pa.list_(pa.int64())), ("counts", pa.list_(pa.int64())), ("gram", pa.int64()), ("n", pa.int64())]
         )
         for batch in batches:
-            for rows in slices(batch, "text", 8):
-                name = uuid.uuid4().hex
-                scores = np.concatenate([tree.value.scores(p.column("text")) for p in slices(rows, "text")])
+            for rows in slices(batch, "text", 16):
+                name = uuid.uuid4().int >> 65
                 words = split_words(rows.column("text"), lower=True)
                 found, index = np.unique(words.keys(), return_inverse=True)
                 train = ~rows.column("held_out").to_numpy(zero_copy_only=False)
@@ -172,13 +150,21 @@ def score(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text: str =
                         "part": [name] * (rows.num_rows + 1),
                         "id": rows.column("id").to_pylist() + [None],
                         "held_out": rows.column("held_out").to_pylist() + [None],
-                        "score": scores.tolist() + [None],
+                        "text": rows.column("text").to_pylist() + [None],
                         "words": [index[a:b].tobytes() for a, b in zip(words.first[:-1], words.first[1:])] + [None],
                         "keys": [None] * rows.num_rows + [np.append(found.view(np.int64), _END_KEY)],
                         "counts": [None] * rows.num_rows + [np.append(counts, ends)],
+                        "gram": [None] * (rows.num_rows + 1),
+                        "n": [None] * (rows.num_rows + 1),
                     },
                     schema=schema,
                 )
+                grams, n = _gram_counts(rows)
+                for at in range(0, len(grams), _GRAM_ROWS):
+                    some = {"gram": pa.array(grams[at : at + _GRAM_ROWS]), "n": pa.array(n[at : at + _GRAM_ROWS])}
+                    size = len(some["gram"])
+                    some["part"] = pa.array(np.full(size, name))
+                    yield pa.RecordBatch.from_arrays([some.get(f.name, pa.nulls(size, f.type)) for f in schema], schema=schema)
 
     table = stored(texts.mapInArrow(indexed, _INDEXED), "words")
     used = table.where("keys IS NOT NULL").select("part", F.posexplode(F.arrays_zip("keys", "counts")).alias("at", "w"))
@@ -192,11 +178,23 @@ def score(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text: str =
     )
     totals = counted.agg(F.sum("n"), F.sum(F.col("new").cast("long"))).first()
     tokens, distinct = (int(x or 0) for x in totals)
-    known = counted.groupBy("part").agg(F.sort_array(F.collect_list(F.struct("at", "c"))).alias("seen"))
-    known = known.select("part", F.col("seen.c").alias("seen"))
+
+    pairs = table.where("gram IS NOT NULL").select("part", "gram", "n")
+    tree = stored(grow(stored(pairs.groupBy("gram").agg(F.sum("n").alias("n")), "grams")), "tree")
+    known = counted.select("part", F.lit(True).alias("word"), F.col("at").cast("long").alias("key"), F.col("c").cast("double").alias("value"))
+    known = known.union(pairs.join(tree, "gram").select("part", F.lit(False), "gram", "log"))
 
     def summed(left: pa.Table, right: pa.Table) -> pa.Table:
-        seen = right.column("seen").combine_chunks().values.to_numpy()
+        word = right.column("word").to_numpy()
+        key, value = right.column("key").to_numpy(), right.column("value").to_numpy()
+        seen = np.zeros(int(word.sum()))
+        seen[key[word]] = value[word]
+        order = np.argsort(key[~word])
+        grams, logs = key[~word][order], value[~word][order]
+        scores = []
+        for part in slices(left, "text"):
+            gram, offsets = _grams(part.column("text"))
+            scores.append(np.add.reduceat(logs[np.searchsorted(grams, gram)], offsets[:-1]))
         log = np.log10((seen + 1) / (tokens + distinct + 1))
         base, n, old = [], [], []
         for words in left.column("words"):
@@ -204,10 +202,10 @@ def score(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text: str =
             base.append(log[index].sum() + log[-1])
             n.append(len(index) + 1)
             old.append(int((seen[index] > 0).sum() + (seen[-1] > 0)))
-        kept = left.select(["id", "held_out", "score"])
+        kept = left.select(["id", "held_out"]).append_column("score", pa.array(np.concatenate(scores), pa.float64()))
         return kept.append_column("n_tokens", pa.array(n, pa.int64())).append_column("n_known", pa.array(old, pa.int64())).append_column("base_score", pa.array(base, pa.float64()))
 
-    rows = table.where("words IS NOT NULL").select("part", "id", "held_out", "score", "words")
+    rows = table.where("words IS NOT NULL").select("part", "id", "held_out", "text", "words")
     result = rows.groupBy("part").cogroup(known.groupBy("part")).applyInArrow(
         summed, "id long, held_out boolean, score double, n_tokens long, n_known long, base_score double"
     )

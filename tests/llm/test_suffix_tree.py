@@ -8,7 +8,6 @@ import re
 from collections import Counter
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import functions as F
 
 from barsmith.llm.suffix_tree import grow, score
@@ -31,8 +30,22 @@ def test_word_model_equals_a_recount(spark):
 
 
 def test_next_bytes_have_probability_one(spark):
-    docs = spark.createDataFrame([("abab abab cdcd",)] * 40 + [(None,)], "text string")
-    tree = grow(docs)
-    assert np.allclose((10.0 ** tree.log.astype(float)).sum(1), 1, atol=1e-4)
-    likely, odd = tree.scores(pa.array(["abab", "acbd"]))
-    assert likely > odd
+    # Every next byte after "ababab" and after "zzabab"; only the first is ever followed by anything.
+    contexts = [int.from_bytes(c, "big") << 8 for c in (b"ababab", b"zzabab")]
+    rows = [(c + b, 40 * (b == 97) + 9 * (b == 32) if c == contexts[0] else 0) for c in contexts for b in range(256)]
+    tree = grow(spark.createDataFrame(rows, "gram long, n long"))
+    sums = tree.groupBy(F.shiftright("gram", 8)).agg(F.sum(F.pow(F.lit(10.0), "log")).alias("p")).collect()
+    assert len(sums) == 2 and np.allclose([r.p for r in sums], 1, atol=1e-4)
+    docs = spark.createDataFrame([(i, "abab abab cdcd") for i in range(40)] + [(40, None), (50, "abab"), (51, "acbd")], "doc_id long, text string")
+    got = {r.doc_id: r.score for r in score(docs, F.col("doc_id") >= 50).collect()}
+    assert got[50] > got[51]
+
+
+def test_rare_contexts_count_in_a_large_corpus(spark):
+    # The word "quixotry" makes up less than one in ten thousand of the bytes.
+    rng = random.Random(3)
+    common = ["".join(rng.choices("abdeilmnoprstu", k=6)) for _ in range(300)]
+    rows = [(i, " ".join(rng.choices(common, k=4000)) + " quixotry" * (i < 40)) for i in range(80)]
+    docs = spark.createDataFrame([*rows, (100, "quixotry")], "doc_id long, text string")
+    got = {r.doc_id: r.score for r in score(docs, F.col("doc_id") == 100).collect()}
+    assert got[100] > -12, got[100]
