@@ -148,8 +148,13 @@ def judge_lines(docs: DataFrame, text: str = "text", into: str = "lines") -> Dat
 
 
 def keep_clean(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Documents that pass, unchanged and with the same columns."""
+    """Documents that pass, with the same columns and without failing lines.
+
+    A text without failing lines stays as it is; one that loses lines loses its blank ones too.
+    """
     name = "_line_verdict"
     while name in docs.columns:
         name += "_"
-    return judge_lines(docs, text, into=name).where(F.col(name).kept).drop(name)
+    verdict = F.col(name)
+    cleaned = F.when(verdict.lost_chars > 0, verdict.text).otherwise(F.col(f"`{text}`"))
+    return judge_lines(docs, text, into=name).where(verdict.kept).withColumn(text, cleaned).drop(name)

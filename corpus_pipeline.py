@@ -23,8 +23,8 @@ def _with_length(docs: DataFrame) -> DataFrame:
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Reject documents that fail the basic limits or lose too many lines."""
-    return line_rules.keep_clean(docs)
+    """Remove failing lines; reject documents that fail the basic limits or lose too many lines."""
+    return _with_length(line_rules.keep_clean(docs))
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

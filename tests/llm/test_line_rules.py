@@ -54,6 +54,15 @@ def test_verdicts(spark):
     assert line_rules.judge_lines(docs.limit(0)).count() == 0
 
 
+def test_kept_documents_lose_their_failing_lines(spark):
+    prose = "The old harbour lay quiet under the rain while two boats came in from the north."
+    more = "Nobody on the pier spoke a word until the lamps were lit."
+    cases = [(f"Home | News\n{prose}\nAll rights reserved\n{more}\nSee below.\nSee below.", f"{prose}\n{more}\nSee below."), (f" {prose}\n\n{more} \n", f" {prose}\n\n{more} \n")]
+    docs = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(cases)], "id long, text string")
+    got = {r.id: r.text for r in line_rules.keep_clean(docs).collect()}
+    assert got == {i: want for i, (_, want) in enumerate(cases)}
+
+
 def test_plan_has_no_python(spark):
     docs = spark.createDataFrame([(1, "a")], "id long, text string")
     plan = line_rules.judge_lines(docs)._jdf.queryExecution().executedPlan().toString()
