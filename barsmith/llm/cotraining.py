@@ -1,10 +1,10 @@
 """Judge document quality by co-training a text view and a metadata view.
 
-Each view has its own classifier. In every round each scores a pool of unlabelled
+Each view has its own classifier. In every exchange each scores all unlabelled
 documents and hands its confident ones, with their pseudo-labels, to the other
 view's training rows. A logistic fit on labelled documents that neither view trained
-on then calibrates and combines both; it scores every document. The pool and the
-calibration rows are bounded samples in the order of a hash of the id.
+on then calibrates and combines both; it scores every document. Only the rows that a
+fit reads are bounded samples, in the order of a hash of the id.
 """
 
 from __future__ import annotations
@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from barsmith.llm.toxicity import fit, score
 from barsmith.runtime import stored
 
-ROUNDS = 2
-POOL = 4000
+EXCHANGES = 3
+#: Labelled documents that calibrate the views, at most.
+CALIBRATION = 4000
 CONFIDENT = 0.95
 _VIEWS = ("body", "about")
 
@@ -36,23 +37,25 @@ def quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     known = rows.join(labels.select(F.col("doc_id").alias("id"), "label"), "id")
     spare = F.pmod(F.xxhash64("id", F.lit(1)), F.lit(4)) == 0
     pool = rows.join(labels.select(F.col("doc_id").alias("id")), "id", "left_anti")
-    pool = stored(pool.orderBy(F.xxhash64("id"), "id").limit(POOL), "pool")
     train = {v: known.where(~spare).select("id", F.col(v).alias("text"), "label") for v in _VIEWS}
     start = dict(train)
-    for turn in range(ROUNDS):
+    models = {v: fit(train[v]) for v in _VIEWS}
+    for _ in range(EXCHANGES):
+        for v, other in (_VIEWS, _VIEWS[::-1]):
+            judged = score(pool, models[v], v, "p").select("id", F.col(other).alias("text"), "p")
+            if v == "body":
+                # A fit reads its rows several times; bodies take long to score, and metadata is small to store.
+                judged = stored(judged, "judged")
+            sure = judged.where(F.greatest("p", 1 - F.col("p")) >= CONFIDENT)
+            train[other] = start[other].union(sure.select("id", "text", (F.col("p") > 0.5).cast("int").alias("label")))
         models = {v: fit(train[v]) for v in _VIEWS}
-        if turn < ROUNDS - 1:
-            for v, other in (_VIEWS, _VIEWS[::-1]):
-                sure = score(pool, models[v], v, "p").where(F.greatest("p", 1 - F.col("p")) >= CONFIDENT)
-                given = sure.select("id", F.col(other).alias("text"), (F.col("p") > 0.5).cast("int").alias("label"))
-                train[other] = start[other].union(given)
 
     def both(table: DataFrame) -> DataFrame:
         for v in _VIEWS:
             table = score(table, models[v], v, f"p_{v}")
         return table.withColumns({f"x_{v}": _logit(F.col(f"p_{v}")) for v in _VIEWS})
 
-    held = both(known.where(spare).orderBy(F.xxhash64("id"), "id").limit(POOL)).select("x_body", "x_about", "label")
+    held = both(known.where(spare).orderBy(F.xxhash64("id"), "id").limit(CALIBRATION)).select("x_body", "x_about", "label")
     seen = held.where("label IN (0, 1)").toPandas().to_numpy(float)
     x, y, w = np.c_[np.ones(len(seen)), seen[:, :2] / 10], seen[:, 2], np.array([0.0, 5.0, 5.0])
     for _ in range(2000 if len(seen) else 0):

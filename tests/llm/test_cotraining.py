@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from barsmith.llm import cotraining
 from barsmith.llm.cotraining import quality
 
 
@@ -25,3 +26,14 @@ def test_odd_rows_get_scores(spark):
         assert sorted(r.doc_id or 0 for r in rows) == [0, 1, 2, 3, 3]
         assert all(0 <= r.score <= 1 for r in rows)
     assert quality(docs.limit(0), labels).count() == 0
+
+
+def test_views_exchange_labels_of_all_unlabelled_documents(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(cotraining, "fit", lambda rows: seen.append(rows.count()))
+    monkeypatch.setattr(cotraining, "score", lambda docs, model, text, into: docs.withColumn(into, F.lit(0.99)))
+    docs = spark.range(5000).select(F.col("id").alias("doc_id"), F.lit("plain words").alias("text"), F.lit("en").alias("lang"), F.lit("web").alias("source"))
+    quality(docs, spark.createDataFrame([(i, i % 2) for i in range(100)], "doc_id long, label int"))
+    first, later = seen[:2], seen[2:]
+    assert first[0] == first[1] <= 100 and len(later) >= 4
+    assert all(n == first[0] + 4900 for n in later), seen
