@@ -1,10 +1,10 @@
 """Near-duplicate vectors: spherical k-means cells and blocked cosine products.
 
 Unit vectors are assigned to the cell of the centre with the largest cosine. A
-vector is compared with the members of its own cell and with visitors: vectors for
-which that cell's centre is almost as close as their own. Two vectors at the
-threshold rarely differ by more than that margin along any centre, so links across
-cell borders are found too. Centres are fitted on at most `SAMPLE` vectors; every
+vector is compared with the members of its own cell and with visitors: vectors that
+can be linked with a member of that cell. Linked vectors are at most `REACH` apart, so
+their cosines with two centres differ by at most that times the centres' distance, and
+no link across cell borders is missed. Centres are fitted on at most `SAMPLE` vectors; every
 vector is assigned and compared.
 
 Comparisons happen within groups (equal, not null) only. A cell is dealt out in
@@ -29,7 +29,8 @@ from barsmith.llm.graph import components
 from barsmith.runtime import ship_package, stored
 
 MIN_COSINE = 0.98
-MARGIN = 0.15
+#: Distance of two unit vectors at the least cosine, and a little for rounding.
+REACH = (2 - 2 * MIN_COSINE) ** 0.5 + 1e-9
 SAMPLE = 20_000
 CELL_ROWS = 3000
 BLOCK_ROWS = 1500
@@ -119,7 +120,8 @@ def near_vectors(vectors: DataFrame, vec_id: str = "vec_id", vector: str = "embe
                 cosine = middle @ row if middle is not None else np.zeros(1)
                 units.append(row)
                 own.append(int(cosine.argmax()))
-                visits.append(np.flatnonzero(cosine >= cosine.max() - MARGIN).astype(np.int32))
+                apart = np.linalg.norm(middle - middle[own[-1]], axis=1) if middle is not None else np.zeros(1)
+                visits.append(np.flatnonzero(cosine >= cosine.max() - REACH * apart - 1e-12).astype(np.int32))
             yield pa.RecordBatch.from_pydict(
                 {k: batch.column(k) for k in ("id", "copies", "place")}
                 | {"unit": pa.array(units, pa.list_(pa.float64())), "cell": pa.array(own, pa.int32()), "visits": pa.array(visits, pa.list_(pa.int32()))}
