@@ -7,7 +7,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsmith.llm import cotraining, lexicon, line_rules, near_duplicates, packing, repeats, secret_scan, suffix_tree, toxicity, vectors
+from barsmith.llm import (
+    cotraining, lexical_search, lexicon, line_rules, near_duplicates, packing, page_text, repeats, secret_scan, suffix_tree, toxicity,
+    vectors, whitening,
+)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -104,3 +107,18 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of every document, co-trained on its text and its metadata."""
     labels = _table(spark, data_dir, "labels").select("doc_id", F.col("quality").alias("label"))
     return cotraining.quality(_table(spark, data_dir, "documents"), labels)
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's coordinates on the eight leading components, scaled to unit variance."""
+    return whitening.whiten(_table(spark, data_dir, "embeddings"))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that fit each benchmark item's words best."""
+    return lexical_search.search(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page, and its length."""
+    return page_text.extract_text(_table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
