@@ -10,7 +10,9 @@ expressions to say why a payload cannot be used instead.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType
 
@@ -87,6 +89,17 @@ def bar_fields(bar: Column) -> list[Column]:
     ]
 
 
+def usable_bars(classified: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per bar of the rows whose ``reason`` is null: the keys, pos and the bar's columns.
+
+    The reason decides what is exploded, not which rows are read: a filter on it would be
+    moved below the parse and parse every payload again.
+    """
+    bars = F.when(F.col("reason").isNull(), F.col("_bars"))
+    exploded = classified.select(*keys, F.posexplode_outer(bars).alias("pos", "_bar")).where("pos IS NOT NULL")
+    return exploded.select(*keys, F.col("pos").cast("int").alias("pos"), *bar_fields(F.col("_bar")))
+
+
 # --- REST responses -------------------------------------------------------
 
 

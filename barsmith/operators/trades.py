@@ -13,10 +13,10 @@ key before the second, small shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barsmith.functions.time import date_numeric, utc_day
+from barsmith.functions.time import date_numeric, local_day, utc_day
 
 TRADE_COLUMNS = ["trade_id", "ticker", "ts", "price", "size", "venue", "conditions", "received_at"]
 
@@ -69,6 +69,62 @@ def daily_bars(trades: DataFrame) -> DataFrame:
     )
 
 
+#: Every time zone in use is a whole number of these away from UTC, so none of them spans two sessions.
+SLOT_SECONDS = 15 * 60
+
+
+def session_bars(trades: DataFrame, symbols: DataFrame) -> DataFrame:
+    """Open, close and volume per ticker and session: the date of ts in the ticker's own zone.
+
+    Tickers that ``symbols`` lacks follow UTC. Valid and repeated trades count as in
+    ``daily_bars``. Trades are first reduced to one row per ticker and quarter of an hour, so the
+    join with the zones meets few rows however often a ticker trades.
+    """
+    valid = trades.where(F.col("price") > 0).dropDuplicates(TRADE_COLUMNS)
+    print_ = F.struct("ts", "trade_id", "price")
+    slots = valid.groupBy("ticker", F.floor(F.unix_seconds("ts") / SLOT_SECONDS).alias("slot")).agg(
+        F.min(print_).alias("first"), F.max(print_).alias("last"), F.sum("size").alias("volume")
+    )
+    zones = symbols.groupBy("ticker").agg(F.max("quote_zone").alias("zone"))
+    placed = slots.join(zones, "ticker", "left").withColumn("day", local_day("first.ts", F.coalesce("zone", F.lit("UTC"))))
+    return placed.groupBy("ticker", "day").agg(
+        F.min("first")["price"].alias("open"), F.max("last")["price"].alias("close"), F.sum("volume").alias("volume")
+    )
+
+
+def daily_bar_versions(trades: DataFrame) -> DataFrame:
+    """Every version of each daily bar: one per UTC date on which a valid trade of the day arrived.
+
+    A version covers the trades that had arrived by ``known_on`` and holds until ``replaced_on``,
+    which is null for the current one. Trades are reduced to one row per ticker, day and
+    arrival date before the versions are built up from one another.
+    """
+    valid = trades.where(F.col("price") > 0).dropDuplicates(TRADE_COLUMNS)
+    print_ = F.struct("ts", "trade_id", "price")
+    arrivals = valid.groupBy("ticker", utc_day("ts").alias("day"), utc_day("received_at").alias("known_on")).agg(
+        F.min(print_).alias("first"),
+        F.max(print_).alias("last"),
+        F.max("price").alias("high"),
+        F.min("price").alias("low"),
+        F.count(F.lit(1)).alias("trades"),
+        F.sum("size").alias("volume"),
+    )
+    order = Window.partitionBy("ticker", "day").orderBy("known_on")
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return arrivals.select(
+        "ticker",
+        "day",
+        "known_on",
+        F.lead("known_on").over(order).alias("replaced_on"),
+        F.min("first").over(so_far)["price"].alias("open"),
+        F.max("high").over(so_far).alias("high"),
+        F.min("low").over(so_far).alias("low"),
+        F.max("last").over(so_far)["price"].alias("close"),
+        F.sum("trades").over(so_far).alias("trades"),
+        F.sum("volume").over(so_far).alias("volume"),
+    )
+
+
 def trade_quarantine(trades: DataFrame) -> DataFrame:
     """Count the trades that cannot enter daily bars, per ticker, UTC day and reason.
 

@@ -38,6 +38,11 @@ def quarantine_bad_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     return trades.trade_quarantine(read_table(spark, data_dir, "trades"))
 
 
+def daily_bar_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each daily bar as late trades revised it, so that a past state can be rebuilt."""
+    return trades.daily_bar_versions(read_table(spark, data_dir, "trades"))
+
+
 # --- vendor responses --------------------------------------------------------
 
 

@@ -491,6 +491,93 @@ SELECT ticker, date_numeric, predicted, actual, predicted - actual AS error FROM
 """
 
 
+# --- recorded answers of the vendors ---------------------------------------------------------
+
+# Every recorded answer with the first reason it is unusable, and the bars of the usable ones.
+ANSWER_CLASSES = RESPONSE_CLASSES.replace("bar_responses", "vendor_answers")
+ANSWER_BARS = f"""
+answer_bars AS (
+  SELECT path, attempt, ticker, CAST(pos - 1 AS INTEGER) AS pos, {_bar_columns('e')}
+  FROM (
+    SELECT path, attempt, ticker, unnest(elems) AS e, unnest(generate_series(1, len(elems))) AS pos
+    FROM response_classes WHERE reason IS NULL AND elems IS NOT NULL
+  )
+),
+latest_answer_bars AS (
+  SELECT * FROM answer_bars QUALIFY row_number() OVER (PARTITION BY ticker, day ORDER BY attempt DESC, path DESC, pos DESC) = 1
+)"""
+
+# The first usable answer of a path counts if every attempt before it was answered.
+FETCH_DAILY_BARS = f"""WITH {ANSWER_CLASSES}, {ANSWER_BARS},
+ranges(range_start, range_end) AS (VALUES (DATE '2024-06-30', DATE '2025-06-30'), (DATE '2025-07-01', DATE '2026-06-30')),
+read AS (
+  SELECT path, min(attempt) AS attempt FROM response_classes c
+  WHERE reason IS NULL AND attempt = (SELECT count(DISTINCT b.attempt) FROM response_classes b WHERE b.path = c.path AND b.attempt BETWEEN 1 AND c.attempt)
+  GROUP BY path
+)
+SELECT y.ticker, r.range_start, r.range_end, b.attempt, b.pos, b.o, b.h, b.l, b.c, b.n, b.v, b.t, b.day
+FROM symbols y CROSS JOIN ranges r
+JOIN read a ON a.path = '/v2/aggs/ticker/' || y.ticker || '/range/1/day/' || r.range_start || '/' || r.range_end
+JOIN answer_bars b ON b.path = a.path AND b.attempt = a.attempt"""
+
+FETCH_LATEST_QUOTE = """
+WITH texts AS (SELECT *, regexp_replace(body, '([:,\\[]\\s*)NaN', '\\1null', 'g') AS js FROM quote_answers),
+usable AS (
+  SELECT * FROM texts t
+  WHERE http_status = 200 AND json_valid(js) AND json_type(js) = 'ARRAY'
+    AND attempt = (SELECT count(DISTINCT b.attempt) FROM texts b WHERE b.ticker = t.ticker AND b.attempt BETWEEN 1 AND t.attempt)
+  QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY attempt) = 1
+),
+sessions AS (
+  SELECT ticker, unnest(CAST(json_extract(js, '$[*]') AS JSON[])) AS q, unnest(generate_series(1, CAST(json_array_length(js) AS BIGINT))) AS pos FROM usable
+)
+SELECT CAST(json_extract_string(q, '$.Open') AS DOUBLE) AS open, CAST(json_extract_string(q, '$.High') AS DOUBLE) AS high,
+  CAST(json_extract_string(q, '$.Low') AS DOUBLE) AS low, CAST(json_extract_string(q, '$.Close') AS DOUBLE) AS close,
+  CAST(0 AS BIGINT) AS num_of_trans, CAST(0 AS DOUBLE) AS trading_volume, CAST(0 AS BIGINT) AS unix_timestamp, ticker, CAST(20260630 AS BIGINT) AS date_numeric
+FROM sessions
+WHERE json_extract_string(q, '$.Date') LIKE '2026-06-30%' AND ticker IN (SELECT ticker FROM symbols WHERE asset_class = 'stock')
+QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY pos DESC) = 1"""
+
+REFRESH_HISTORY = f"""WITH {ANSWER_CLASSES}, {ANSWER_BARS},
+bars AS (
+  SELECT o, h, l, c, n, v, t, ticker, CAST(strftime(day, '%Y%m%d') AS BIGINT) AS date_numeric FROM latest_answer_bars
+  WHERE ticker IN (SELECT ticker FROM nightly_history)
+)
+SELECT o AS open, h AS high, l AS low, c AS close, n AS num_of_trans, v AS trading_volume, t AS unix_timestamp, ticker, date_numeric FROM bars
+UNION ALL
+SELECT * FROM (
+  SELECT open, high, low, close, num_of_trans, trading_volume, unix_timestamp, ticker, date_numeric FROM nightly_history
+  QUALIFY row_number() OVER (PARTITION BY ticker, date_numeric
+    ORDER BY unix_timestamp DESC, close DESC NULLS LAST, open DESC NULLS LAST, high DESC NULLS LAST, low DESC NULLS LAST, num_of_trans DESC NULLS LAST) = 1
+) h WHERE NOT EXISTS (SELECT 1 FROM bars b WHERE b.ticker = h.ticker AND b.date_numeric = h.date_numeric)"""
+
+TRADE_VS_VENDOR_BARS = f"""WITH {ANSWER_CLASSES}, {ANSWER_BARS},
+valid AS (SELECT DISTINCT trade_id, ticker, ts, price, size, venue, conditions, received_at FROM trades WHERE price > 0),
+traded AS (
+  SELECT v.ticker, CAST(timezone(coalesce(y.quote_zone, 'UTC'), ts) AS DATE) AS day, arg_min(price, row(ts, trade_id, price)) AS o,
+    arg_max(price, row(ts, trade_id, price)) AS c, sum(size) AS v
+  FROM valid v LEFT JOIN symbols y ON y.ticker = v.ticker GROUP BY ALL
+)
+SELECT coalesce(t.ticker, b.ticker) AS ticker, coalesce(t.day, b.day) AS day,
+  t.o AS trade_open, b.o AS vendor_open, round(t.o - b.o, 6) AS open_diff,
+  t.c AS trade_close, b.c AS vendor_close, round(t.c - b.c, 6) AS close_diff,
+  t.v AS trade_volume, b.v AS vendor_volume, round(t.v - b.v, 6) AS volume_diff
+FROM traded t FULL JOIN latest_answer_bars b ON t.ticker = b.ticker AND t.day = b.day"""
+
+# Each version is made anew from all trades that had arrived by its date.
+DAILY_BAR_VERSIONS = f"""
+WITH valid AS (
+  SELECT DISTINCT trade_id, ticker, ts, price, size, venue, conditions, received_at,
+    {UTC_DAY.format(c='ts')} AS day, {UTC_DAY.format(c='received_at')} AS arrived
+  FROM trades WHERE price > 0
+), versions AS (SELECT DISTINCT ticker, day, arrived AS known_on FROM valid)
+SELECT k.ticker, k.day, k.known_on, lead(k.known_on) OVER (PARTITION BY k.ticker, k.day ORDER BY k.known_on) AS replaced_on,
+  arg_min(v.price, row(v.ts, v.trade_id, v.price)) AS open, max(v.price) AS high, min(v.price) AS low,
+  arg_max(v.price, row(v.ts, v.trade_id, v.price)) AS close, count(*) AS trades, sum(v.size) AS volume
+FROM versions k JOIN valid v ON v.ticker = k.ticker AND v.day = k.day AND v.arrived <= k.known_on
+GROUP BY k.ticker, k.day, k.known_on"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Query name -> DuckDB SQL of its expected result."""
     return {
@@ -538,6 +625,11 @@ def oracle_queries() -> dict[str, str]:
         "write_back_predictions": WRITE_BACK_PREDICTIONS,
         "history_gaps": HISTORY_GAPS,
         "score_stored_forecasts": SCORE_STORED_FORECASTS,
+        "fetch_daily_bars": FETCH_DAILY_BARS,
+        "fetch_latest_quote": FETCH_LATEST_QUOTE,
+        "refresh_history": REFRESH_HISTORY,
+        "trade_vs_vendor_bars": TRADE_VS_VENDOR_BARS,
+        "daily_bar_versions": DAILY_BAR_VERSIONS,
         "stream_replay_bars": DECODE_BAR_MESSAGES,
         "stream_quarantine_messages": QUARANTINE_BAD_MESSAGES,
         "stream_last_bar_per_day": LAST_BAR_PER_DAY,

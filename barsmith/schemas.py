@@ -143,6 +143,18 @@ PREDICTION = StructType(
 )
 PREDICTION_COLUMNS = [f.name for f in PREDICTION.fields]
 
+# Recorded answers of the two vendors, one row per request and attempt.
+VENDOR_ANSWERS = StructType(
+    [
+        StructField("path", StringType()),
+        StructField("attempt", IntegerType()),
+        StructField("ticker", StringType()),
+        StructField("http_status", IntegerType()),
+        StructField("body", StringType()),
+    ]
+)
+QUOTE_ANSWERS = StructType([f for f in VENDOR_ANSWERS.fields if f.name != "path"])
+
 SESSIONS = StructType([StructField("exchange", StringType()), StructField("day", DateType())])
 
 TABLES = {
@@ -155,6 +167,8 @@ TABLES = {
     "prediction_slots": PREDICTION_SLOTS,
     "nightly_history": HISTORY,
     "sessions": SESSIONS,
+    "vendor_answers": VENDOR_ANSWERS,
+    "quote_answers": QUOTE_ANSWERS,
 }
 
 # Column types to declare when a table is created over JDBC.

@@ -13,11 +13,12 @@ larger ``response_id``, then the later position in ``results``.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barsmith.functions.payloads import bar_fields, bars_complete, is_json_object, response_envelope
+from barsmith.functions.payloads import bars_complete, is_json_object, response_envelope, usable_bars
 from barsmith.functions.time import as_date, date_numeric, lookback_start
 from barsmith.operators.latest import pick_last
 
@@ -25,12 +26,18 @@ from barsmith.operators.latest import pick_last
 # with dates as YYYY-MM-DD, and this query string.
 BAR_QUERY = "adjusted=true&sort=asc"
 RESPONSE_KEYS = ["response_id", "ticker", "range_start", "range_end", "fetched_at", "http_status"]
+BAR_KEYS = ["response_id", "ticker", "fetched_at"]
+# Recorded answers: one row per request path and attempt.
+ANSWER_KEYS = ["path", "attempt", "ticker", "http_status"]
 
 
-def classify_responses(responses: DataFrame) -> DataFrame:
-    """Every response with its parsed bars (``_bars``) and ``reason`` (null when usable)."""
+def classify_responses(responses: DataFrame, keys: Sequence[str] = RESPONSE_KEYS) -> DataFrame:
+    """Every response with its parsed bars (``_bars``) and ``reason`` (null when usable).
+
+    ``keys`` are the columns to keep, ``http_status`` among them.
+    """
     body = F.col("body")
-    parsed = responses.select(*RESPONSE_KEYS, "body", response_envelope(body).alias("_env"))
+    parsed = responses.select(*keys, "body", response_envelope(body).alias("_env"))
     parsed = parsed.withColumn("_bars", F.col("_env.results"))
     # Results that are no array of objects are read as null too.
     no_results = F.get_json_object(body, "$.results").isNull()
@@ -64,19 +71,9 @@ def response_bars(responses: DataFrame) -> DataFrame:
     return bars_of(classify_responses(responses))
 
 
-def bars_of(classified: DataFrame) -> DataFrame:
+def bars_of(classified: DataFrame, keys: Sequence[str] = BAR_KEYS) -> DataFrame:
     """One row per bar of the usable rows of already classified responses."""
-    usable = classified.where(F.col("reason").isNull())
-    exploded = usable.select(
-        "response_id", "ticker", "fetched_at", F.posexplode("_bars").alias("pos", "_bar")
-    )
-    return exploded.select(
-        "response_id",
-        "ticker",
-        "fetched_at",
-        F.col("pos").cast("int").alias("pos"),
-        *bar_fields(F.col("_bar")),
-    )
+    return usable_bars(classified, keys)
 
 
 def latest_response_bars(responses: DataFrame) -> DataFrame:
@@ -89,6 +86,12 @@ def latest_of(bars: DataFrame) -> DataFrame:
     return pick_last(bars, ["ticker", "day"], [F.col("fetched_at"), F.col("response_id"), F.col("pos")])
 
 
+def latest_answer_bars(classified: DataFrame) -> DataFrame:
+    """Of classified recorded answers, one bar per ticker and UTC day: highest attempt, larger path, later position."""
+    bars = bars_of(classified, ["path", "attempt", "ticker"])
+    return pick_last(bars, ["ticker", "day"], [F.col("attempt"), F.col("path"), F.col("pos")])
+
+
 def bars_to_history(bars: DataFrame) -> DataFrame:
     """Vendor bars in the history layout (open ... date_numeric)."""
     return bars.select(

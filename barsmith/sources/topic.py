@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
-from barsmith.functions.payloads import bar_fields, bars_complete, encode_bars, is_json_array, message_text, parse_bars
+from barsmith.functions.payloads import bars_complete, encode_bars, is_json_array, message_text, parse_bars, usable_bars
 from barsmith.functions.time import date_numeric
 from barsmith.operators.latest import pick_first, pick_last
 from barsmith.schemas import BAR_MESSAGES
@@ -73,16 +73,9 @@ def message_quarantine(messages: DataFrame, default_ticker: str | None = None) -
     )
 
 
-def explode_bars(usable: DataFrame, keep: list[str]) -> DataFrame:
-    """One row per parsed bar of the given classified messages, keeping ``keep`` columns."""
-    exploded = usable.select(*keep, F.posexplode("_bars").alias("pos", "_bar"))
-    return exploded.select(*keep, F.col("pos").cast("int").alias("pos"), *bar_fields(F.col("_bar")))
-
-
 def decode_messages(messages: DataFrame, default_ticker: str | None = None, null_prices: bool = False) -> DataFrame:
     """One row per bar of every usable message, resent copies included."""
-    usable = classify_messages(messages, default_ticker, null_prices).where(F.col("reason").isNull())
-    return explode_bars(usable, [*MESSAGE_ID, "timestamp", "ticker"])
+    return usable_bars(classify_messages(messages, default_ticker, null_prices), [*MESSAGE_ID, "timestamp", "ticker"])
 
 
 def first_messages(messages: DataFrame, default_ticker: str | None = None) -> DataFrame:
@@ -93,7 +86,7 @@ def first_messages(messages: DataFrame, default_ticker: str | None = None) -> Da
     """
     usable = classify_messages(messages, default_ticker).where(F.col("reason").isNull())
     first = pick_first(usable, ["ticker"], [F.col(c) for c in ARRIVAL])
-    bars = explode_bars(first, ["ticker", "partition", "offset"])
+    bars = usable_bars(first, ["ticker", "partition", "offset"])
     return bars.select("ticker", "partition", "offset", "pos", "day", F.col("c").alias("close"))
 
 

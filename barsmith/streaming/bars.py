@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import ArrayType, DateType, DoubleType, LongType, StringType, StructField, StructType
 
+from barsmith.functions.payloads import usable_bars
 from barsmith.functions.time import date_numeric, utc_day
 from barsmith.runtime import ship_package
 from barsmith.operators.trades import TRADE_COLUMNS
@@ -81,8 +82,7 @@ def run_bar_replay(stream: DataFrame, run: StreamRun) -> tuple[AppendTable, Appe
     def write(batch: DataFrame, batch_id: int) -> None:
         classified = topic.classify_messages(batch).persist()
         try:
-            usable = classified.where(F.col("reason").isNull())
-            decoded = topic.explode_bars(usable, [*topic.MESSAGE_ID, "timestamp", "ticker"])
+            decoded = usable_bars(classified, [*topic.MESSAGE_ID, "timestamp", "ticker"])
             bars.write_batch(decoded, batch_id)
             bad = classified.where(F.col("reason").isNotNull()).select(*topic.MESSAGE_ID, "timestamp", "reason")
             quarantine.write_batch(bad, batch_id)

@@ -12,6 +12,7 @@ import pandas as pd
 
 TABLES = [
     "symbols", "trades", "bar_responses", "bar_messages", "daily_history", "quotes", "prediction_slots", "nightly_history", "sessions",
+    "vendor_answers", "quote_answers",
 ]
 
 

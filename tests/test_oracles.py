@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import pytest
 
-from barsmith.plans import etl, forecast, history, market, oracles, streams
+from barsmith.plans import etl, forecast, history, market, oracles, streams, vendor
 from compare import diff, duckdb_connection
 
-JOB_MODULES = (market, history, etl, streams, forecast)
+JOB_MODULES = (market, history, etl, streams, forecast, vendor)
 
 
 def _job(name):
@@ -24,7 +24,7 @@ CASES = sorted(n for n in oracles.oracle_queries() if _job(n) is not None)
 def test_every_oracle_has_a_job():
     missing = [n for n in oracles.oracle_queries() if _job(n) is None]
     # Jobs that rewrite a stored table they read are tested beside their seeding step.
-    assert missing == ["write_back_predictions"]
+    assert missing == ["write_back_predictions", "refresh_history"]
 
 
 @pytest.fixture(scope="module")

@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import random
 
+from barsmith import schemas
+from barsmith.operators import quotes
+from barsmith.runtime import stored
 from barsmith.sources import responses as rest
 from barsmith.sources import vendors
 
@@ -30,8 +34,8 @@ class RecordedTransport:
         seq = self.answers.get(path, [(404, '{"status":"NOT_FOUND"}')])
         return seq[min(n, len(seq) - 1)]
 
-    def get_quote(self, ticker):
-        return self.quotes.get(ticker)
+    def get_quotes(self, ticker):
+        return self.quotes.get(ticker, (404, None))
 
 
 def _body(ticker, closes):
@@ -43,6 +47,11 @@ def _body(ticker, closes):
     )
 
 
+def _quotes(day="2026-06-30", **numbers):
+    sent = {"Date": f"{day}T00:00:00-04:00", **{k.title(): v for k, v in numbers.items()}, "Dividends": 0.0, "Stock Splits": 0.0}
+    return 200, json.dumps([sent])
+
+
 def test_fetch_retries_and_keeps_every_attempt(spark):
     symbols = spark.createDataFrame([("AAAA",), ("BBBB",), ("CCCC",)], "ticker string")
     plan = rest.request_plan(symbols, "2026-06-30")
@@ -74,8 +83,7 @@ def test_fetch_retries_and_keeps_every_attempt(spark):
 
 
 def test_fetch_latest_quotes(spark):
-    quote = {"date": dt.datetime(2026, 6, 30, 4, tzinfo=dt.timezone.utc), "open": 10.0, "high": 11.0, "low": 9.5,
-             "close": 10.5, "volume": 1000, "dividends": 0.0, "stock_splits": 0.0}
+    quote = _quotes(open=10.0, high=11.0, low=9.5, close=10.5, volume=1000)
     transport = RecordedTransport({}, quotes={"AAAA": quote})
     tickers = spark.createDataFrame([("AAAA",), ("ZZZZ",)], "ticker string")
     rows = vendors.fetch_latest_quotes(tickers, transport, clock=fixed_clock).collect()
@@ -83,7 +91,6 @@ def test_fetch_latest_quotes(spark):
 
 
 def test_fetch_and_load_history_end_to_end(spark, scratch_dir):
-    from barsmith import schemas
     from barsmith.plans import etl
     from barsmith.sources.tables import ParquetStore
 
@@ -93,14 +100,13 @@ def test_fetch_and_load_history_end_to_end(spark, scratch_dir):
         schemas.SYMBOLS,
     )
     plan = {r["ticker"]: r["path"] for r in rest.request_plan(symbols, "2026-06-30").collect()}
-    quote = {"date": dt.datetime(2026, 6, 30, 4, tzinfo=dt.timezone.utc), "open": 3.0, "high": 3.5, "low": 2.5,
-             "close": 3.25, "volume": 10, "dividends": 0.0, "stock_splits": 0.0}
+    quote = _quotes(open=3.0, high=3.5, low=2.5, close=3.25, volume=10)
     bars = RecordedTransport(
         {plan["AAAA"]: [(500, "{}"), (200, _body("AAAA", [1.0, 2.0]))], plan["X:BBUSD"]: [(200, _body("X:BBUSD", [7.0]))]}
     )
-    quotes = RecordedTransport({}, quotes={"AAAA": quote, "X:BBUSD": quote})
+    quoted = RecordedTransport({}, quotes={"AAAA": quote, "X:BBUSD": quote})
     store = ParquetStore(spark, scratch_dir)
-    history = etl.fetch_and_load_history(spark, symbols, bars, quotes, store, max_attempts=2)
+    history = etl.fetch_and_load_history(spark, symbols, bars, quoted, store, max_attempts=2)
     rows = sorted((r["ticker"], r["close"], r["unix_timestamp"] == 0) for r in history.collect())
     assert rows == [("AAAA", 1.0, False), ("AAAA", 2.0, False), ("AAAA", 3.25, True), ("X:BBUSD", 7.0, False)]
     assert store.read("bar_responses", schemas.BAR_RESPONSES).count() == 3
@@ -127,10 +133,69 @@ class TaskTransport:
     def get_bars(self, path, query):
         from pyspark import TaskContext
 
-        return 200, str(TaskContext.get().partitionId())
+        return 200, json.dumps({"resultsCount": 0, "task": TaskContext.get().partitionId()})
 
 
 def test_requests_are_dealt_out_to_many_tasks(spark):
     symbols = spark.createDataFrame([(f"T{i}",) for i in range(200)], "ticker string").coalesce(1)
     got = vendors.fetch_daily_bars(rest.request_plan(symbols, "2026-06-30"), TaskTransport(), tasks=16).select("body").collect()
     assert len(got) == 200 and len({r.body for r in got}) > 10
+
+
+def test_an_answer_is_asked_for_again_until_it_is_usable(spark):
+    """Success with a body that is cut off, or that holds a broken bar, is no answer."""
+    good = _body("AAAA", [1.0])
+    plan = rest.request_plan(spark.createDataFrame([("AAAA",), ("BBBB",), ("GONE",)], "ticker string"), "2026-06-30")
+    paths = {r["ticker"]: r["path"] for r in plan.collect()}
+    broken = good.replace('"o": 1.0', '"o": "1.0"')
+    transport = RecordedTransport({paths["AAAA"]: [(200, good[:-9]), (200, broken), (200, good), (200, "late")], paths["BBBB"]: [(200, good[:40])]})
+    got = stored(vendors.fetch_bar_answers(plan, transport, backoff_seconds=0), "answers")
+    tried = {(r.ticker, r.attempt): (r.http_status, r.usable) for r in got.collect()}
+    assert tried == {
+        ("AAAA", 1): (200, False), ("AAAA", 2): (200, False), ("AAAA", 3): (200, True),
+        ("BBBB", 1): (200, False), ("BBBB", 2): (200, False), ("BBBB", 3): (200, False), ("GONE", 1): (404, False),
+    }
+    left = vendors.unanswered(got, ["ticker"]).collect()
+    assert sorted(tuple(r) for r in left) == [("BBBB", 3, 200), ("GONE", 1, 404)]
+
+
+def test_recorded_answers_stop_where_the_record_ends(spark):
+    requests = spark.createDataFrame([("A",), ("B",), ("C",), ("D",)], "ticker string")
+    day = _quotes(open=1.0, high=1.0, low=1.0, close=1.0, volume=1)[1]
+    # B's second attempt was never recorded, so its third one isn't reached; C has no record.
+    answers = [("A", 2, 200, day), ("A", 1, 500, "busy"), ("A", 3, 200, "[]"), ("B", 1, None, None), ("B", 3, 200, day), ("D", 1, 200, "[]")]
+    recorded = vendors.with_recorded(requests, spark.createDataFrame(answers, "ticker string, attempt int, http_status int, body string"), "ticker")
+    got = stored(vendors.fetch_quote_answers(recorded, vendors.RecordedAnswers(), max_attempts=None, backoff_seconds=0), "answers")
+    assert sorted((r.ticker, r.attempt, r.usable) for r in got.collect()) == [
+        ("A", 1, False), ("A", 2, True), ("B", 1, False), ("C", 0, False), ("D", 1, True)
+    ]
+    assert sorted(tuple(r) for r in vendors.unanswered(got, ["ticker"]).collect()) == [("B", 1, None), ("C", 0, None)]
+
+
+def test_quotes_of_the_session_alone_become_history_rows(spark):
+    """Made-up answers: NaN for a number, an older session, two versions of one session."""
+    now, old = _quotes(open=2.0, high=3.0, low=1.0, close=2.5, volume=7)[1], _quotes("2026-06-29", open=9.0, close=9.0)[1]
+    later = now.replace("2.5", "2.75").replace('"Open": 2.0', '"Open": NaN')
+    rows = [("A", f"{old[:-1]}, {now[1:-1]}, {later[1:]}"), ("B", old), ("C", "[]"), ("D", "[1, null]")]
+    answers = spark.createDataFrame([(t, FIXED, b, True) for t, b in rows], "ticker string, fetched_at timestamp, body string, usable boolean")
+    got = quotes.session_quotes(answers, "2026-06-30").collect()
+    assert [tuple(r) for r in got] == [(None, 3.0, 1.0, 2.75, 0, 0.0, 0, "A", 20260630)]
+    assert sorted((r.ticker, r.date.day, r.volume) for r in quotes.quotes_of_answers(answers).collect()) == [
+        ("A", 29, None), ("A", 30, 7), ("A", 30, 7), ("B", 29, None)
+    ]
+
+
+def test_tasks_judge_bodies_as_the_parser_does(spark):
+    """Every body that a task accepts gives bars, and every other one is set aside."""
+    rng = random.Random(8)
+    good = _body("AAAA", [1.0, 2.5, 3.0])
+    bodies = [good, "", "null", "[]", "{}", '{"resultsCount":0}', '{"resultsCount":"0","results":null}', '{"resultsCount":1}', '{"results":[]}',
+              '{"results":{}}', '{"results":[null]}', f"{good} x", f"{good}{good}", good.replace("2.5", "NaN"), good.replace("2.5", "true"),
+              good.replace('"n": 2', '"n": null'), good.replace("1719792000000", "1719792000000.5"), good.replace('"c"', "'c'")]
+    for _ in range(300):
+        at = rng.randrange(len(good))
+        bodies.append(good[:at] + rng.choice(['"', "{", "]", ",", "7", "", " ", "null", "x"]) + good[at + rng.randrange(3) :])
+    rows = [(k, None, None, None, None, status, body) for k, (status, body) in enumerate([(None, good), (500, good), (200, None)] + [(200, b) for b in bodies])]
+    table = spark.createDataFrame(rows, schemas.BAR_RESPONSES)
+    parsed = {r.response_id: r.reason is None for r in rest.classify_responses(table).collect()}
+    assert {r[0]: vendors.bars_usable(r[5:]) for r in rows} == parsed
