@@ -28,6 +28,8 @@ from __future__ import annotations
 
 import math
 import zlib
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -55,6 +57,10 @@ _B_HH = slice(_B_IH.stop, _B_IH.stop + GATES)
 _W_OUT = slice(_B_HH.stop, _B_HH.stop + HIDDEN)
 _B_OUT = _W_OUT.stop
 N_PARAMS = _B_OUT + 1
+# Where the parameters that gradients reach lie: input weights by feature, biases, the head.
+_LEARNED = np.concatenate(
+    [np.arange(N_PARAMS)[_W_IH].reshape(GATES, INPUTS).T.ravel(), np.arange(_B_IH.start, N_PARAMS)]
+)
 
 ADAM_BETAS = (0.9, 0.999)
 ADAM_EPS = 1e-8
@@ -161,117 +167,168 @@ def _rmse(pred: np.ndarray, y: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         return np.sqrt(sq.sum(axis=1) / lengths)
 
 
-def fit(
+def _recurrent_after(weights: np.ndarray, updates: np.ndarray, lr: float, weight_decay: float) -> np.ndarray:
+    """The recurrent weights of each row after the given numbers of updates: (rows, counts, weights).
+
+    Training rows start from zero state, so no gradient reaches these weights: they only
+    decay, the same way whatever the data. Models that start alike share the work.
+    """
+    beta1, beta2 = ADAM_BETAS
+    w, start = np.unique(weights, axis=0, return_inverse=True)
+    start = start.ravel()
+    m, v = np.zeros_like(w), np.zeros_like(w)
+    out = np.zeros((*updates.shape, w.shape[1]))
+    wanted: dict[int, list[tuple[int, int]]] = {}
+    for (row, column), count in np.ndenumerate(updates):
+        wanted.setdefault(int(count), []).append((row, column))
+    for row, column in wanted.get(0, ()):
+        out[row, column] = w[start[row]]
+    for count in range(1, max(wanted, default=0) + 1):
+        grad = w * weight_decay
+        m += (grad - m) * (1.0 - beta1)
+        v += (grad * grad - v) * (1.0 - beta2)
+        w -= m / (np.sqrt(v) / np.sqrt(1.0 - beta2**count) + ADAM_EPS) * (lr / (1.0 - beta1**count))
+        for row, column in wanted.get(count, ()):
+            out[row, column] = w[start[row]]
+        if count % 128 == 0:
+            # The weights shrink geometrically; flush them to zero long before they reach
+            # subnormal floats, whose arithmetic is very slow.
+            for a in (w, m, v):
+                a[np.abs(a) < FLUSH_BELOW] = 0.0
+            if not (w.any() or m.any()):
+                break
+    return out
+
+
+def train(
     p: np.ndarray,
-    x_train: np.ndarray,
-    y_train: np.ndarray,
-    n_train: np.ndarray,
-    x_test: np.ndarray,
-    y_test: np.ndarray,
-    n_test: np.ndarray,
+    x: np.ndarray,
+    y: np.ndarray,
+    n: np.ndarray,
     epochs: int,
     lr: float = 1e-3,
     weight_decay: float = 1e-5,
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Train a batch of models in lockstep; return params and per-epoch RMSEs.
+    after_epoch: Callable[[int, np.ndarray], None] | None = None,
+) -> np.ndarray:
+    """Train a batch of models in lockstep on ``n`` rows each; return their parameters.
 
-    Each row update treats its row as a length-1 sequence from zero state, so
-    the recurrent weights and the forget gate receive only weight decay.
+    Each row update treats its row as a length-1 sequence from zero state. Models are ordered
+    by their number of rows, so those that are done with an epoch cost nothing while longer
+    ones go on. ``after_epoch`` gets the epoch and the parameters so far.
     """
-    p = p.copy()
-    bsz = p.shape[0]
+    order = np.argsort(-n, kind="stable")
+    x, y, n = x[order], y[order], n[order].astype(np.int64)
+    learned = p[order][:, _LEARNED]
+    snapshots = np.arange(1, epochs + 1) if after_epoch else np.array([epochs])
+    recurrent = _recurrent_after(p[order][:, _W_HH], n[:, None] * snapshots[None, :], lr, weight_decay)
+
+    def whole(at: int) -> np.ndarray:
+        out = np.empty_like(p)
+        sorted_p = np.empty_like(p)
+        sorted_p[:, _LEARNED] = learned
+        sorted_p[:, _W_HH] = recurrent[:, at]
+        out[order] = sorted_p
+        return out
+
     beta1, beta2 = ADAM_BETAS
-    m = np.zeros_like(p)
-    v = np.zeros_like(p)
-    grad = np.zeros_like(p)  # the W_hh block stays zero: no gradient reaches it
-    full = np.zeros_like(p)
-    tmp = np.zeros_like(p)
-    g_w_ih = grad[:, _W_IH].reshape(bsz, GATES, INPUTS)
-    g_b_ih = grad[:, _B_IH]
-    g_b_hh = grad[:, _B_HH]
-    g_w_out = grad[:, _W_OUT]
-    w_ih, _, b_ih, b_hh, w_out, b_out = _blocks(p)
-    train_rmse = np.zeros((bsz, epochs))
-    test_rmse = np.zeros((bsz, epochs))
-    longest = int(n_train.max()) if bsz else 0
-    scale, shift = _GATE_SCALE, _GATE_SHIFT
-    slope = np.full(GATES, 0.25)
-    slope[2 * HIDDEN : 3 * HIDDEN] = 1.0
-    gate_grad = np.zeros((bsz, GATES))
-    bias = np.zeros((bsz, GATES))
-    span = max(x_train.shape[1], x_test.shape[1])
-    x_eval = np.zeros((2 * bsz, span, INPUTS))
-    x_eval[:bsz, : x_train.shape[1]] = x_train
-    x_eval[bsz:, : x_test.shape[1]] = x_test
-    n_eval = np.concatenate([n_train, n_test])
-    # Per-step constants: which series are still live, and Adam's bias
-    # corrections by update count (looked up instead of recomputed).
-    live_at = [t < n_train for t in range(longest)]
-    all_live_at = [bool(lv.all()) for lv in live_at]
-    act_at = [lv.astype(np.float64)[:, None] for lv in live_at]
+    m, v, grad, full, tmp = (np.zeros_like(learned) for _ in range(5))
+    longest = int(n.max()) if len(n) else 0
+    live = [int((n > t).sum()) for t in range(longest)]
     counts = np.arange(epochs * max(longest, 1) + 1, dtype=np.float64)
     counts[0] = 1.0
     step_size = lr / (1.0 - beta1**counts)
     inv_bc2 = 1.0 / np.sqrt(1.0 - beta2**counts)
-    done = np.zeros(bsz, dtype=np.int64)
+    slope = np.full(GATES, 0.25)
+    slope[2 * HIDDEN : 3 * HIDDEN] = 1.0
+    gate_grad = np.zeros((len(n), GATES))
+    # Blocks of the learned parameters: input weights by feature, two biases, the head.
+    x1, x2, b1, b2, out = (slice(k * GATES, (k + 1) * GATES) for k in range(5))
+    out = slice(out.start, out.start + HIDDEN)
     for epoch in range(epochs):
-        np.add(b_ih, b_hh, out=bias)
         for t in range(longest):
-            live = live_at[t]
-            all_live = all_live_at[t]
-            act = act_at[t]
-            x = x_train[:, t]
-            z = np.matmul(w_ih, x[:, :, None])[:, :, 0]
-            z += bias
-            th = np.tanh(z * scale)
-            gates = th * scale + shift
+            k = live[t]
+            w = learned[:k]
+            first, second = x[:k, t, 0, None], x[:k, t, 1, None]
+            z = w[:, x1] * first
+            z += w[:, x2] * second
+            z += w[:, b1]
+            z += w[:, b2]
+            th = np.tanh(z * _GATE_SCALE)
+            gates = th * _GATE_SCALE + _GATE_SHIFT
             i = gates[:, :HIDDEN]
             g = gates[:, 2 * HIDDEN : 3 * HIDDEN]
             o = gates[:, 3 * HIDDEN :]
-            c = i * g
-            tc = np.tanh(c)
+            tc = np.tanh(i * g)
             h = o * tc
-            d = 2.0 * (np.einsum("bk,bk->b", w_out, h) + b_out - y_train[:, t])
-            dh = d[:, None] * w_out
+            d = 2.0 * (np.einsum("bk,bk->b", w[:, out], h) + w[:, -1] - y[:k, t])
+            dh = d[:, None] * w[:, out]
             dc = dh * o * (1.0 - tc * tc)
-            gate_grad[:, :HIDDEN] = dc * g
-            gate_grad[:, 2 * HIDDEN : 3 * HIDDEN] = dc * i
-            gate_grad[:, 3 * HIDDEN :] = dh * tc
-            dz = gate_grad * ((1.0 - th * th) * slope)
-            np.multiply(dz[:, :, None], x[:, None, :], out=g_w_ih)
-            g_b_ih[:] = dz
-            g_b_hh[:] = dz
-            np.multiply(h, d[:, None], out=g_w_out)
-            grad[:, _B_OUT] = d
-            # Adam with L2 decay, in place; rows past a series' end stay untouched.
-            np.multiply(p, weight_decay, out=full)
-            full += grad
-            done += live
-            np.subtract(full, m, out=tmp)
-            tmp *= (1.0 - beta1) if all_live else act * (1.0 - beta1)
-            m += tmp
-            np.multiply(full, full, out=tmp)
-            tmp -= v
-            tmp *= (1.0 - beta2) if all_live else act * (1.0 - beta2)
-            v += tmp
-            np.sqrt(v, out=tmp)
-            tmp *= inv_bc2[done][:, None]
-            tmp += ADAM_EPS
-            np.divide(m, tmp, out=tmp)
-            tmp *= step_size[done][:, None] if all_live else act * step_size[done][:, None]
-            p -= tmp
-            np.add(b_ih, b_hh, out=bias)
-        # Weights that only receive weight decay shrink geometrically; flush
-        # them to zero long before they reach subnormal floats, whose
-        # arithmetic is very slow. Values below 1e-150 cannot change any output.
-        for a in (p, m, v):
+            dz = gate_grad[:k]
+            dz[:, :HIDDEN] = dc * g
+            dz[:, 2 * HIDDEN : 3 * HIDDEN] = dc * i
+            dz[:, 3 * HIDDEN :] = dh * tc
+            dz = dz * ((1.0 - th * th) * slope)
+            gr = grad[:k]
+            np.multiply(dz, first, out=gr[:, x1])
+            np.multiply(dz, second, out=gr[:, x2])
+            gr[:, b1] = dz
+            gr[:, b2] = dz
+            np.multiply(h, d[:, None], out=gr[:, out])
+            gr[:, -1] = d
+            # Adam with L2 decay, in place.
+            f, s = full[:k], tmp[:k]
+            np.multiply(w, weight_decay, out=f)
+            f += gr
+            np.subtract(f, m[:k], out=s)
+            s *= 1.0 - beta1
+            m[:k] += s
+            np.multiply(f, f, out=s)
+            s -= v[:k]
+            s *= 1.0 - beta2
+            v[:k] += s
+            np.sqrt(v[:k], out=s)
+            done = epoch * n[:k] + (t + 1)
+            s *= inv_bc2[done][:, None]
+            s += ADAM_EPS
+            np.divide(m[:k], s, out=s)
+            s *= step_size[done][:, None]
+            w -= s
+        for a in (learned, m, v):
             a[np.abs(a) < FLUSH_BELOW] = 0.0
-        # Both splits are scored in one pass: train and test sequences of every
-        # ticker form one batch of 2B rows, each from zero state.
-        out = run_sequences(np.concatenate([p, p]), x_eval, n_eval)
+        if after_epoch:
+            after_epoch(epoch, whole(epoch))
+    return whole(-1)
+
+
+def fit(
+    p: np.ndarray,
+    x_train: np.ndarray,
+    y_train: np.ndarray,
+    n_train: np.ndarray,
+    x_test: np.ndarray,
+    y_test: np.ndarray,
+    n_test: np.ndarray,
+    epochs: int,
+    lr: float = 1e-3,
+    weight_decay: float = 1e-5,
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``train`` with both splits scored after every epoch; return params and per-epoch RMSEs.
+
+    Train and test sequences of every ticker form one batch of 2B rows, each from zero state.
+    """
+    bsz = p.shape[0]
+    train_rmse, test_rmse = np.zeros((bsz, epochs)), np.zeros((bsz, epochs))
+    x_eval = np.zeros((2 * bsz, max(x_train.shape[1], x_test.shape[1]), INPUTS))
+    x_eval[:bsz, : x_train.shape[1]] = x_train
+    x_eval[bsz:, : x_test.shape[1]] = x_test
+    n_eval = np.concatenate([n_train, n_test])
+
+    def score(epoch: int, now: np.ndarray) -> None:
+        out = run_sequences(np.concatenate([now, now]), x_eval, n_eval)
         train_rmse[:, epoch] = _rmse(out[:bsz, : y_train.shape[1]], y_train, n_train)
         test_rmse[:, epoch] = _rmse(out[bsz:, : y_test.shape[1]], y_test, n_test)
-    return p, train_rmse, test_rmse
+
+    return train(p, x_train, y_train, n_train, epochs, lr, weight_decay, score), train_rmse, test_rmse
 
 
 def _empty(schema: StructType) -> pd.DataFrame:
@@ -304,6 +361,15 @@ def _partition_count(df: DataFrame, tickers_per_group: int) -> int:
     return max(1, math.ceil(n / tickers_per_group), min(n, cores))
 
 
+def by_ticker(rows: DataFrame, tickers_per_group: int) -> DataFrame:
+    """Rows in partitions that hold whole tickers, nearly equally many each.
+
+    Ranges keep a ticker whole, and adaptive execution keeps an explicit number of
+    partitions, so small but compute-heavy ones are not merged into one task.
+    """
+    return rows.repartitionByRange(_partition_count(rows, tickers_per_group), "ticker")
+
+
 def fit_models(
     training: DataFrame,
     epochs: int = 100,
@@ -323,13 +389,8 @@ def fit_models(
     rows = training.select("ticker", "seq", "split", "z_date", "z_open", "y").where(
         F.col("z_date").isNotNull() & F.col("z_open").isNotNull() & F.col("y").isNotNull()
     )
-    # Rows are range-partitioned by ticker into an explicit number of
-    # partitions: ranges keep a ticker whole and give partitions nearly equal
-    # numbers of rows (so of tickers), and adaptive execution keeps an explicit
-    # count, so the small but compute-heavy partitions are not merged into one
-    # task. Each task then fits all tickers of its partition together.
-    parts = _partition_count(rows, tickers_per_group)
-    spread = rows.repartitionByRange(parts, "ticker")
+    # Each task fits all tickers of its partition together.
+    spread = by_ticker(rows, tickers_per_group)
 
     def fit_partition(batches):
         frames = [b for b in batches if not b.empty]
@@ -410,8 +471,7 @@ def score_fixed(
     ship_package(features.sparkSession)
     fixed = np.asarray(params, dtype=np.float64)
     schema = _score_schema(features)
-    parts = _partition_count(features, tickers_per_group)
-    spread = features.repartitionByRange(parts, "ticker")
+    spread = by_ticker(features, tickers_per_group)
 
     def score(batches):
         frames = [b for b in batches if not b.empty]

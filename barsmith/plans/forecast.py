@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from barsmith.operators import forecast, history, lstm, splits
+from barsmith.operators import forecast, history, lstm, splits, walk_forward
 from barsmith.runtime import run_dir
 from barsmith.schemas import PREDICTION, PREDICTION_COLUMNS
 from barsmith.sources.tables import ParquetStore, path_exists, read_table, stage, table_path
@@ -163,8 +163,9 @@ def forecast_into_store(
     returns the prediction table as read back.
     """
     if trained is None:
-        prepared, models = train_models(history_df, scaling, epochs, seed)
-        models = _persist(spark, models, "models")
+        # Both are read several times, so both are written once.
+        prepared = _persist(spark, splits.prepare_training_data(history_df, scaling), "training")
+        models = _persist(spark, lstm.fit_models(prepared, epochs=epochs, seed=seed), "models")
     else:
         prepared, models = trained
     store.overwrite(lstm.epoch_metrics(models), "epoch_metrics")
@@ -229,3 +230,33 @@ def backtest_error(spark: SparkSession, data_dir: str, epochs: int = EPOCHS, see
         F.sqrt(F.avg(F.pow(F.col("predicted") - F.col("actual"), 2))).alias("rmse"),
         F.sqrt(F.avg(F.pow(F.col("open") - F.col("actual"), 2))).alias("naive_rmse"),
     )
+
+
+def walk_forward_forecast(spark: SparkSession, data_dir: str, epochs: int = EPOCHS, seed: int = SEED) -> DataFrame:
+    """Every quarter's closes as a model fitted on earlier quarters alone would have forecast them."""
+    return walk_forward.walk_forward(_history(spark, data_dir), epochs, seed).drop("open")
+
+
+def day_trades(forecasts: DataFrame) -> DataFrame:
+    """What buying at the open whenever a higher close is forecast, and selling at the close, would have earned.
+
+    Each day the whole value is spread evenly over the rows bought that day; equity is the
+    value of 1 after it. Days are few, so the running product over them needs no splitting.
+    """
+    bought = F.coalesce((F.col("open") > 0) & (F.col("predicted") > F.col("open")), F.lit(False))
+    trades = forecasts.withColumn("bought", bought).withColumn(
+        "gain", F.when(F.col("bought"), (F.col("actual") - F.col("open")) / F.col("open")).otherwise(0.0)
+    )
+    days = trades.groupBy("date_numeric").agg((1 + F.coalesce(F.avg(F.when(F.col("bought"), F.col("gain"))), F.lit(0.0))).alias("growth"))
+    so_far = Window.orderBy("date_numeric").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    equity = days.select("date_numeric", F.product("growth").over(so_far).alias("equity"))
+    return trades.join(equity, "date_numeric").select(
+        "ticker", "date_numeric", "open", "actual", "predicted", "bought", "gain", "equity"
+    )
+
+
+def day_trade_backtest(spark: SparkSession, data_dir: str, epochs: int = EPOCHS, seed: int = SEED) -> DataFrame:
+    """Day trading on the walk-forward forecasts of the history with one row per ticker and day."""
+    rows = history.dedupe_history_days(_history(spark, data_dir))
+    # Trained once: the rows are read for the trades and again for the daily equity.
+    return day_trades(_persist(spark, walk_forward.walk_forward(rows, epochs, seed), "walk-forward"))

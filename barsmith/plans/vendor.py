@@ -12,8 +12,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsmith.operators import quotes, trades
+from barsmith.operators import forecast as slots
+from barsmith.operators import history, quotes, trades
 from barsmith.operators.latest import pick_last
+from barsmith.plans import forecast
 from barsmith.plans.etl import DEFAULT_AS_OF, new_store
 from barsmith.runtime import stored
 from barsmith.schemas import HISTORY, HISTORY_COLUMNS
@@ -76,16 +78,16 @@ def fetch_latest_quote(spark: SparkSession, data_dir: str, as_of: str | dt.date
 # --- keeping the stored history current --------------------------------------------------------
 
 
-def refreshed_rows(history: DataFrame, bars: DataFrame) -> DataFrame:
+def refreshed_rows(stored_rows: DataFrame, bars: DataFrame) -> DataFrame:
     """One row per stored ticker and day: the vendor's bar if there is one, else the latest stored row.
 
     History and bars meet in one pick per ticker and day, so repeated rows and a hot ticker
     are trimmed before the shuffle. Equal rows aside, the pick has one outcome: a second run
     finds the rows that it would write.
     """
-    known = history.select("ticker").distinct()
+    known = stored_rows.select("ticker").distinct()
     vendor = rest.bars_to_history(bars).join(known, "ticker", "left_semi")
-    both = history.select(*HISTORY_COLUMNS, F.lit(0).alias("from_vendor")).unionByName(vendor.withColumn("from_vendor", F.lit(1)))
+    both = stored_rows.select(*HISTORY_COLUMNS, F.lit(0).alias("from_vendor")).unionByName(vendor.withColumn("from_vendor", F.lit(1)))
     order = ["from_vendor", "unix_timestamp", "close", "open", "high", "low", "num_of_trans", "trading_volume"]
     return pick_last(both, ["ticker", "date_numeric"], [F.col(c) for c in order]).select(*HISTORY_COLUMNS)
 
@@ -103,6 +105,41 @@ def update_history(spark: SparkSession, answers: DataFrame, store) -> DataFrame:
     return store.read("history", HISTORY)
 
 
+# --- the evening run ------------------------------------------------------------------------------
+
+
+def forecast_run(
+    spark: SparkSession, stocks: DataFrame, bars: DataFrame, quote_rows: DataFrame, store, as_of: str | dt.date, **training
+) -> DataFrame:
+    """Rebuild the store's history from fetched bars and quotes, then forecast every stock's close of ``as_of``.
+
+    A day that two ranges answer keeps the later range's bar; quotes that lack a price are
+    left out. Overwrites the history and prediction tables. A stock without enough history
+    keeps its row with a null prediction.
+    """
+    daily = pick_last(bars, ["ticker", "day"], [F.col("range_start"), F.col("pos")])
+    complete = quote_rows.dropna(subset=quotes.PRICE_COLUMNS)
+    store.overwrite(rest.bars_to_history(daily).unionByName(complete).select(*HISTORY_COLUMNS), "history")
+    rows = store.read("history", HISTORY)
+    store.overwrite(slots.forecast_scaffold(stocks, as_of, 1), "prediction")
+    predicted = forecast.forecast_into_store(spark, rows, store, **training)
+    counts = rows.groupBy("ticker").agg(F.count("*").alias("history_rows"))
+    latest = history.latest_bar(rows).select("ticker", F.col("open").alias("latest_open"))
+    return (
+        predicted.join(counts, "ticker", "left")
+        .join(latest, "ticker", "left")
+        .select("date", "date_numeric", "ticker", F.coalesce("history_rows", F.lit(0)).alias("history_rows"), "latest_open", "prediction")
+    )
+
+
+def stock_forecast_run(spark: SparkSession, data_dir: str, as_of: str | dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """The whole evening job for stocks, from recorded answers: fetch, rebuild the history, train and forecast."""
+    store = new_store(spark, "evening")
+    stocks = read_table(spark, data_dir, "symbols").where(F.col("asset_class") == "stock")
+    bars = _replayed_bars(spark, data_dir, stocks, store, as_of)
+    return forecast_run(spark, stocks, bars, _replayed_quotes(spark, data_dir, stocks, store, as_of), store, as_of)
+
+
 # --- comparing the feeds -------------------------------------------------------------------------
 
 

@@ -79,3 +79,32 @@ def test_feeds_meet_by_session(spark, zone):
         ("N", 1, 10.0, 11.0, 3.0, 10.5, 0.5, -2.0), ("N", 2, 12.0, 12.0, None, None, None, None), ("N", 5, None, None, None, 13.0, None, None),
         ("U", 1, 4.0, 4.0, 1.0, None, None, None), ("U", 2, 5.0, 5.0, 1.0, None, None, None),
     ]
+
+
+def test_a_stock_without_answers_changes_no_other(spark, scratch_dir):
+    """Made-up bars and quotes: one stock has both, one a quote alone, one nothing."""
+    stocks = spark.createDataFrame([("A",), ("Q",), ("NONE",)], "ticker string")
+    day = dt.date(2024, 7, 1)
+    bars = [("A", start, k, float(k + start.month), 9.0, 1.0, 5.0 + k, 1, 1.0, T0 + k * DAY_MS, day + dt.timedelta(k))
+            for start in (dt.date(2024, 1, 1), dt.date(2024, 2, 1)) for k in range(8)]
+    quoted = [(6.0, 6.0, 6.0, 6.0, 0, 0.0, 0, "A", 20240709), (7.0, 7.0, 7.0, 7.0, 0, 0.0, 0, "Q", 20240709), (None, 7.0, 7.0, 7.0, 0, 0.0, 0, "NONE", 20240709)]
+
+    def run(quotes, name):
+        fetched = spark.createDataFrame(bars, "ticker string, range_start date, pos int, o double, h double, l double, c double, n long, v double, t long, day date")
+        store = ParquetStore(spark, f"{scratch_dir}/{name}")
+        out = vendor.forecast_run(spark, stocks, fetched, spark.createDataFrame(quotes, schemas.HISTORY), store, "2024-07-09", epochs=2)
+        assert store.read("history", schemas.HISTORY).where("ticker = 'A'").agg({"open": "min"}).first()[0] == 2.0
+        return {r.ticker: r for r in out.collect()}
+
+    got = run(quoted, "all")
+    assert {t: (r.history_rows, r.latest_open, r.prediction is None) for t, r in got.items()} == {
+        "A": (9, 6.0, False), "Q": (1, 7.0, True), "NONE": (0, None, True)
+    }
+    assert run(quoted[:1], "one")["A"] == got["A"]
+
+
+def test_evening_run_covers_every_stock(spark, sf0001):
+    got = vendor.stock_forecast_run(spark, sf0001).collect()
+    stocks = {r.ticker for r in read_table(spark, sf0001, "symbols").where("asset_class = 'stock'").collect()}
+    assert {r.ticker for r in got} == stocks and len(got) == len(stocks)
+    assert all((r.prediction is not None) == (r.history_rows > 1) for r in got)
