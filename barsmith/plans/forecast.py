@@ -19,7 +19,7 @@ from pyspark.sql import Window
 from barsmith.operators import forecast, history, lstm, splits, walk_forward
 from barsmith.runtime import run_dir
 from barsmith.schemas import PREDICTION, PREDICTION_COLUMNS
-from barsmith.sources.tables import ParquetStore, path_exists, read_table, stage, table_path
+from barsmith.sources.tables import ParquetStore, path_exists, read_table, stage
 
 EPOCHS = 100
 SEED = 0
@@ -38,27 +38,26 @@ def _persist(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
     return stage(spark, df, run_dir(spark, label))
 
 
-def _table_version(spark: SparkSession, data_dir: str, name: str) -> tuple:
-    """Path, length and modification time of an input table, read through Hadoop's FileSystem."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    summary = fs.getContentSummary(path)
-    status = fs.getFileStatus(path)
-    return (str(fs.makeQualified(path).toString()), summary.getLength(), status.getModificationTime())
+def content_key(df: DataFrame) -> tuple:
+    """A key of a table's rows, whatever their order: the same rows give the same key, changed ones another.
+
+    Two independent 64-bit hashes of every row are summed, and the rows counted, in one aggregate.
+    """
+    hashes = [F.xxhash64(*df.columns), F.xxhash64(F.lit("other"), *df.columns)]
+    return tuple(df.agg(F.count("*"), *(F.sum(h.cast("decimal(38,0)")) for h in hashes)).first())
 
 
 def trained_models(
     spark: SparkSession, data_dir: str, scaling: str = "per_split", epochs: int = EPOCHS, seed: int = SEED
 ) -> tuple[DataFrame, DataFrame]:
-    """Prepared rows and the model table for a folder's history, fitted once per input version.
+    """Prepared rows and the model table for a folder's history, fitted once per content.
 
-    Training is seeded per ticker, so the models of one history version are
-    fixed. The model table is written to the shared folder on first use and
-    read back by every later job of the session that asks for the same
-    history version, scaling, epochs and seed; a changed table retrains.
+    Training is seeded per ticker, so the models of one history are fixed. The
+    model table is written to the shared folder on first use and read back by
+    every later job of the session that asks for a history with the same rows,
+    scaling, epochs and seed; a changed row retrains.
     """
-    key = (_table_version(spark, data_dir, "daily_history"), scaling, epochs, seed)
+    key = (content_key(_history(spark, data_dir)), scaling, epochs, seed)
     registry = _model_registry(spark)
     known = registry.get(key)
     if known is None or not all(path_exists(spark, folder) for folder in known[0]):

@@ -207,7 +207,25 @@ def stage(spark: SparkSession, df: DataFrame, folder: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def _hadoop_path(spark: SparkSession, path: str):
+    """A path with its FileSystem, whatever its scheme."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target, target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, through Hadoop's FileSystem (any scheme)."""
-    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jvm_path)
+    """Whether a file or folder exists."""
+    target, files = _hadoop_path(spark, path)
+    return files.exists(target)
+
+
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names within a folder; none if it doesn't exist."""
+    target, files = _hadoop_path(spark, path)
+    return [entry.getPath().getName() for entry in files.listStatus(target)] if files.exists(target) else []
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has written itself."""
+    target, files = _hadoop_path(spark, path)
+    files.delete(target, True)

@@ -13,8 +13,8 @@ A ``StreamRun`` may instead carry a processing-time trigger to keep running.
 * ``run_last_bar_per_day`` - a stateful aggregation keeps, per ticker and
   UTC day, the bar that arrived last; no watermark, so a bar of any age
   still revises its day. Changed keys are upserted into a bar table.
-* ``run_moving_average`` - per-ticker state of (day, close, arrival) lets a
-  revised or late day re-emit its own row and every later average.
+* ``run_moving_average`` - the same state, one entry per ticker and day, feeds a
+  table of closes that is read with its cumulative averages.
 * ``run_trade_bars`` - trades de-duplicated across micro-batches and rolled
   up to daily bars; an optional watermark bounds state and drops (and counts)
   trades later than it.
@@ -22,19 +22,17 @@ A ``StreamRun`` may instead carry a processing-time trigger to keep running.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import threading
 from dataclasses import dataclass
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import ArrayType, DateType, DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql.streaming import StreamingQueryListener
+from pyspark.sql.types import StructType
 
 from barsmith.functions.payloads import usable_bars
 from barsmith.functions.time import date_numeric, utc_day
-from barsmith.runtime import ship_package
+from barsmith.operators import series
 from barsmith.operators.trades import TRADE_COLUMNS
 from barsmith.sources import topic
 from barsmith.streaming.tables import AppendTable, UpsertTable
@@ -118,101 +116,21 @@ def run_last_bar_per_day(stream: DataFrame, run: StreamRun) -> UpsertTable:
 
 # --- cumulative moving average with revisions ----------------------------------------------------------
 
-MA_OUTPUT = StructType(
-    [
-        StructField("ticker", StringType()),
-        StructField("day", DateType()),
-        StructField("date_numeric", LongType()),
-        StructField("close", DoubleType()),
-        StructField("cma", DoubleType()),
-    ]
-)
-# Per ticker, one entry per day: the close (NaN for none) and the arrival
-# (timestamp micros, partition, offset, position) of the bar that holds it.
-_STATE_FIELDS = ["day", "close", "ts", "part", "off", "pos"]
-MA_STATE = StructType(
-    [
-        StructField("day", ArrayType(LongType())),
-        StructField("close", ArrayType(DoubleType())),
-        StructField("ts", ArrayType(LongType())),
-        StructField("part", ArrayType(LongType())),
-        StructField("off", ArrayType(LongType())),
-        StructField("pos", ArrayType(LongType())),
-    ]
-)
-
-
-def _moving_average(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Upsert a batch's bars into the ticker's day series; re-emit from the earliest changed day."""
-    old = (
-        {f: np.asarray(v, dtype=np.float64 if f == "close" else np.int64) for f, v in zip(_STATE_FIELDS, state.get)}
-        if state.exists
-        else {f: np.zeros(0, dtype=np.float64 if f == "close" else np.int64) for f in _STATE_FIELDS}
-    )
-    frames = [pdf for pdf in batches if not pdf.empty]
-    if not frames:
-        return
-    new = pd.concat(frames, ignore_index=True)
-    cols = {
-        "day": new["day"].to_numpy(np.int64),
-        "close": new["c"].astype("float64").to_numpy(),
-        "ts": new["ts"].to_numpy(np.int64),
-        "part": new["part"].to_numpy(np.int64),
-        "off": new["off"].to_numpy(np.int64),
-        "pos": new["pos"].to_numpy(np.int64),
-    }
-    merged = {f: np.concatenate([old[f], cols[f]]) for f in _STATE_FIELDS}
-    from_new = np.concatenate([np.zeros(len(old["day"]), bool), np.ones(len(new), bool)])
-    order = np.lexsort((merged["pos"], merged["off"], merged["part"], merged["ts"], merged["day"]))
-    merged = {f: v[order] for f, v in merged.items()}
-    from_new = from_new[order]
-    last_of_day = np.r_[merged["day"][1:] != merged["day"][:-1], True]
-    merged = {f: v[last_of_day] for f, v in merged.items()}
-    changed = from_new[last_of_day]
-    state.update(tuple(merged[f].tolist() for f in _STATE_FIELDS))
-    if not changed.any():
-        return
-    first = merged["day"][changed].min()
-    close = merged["close"]
-    seen = np.cumsum(~np.isnan(close))
-    total = np.cumsum(np.nan_to_num(close))
-    with np.errstate(invalid="ignore", divide="ignore"):
-        cma = np.where(seen > 0, total / np.maximum(seen, 1), np.nan)
-    emit = merged["day"] >= first
-    days = merged["day"][emit].astype("datetime64[D]")
-    dates = days.astype(object)
-    yield pd.DataFrame(
-        {
-            "ticker": key[0],
-            "day": dates,
-            "date_numeric": [d.year * 10000 + d.month * 100 + d.day for d in dates],
-            "close": np.where(np.isnan(close[emit]), None, close[emit]),
-            "cma": np.where(np.isnan(cma[emit]), None, cma[emit]),
-        }
-    )
 
+class AverageTable(UpsertTable):
+    """Each ticker's close per day, read with its cumulative average.
 
-def moving_average_state(decoded: DataFrame) -> DataFrame:
-    """Per-ticker state: revised averages of a ticker's days, in update mode."""
-    ship_package(decoded.sparkSession)
-    return (
-        decoded.select(
-            "ticker",
-            F.unix_date("day").cast("long").alias("day"),
-            "c",
-            F.unix_micros("timestamp").alias("ts"),
-            F.col("partition").cast("long").alias("part"),
-            F.col("offset").alias("off"),
-            F.col("pos").cast("long").alias("pos"),
-        )
-        .groupBy("ticker")
-        .applyInPandasWithState(_moving_average, MA_OUTPUT, MA_STATE, "update", GroupStateTimeout.NoTimeout)
-    )
+    Only closes are kept. A revised day is one changed row, however many later averages it
+    moves: these are made when the table is read, from one row per ticker and day.
+    """
+
+    def read(self, spark: SparkSession, schema=None) -> DataFrame:
+        return series.cumulative_moving_average(super().read(spark, schema))
 
 
-def run_moving_average(stream: DataFrame, run: StreamRun) -> UpsertTable:
-    table = UpsertTable(run.table("moving_average"), ["ticker", "day"])
-    state = moving_average_state(topic.decode_messages(stream))
+def run_moving_average(stream: DataFrame, run: StreamRun) -> AverageTable:
+    table = AverageTable(run.table("closes"), ["ticker", "day"])
+    state = last_bar_state(topic.decode_messages(stream)).select("ticker", "day", "date_numeric", F.col("c").alias("close"))
     _start(state.writeStream.outputMode("update").foreachBatch(table.write_batch), run)
     return table
 
@@ -253,16 +171,61 @@ def trade_bar_state(trades: DataFrame, watermark: str | None = None) -> DataFram
     )
 
 
+LATE_ROWS = "batch bigint, late_rows bigint"
+
+
+class LateRows(StreamingQueryListener):
+    """Stores how many rows each batch of one query dropped for arriving after the watermark.
+
+    Spark tells a listener of every batch, while a query itself remembers its last hundred.
+    Batches that dropped nothing leave no row.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.table, self.name = spark, AppendTable(path), path
+        self.ended = threading.Event()
+        self.run_id = None
+
+    def onQueryStarted(self, event) -> None:
+        if event.name == self.name:
+            self.run_id = event.runId
+
+    def onQueryProgress(self, event) -> None:
+        if event.progress.name == self.name:
+            late = sum(op.numRowsDroppedByWatermark for op in event.progress.stateOperators)
+            if late:
+                row = self.spark.createDataFrame([(event.progress.batchId, late)], LATE_ROWS)
+                self.table.write_batch(row, event.progress.batchId)
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        if event.runId == self.run_id:
+            self.ended.set()
+            self.spark.streams.removeListener(self)
+
+    def total(self) -> int:
+        """Rows dropped so far, by earlier runs of the stream too."""
+        stored = self.table.read(self.spark, LATE_ROWS)
+        return stored.agg(F.coalesce(F.sum("late_rows"), F.lit(0))).first()[0]
+
+
 def run_trade_bars(stream: DataFrame, run: StreamRun, watermark: str | None = None) -> tuple[UpsertTable, int]:
-    """Daily bars from a trade stream; returns the bar table and the trades dropped as too late."""
+    """Daily bars from a trade stream; returns the bar table and the trades dropped as too late.
+
+    The number dropped by each batch is kept in the table ``late_trades``, also while a
+    continuous run goes on; its total so far is returned.
+    """
     table = UpsertTable(run.table("trade_bars"), ["ticker", "day"])
     bars = trade_bar_state(stream, watermark)
-    query = _start(bars.writeStream.outputMode("update").foreachBatch(table.write_batch), run)
-    dropped = 0
-    for progress in query.recentProgress:
-        for op in progress.stateOperators:
-            dropped += int(getattr(op, "numRowsDroppedByWatermark", 0) or 0)
-    return table, dropped
+    late = LateRows(stream.sparkSession, run.table("late_trades"))
+    stream.sparkSession.streams.addListener(late)
+    query = _start(bars.writeStream.queryName(late.name).outputMode("update").foreachBatch(table.write_batch), run)
+    if not query.isActive:
+        # Events arrive after the query's end; the last one says that all have.
+        late.ended.wait(timeout=60)
+    return table, late.total()
 
 
 #: Files older than this beside the newest one are skipped by a resumed stream; no real file is.

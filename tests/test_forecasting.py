@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from barsmith.plans import forecast, oracles
+from barsmith.sources.tables import read_table
 from compare import diff, duckdb_connection
 
 
@@ -43,6 +44,25 @@ def test_models_are_reused_not_refitted(spark, tables):
     assert first is again
 
 
+def test_a_changed_close_retrains_whatever_the_file_looks_like(spark, sf0001, scratch_dir):
+    """Only the rows count: their order doesn't, and neither do a file's size and time."""
+    history = read_table(spark, sf0001, "daily_history")
+
+    def key(df):
+        return forecast.content_key(df)
+
+    one = F.when((F.col("ticker") == history.first().ticker) & (F.col("date_numeric") == history.first().date_numeric), 0.01).otherwise(0.0)
+    assert key(history) == key(history.repartition(7).orderBy("close"))
+    assert key(history) != key(history.withColumn("close", F.col("close") + one))
+    assert key(history) != key(history.union(history.limit(1)))
+    models = []
+    for change in (0.0, 1.0):
+        changed = history.where("date_numeric < 20240901").withColumn("close", F.col("close") + change)
+        changed.write.mode("overwrite").parquet(f"{scratch_dir}/daily_history.parquet")
+        models.append(forecast.trained_models(spark, scratch_dir, epochs=1)[1])
+    assert models[0] is not models[1]
+
+
 def test_fitted_split_sizes_match_sql(spark, tables):
     d, duck = tables
     fitted = {r["ticker"]: (r["n_train"], r["n_test"]) for r in forecast.lstm_fit(spark, d).collect()}
@@ -55,7 +75,7 @@ def test_fitted_split_sizes_match_sql(spark, tables):
 
 def test_forecasts_exist_exactly_for_tickers_with_a_train_row(spark, tables, scratch_dir):
     from barsmith.schemas import PREDICTION_COLUMNS
-    from barsmith.sources.tables import ParquetStore, load_predictions, read_table
+    from barsmith.sources.tables import ParquetStore, load_predictions
 
     d, duck = tables
     store = ParquetStore(spark, scratch_dir)
