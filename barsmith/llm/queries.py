@@ -87,9 +87,9 @@ def _fold(count: int) -> Column:
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, learned from the labelled ones that are not held out."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text").withColumn("held_out", _fold(4) == 2)
-    labels = _table(spark, data_dir, "labels").select("doc_id", F.col("toxic").alias("label"))
-    known = docs.where("NOT held_out").join(labels, "doc_id").select(F.col("doc_id").alias("id"), "text", "label")
-    scored = toxicity.score(docs, toxicity.fit(known), into="score")
+    labels = _table(spark, data_dir, "labels").where(_fold(4) != 2).select(F.col("doc_id").alias("id"), F.col("toxic").alias("label"))
+    model = toxicity.fit(docs.select(F.col("doc_id").alias("id"), "text"), labels)
+    scored = toxicity.score(docs, model, into="score")
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
 

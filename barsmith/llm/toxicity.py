@@ -10,7 +10,7 @@ and so their vectors, with the word it stands for.
 
 The classifier is fitted on at most `sample` labelled texts of each class, taken in
 the order of a hash of their ids; scores are set back to the classes' true shares.
-Every text is scored. Null and empty texts get the
+Every text is scored, repeated rows too. Null and empty texts get the
 score of a text without words.
 """
 
@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from barsmith.llm.words import range_keys, slices, split_words
+from barsmith.llm.words import Words, range_keys, slices, split_words
 from barsmith.runtime import ship_package
 
 BUCKETS = 1 << 20
@@ -38,31 +38,32 @@ BATCH = 64
 DECAY = 1e-4
 
 
-def subwords(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Subword buckets of the distinct words, each word's position in them, and text and word of every occurrence."""
-    words = split_words(texts, lower=True)
-    _, at, word = np.unique(words.keys(), return_index=True, return_inverse=True)
-    chosen = [words.data[words.start[i] : words.end[i]] for i in at]
-    # Words are set between marks: < and > never touch another word.
-    length = np.array([len(w) + 2 for w in chosen], np.int64)
+def _marked(words: Words, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The given words' bytes, each word between marks, and where each ends. < and > never touch another word."""
+    length = words.end[at] - words.start[at] + 2
     ends = np.cumsum(length)
-    data = np.full(int(ends[-1]) if len(ends) else 0, 60, np.uint8)
-    if len(ends):
-        inner = np.ones(len(data), bool)
-        inner[ends - length] = inner[ends - 1] = False
-        data[inner] = np.concatenate(chosen)
-        data[ends - 1] = 62
-    first = ends - length
-    keys, owner = [range_keys(data, first, ends)], [np.arange(len(at))]
-    place = np.repeat(np.arange(len(at)), length)
+    inside = np.arange(int(length.sum())) + np.repeat(words.start[at] - 1 - (ends - length), length)
+    data = words.data[np.clip(inside, 0, max(len(words.data) - 1, 0))]
+    data[ends - length], data[ends - 1] = 60, 62
+    return data, ends
+
+
+def _subwords(data: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Buckets of the marked words, then of their runs of each size, with the word that each belongs to."""
+    first = np.concatenate([[0], ends[:-1]])
+    yield (range_keys(data, first, ends) % np.uint64(BUCKETS)).astype(np.int64), np.arange(len(ends))
+    place = np.repeat(np.arange(len(ends)), ends - first)
+    left = np.repeat(ends, ends - first) - np.arange(len(data))
     for size in SIZES:
-        start = np.flatnonzero(np.arange(len(data)) + size <= np.repeat(ends, length))
-        keys.append(range_keys(data, start, start + size))
-        owner.append(place[start])
-    order = np.argsort(np.concatenate(owner), kind="stable")
-    buckets = (np.concatenate(keys)[order] % np.uint64(BUCKETS)).astype(np.int64)
-    offsets = np.concatenate([[0], np.cumsum(np.bincount(np.concatenate(owner), minlength=len(at)))]).astype(np.int64)
-    return buckets, offsets, words.row, word
+        start = np.flatnonzero(left >= size)
+        yield (range_keys(data, start, start + size) % np.uint64(BUCKETS)).astype(np.int64), place[start]
+
+
+def _distinct(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
+    """All words, where each distinct one first stands, and which of these every word is."""
+    words = split_words(texts, lower=True)
+    _, at, word = np.unique(words.keys(), return_index=True, return_inverse=True)
+    return words, at, word
 
 
 @dataclass
@@ -73,12 +74,15 @@ class Model:
     bias: float
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        buckets, offsets, row, word = subwords(texts)
+        words, at, word = _distinct(texts)
         total = np.zeros(len(texts))
-        count = np.bincount(row, minlength=len(texts))
+        count = np.bincount(words.row, minlength=len(texts))
         if len(word):
-            each = np.add.reduceat(self.weights[buckets], offsets[:-1]) / np.diff(offsets)
-            total = np.bincount(row, each[word], len(texts))
+            each, subwords = np.zeros(len(at)), np.zeros(len(at))
+            for buckets, owner in _subwords(*_marked(words, at)):
+                each += np.bincount(owner, self.weights[buckets], len(at))
+                subwords += np.bincount(owner, minlength=len(at))
+            total = np.bincount(words.row, (each / subwords)[word], len(texts))
         logit = self.bias + total / np.sqrt(np.maximum(count, 1))
         return 1 / (1 + np.exp(-np.clip(logit, -50, 50)))
 
@@ -88,10 +92,13 @@ def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for i in range(batch.num_rows):
             part = batch.slice(i, 1)
-            buckets, offsets, _, word = subwords(part.column("text"))
-            share = np.bincount(word, minlength=len(offsets) - 1) / np.diff(offsets) / np.sqrt(max(len(word), 1))
+            words, at, word = _distinct(part.column("text"))
+            buckets, owner = np.zeros(0, np.int64), np.zeros(0, np.int64)
+            if len(at):
+                buckets, owner = (np.concatenate(x) for x in zip(*_subwords(*_marked(words, at))))
+            share = np.bincount(word, minlength=len(at)) / np.bincount(owner, minlength=len(at)) / np.sqrt(max(len(word), 1))
             used, index = np.unique(buckets, return_inverse=True)
-            amount = np.bincount(index, np.repeat(share, np.diff(offsets)), len(used))
+            amount = np.bincount(index, share[owner], len(used))
             yield pa.RecordBatch.from_pydict(
                 {"label": part.column("label"), "bucket": pa.array([used.astype(np.int32)]), "amount": pa.array([amount.astype(np.float32)])}
             )
@@ -146,18 +153,37 @@ def train(bags: list[tuple[int, np.ndarray, np.ndarray]], odds: float = 1.0, see
     return Model(weights, float(bias[1] - bias[0] + np.log(odds)))
 
 
-def fit(labelled: DataFrame, sample: int = SAMPLE) -> Model:
-    """Train on rows (id, text, label 0 or 1); at most `sample` of each label reach the driver, as hashed counts."""
-    ship_package(labelled.sparkSession)
-    rows = labelled.where("label IN (0, 1)").select("id", "text", F.col("label").cast("int").alias("label"))
-    order = F.xxhash64("id")
-    parts = [rows.where(F.col("label") == label).orderBy(order, "text").limit(sample) for label in (0, 1)]
-    bags = parts[0].union(parts[1]).repartition(24, "id").mapInArrow(_bags, "label int, bucket array<int>, amount array<float>").toArrow()
+def _chosen(labels: DataFrame, sample: int) -> DataFrame:
+    """At most `sample` ids of each label, in the order of a hash of the id."""
+    parts = [labels.where(F.col("label") == label).orderBy(F.xxhash64("id"), "id").limit(sample) for label in (0, 1)]
+    return parts[0].union(parts[1])
+
+
+def fit(texts: DataFrame, labels: DataFrame | None = None, extra: DataFrame | None = None, sample: int = SAMPLE) -> Model:
+    """Train on texts (id, text) with labels (id, label 0 or 1), which may stand in the same table.
+
+    At most `sample` rows of each label are chosen, by id and label alone, so no other text
+    leaves its place; only hashed counts of the chosen texts reach the driver. `extra` holds
+    further rows (id, label), such as pseudo-labels. They have a limit of the same size of
+    their own, so they never displace a real label, and the classes' shares come from the
+    real labels. Of texts that share an id, one counts.
+    """
+    ship_package(texts.sparkSession)
+    known = (texts if labels is None else labels).where("label IN (0, 1) AND id IS NOT NULL")
+    known = known.select("id", F.col("label").cast("int").alias("label")).distinct()
+    if labels is not None:
+        known = known.join(texts.select("id").distinct(), "id", "left_semi")
+    # Two rows for each label and `sample` at most: small enough to send to every task.
+    chosen = _chosen(known, sample)
+    if extra is not None:
+        chosen = chosen.union(_chosen(extra.select("id", F.col("label").cast("int").alias("label")), sample))
+    rows = texts.select("id", "text").join(F.broadcast(chosen), "id").groupBy("id", "label").agg(F.min("text").alias("text"))
+    bags = rows.repartition(24, "id").mapInArrow(_bags, "label int, bucket array<int>, amount array<float>").toArrow()
     columns = [bags.column(k) for k in ("label", "bucket", "amount")]
     found = [(label.as_py(), b.values.to_numpy(), a.values.to_numpy()) for label, b, a in zip(*columns)]
-    every = {r.label: r["count"] for r in rows.groupBy("label").count().collect()}
+    every = {r.label: r["count"] for r in known.groupBy("label").count().collect()}
     taken = [sum(label == k for label, _, _ in found) for k in (0, 1)]
-    odds = (every[1] / taken[1]) / (every[0] / taken[0]) if all(taken) else 1.0
+    odds = (every[1] / taken[1]) / (every[0] / taken[0]) if all(taken) and len(every) == 2 else 1.0
     return train(sorted(found, key=lambda x: (x[0], len(x[1]), x[1].tobytes())), odds)
 
 
@@ -169,7 +195,7 @@ def score(docs: DataFrame, model: Model, text: str = "text", into: str = "score"
 
     @F.arrow_udf(T.DoubleType())
     def scores(texts: pa.Array) -> pa.Array:
-        parts = slices(pa.RecordBatch.from_arrays([texts], ["text"]), "text")
+        parts = slices(pa.RecordBatch.from_arrays([texts], ["text"]), "text", times=4)
         found = [shared.value.scores(p.column("text")) for p in parts]
         return pa.array(np.concatenate(found) if found else np.zeros(0))
 
