@@ -159,34 +159,49 @@ def _chosen(labels: DataFrame, sample: int) -> DataFrame:
     return parts[0].union(parts[1])
 
 
-def fit(texts: DataFrame, labels: DataFrame | None = None, extra: DataFrame | None = None, sample: int = SAMPLE) -> Model:
-    """Train on texts (id, text) with labels (id, label 0 or 1), which may stand in the same table.
+@dataclass
+class Sample:
+    """Labelled texts as (label, buckets, amounts), and how many texts each label has in all."""
+
+    bags: list[tuple[int, np.ndarray, np.ndarray]]
+    every: dict[int, int]
+
+
+def gather(texts: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Sample:
+    """A bounded sample of texts (id, text) with labels (id, label 0 or 1).
 
     At most `sample` rows of each label are chosen, by id and label alone, so no other text
-    leaves its place; only hashed counts of the chosen texts reach the driver. `extra` holds
-    further rows (id, label), such as pseudo-labels. They have a limit of the same size of
-    their own, so they never displace a real label, and the classes' shares come from the
-    real labels. Of texts that share an id, one counts.
+    leaves its place; only hashed counts of the chosen texts reach the driver. Of texts that
+    share an id, one counts.
     """
     ship_package(texts.sparkSession)
-    known = (texts if labels is None else labels).where("label IN (0, 1) AND id IS NOT NULL")
-    known = known.select("id", F.col("label").cast("int").alias("label")).distinct()
-    if labels is not None:
-        known = known.join(texts.select("id").distinct(), "id", "left_semi")
-    # Two rows for each label and `sample` at most: small enough to send to every task.
-    chosen = _chosen(known, sample)
-    if extra is not None:
-        chosen = chosen.union(_chosen(extra.select("id", F.col("label").cast("int").alias("label")), sample))
-    rows = texts.select("id", "text").join(F.broadcast(chosen), "id").groupBy("id", "label").agg(F.min("text").alias("text"))
+    known = labels.where("label IN (0, 1) AND id IS NOT NULL").select("id", F.col("label").cast("int").alias("label")).distinct()
+    known = known.join(texts.select("id").distinct(), "id", "left_semi")
+    # Twice `sample` rows at most: small enough to send to every task.
+    chosen = F.broadcast(_chosen(known, sample))
+    rows = texts.select("id", "text").join(chosen, "id").groupBy("id", "label").agg(F.min("text").alias("text"))
     bags = rows.repartition(24, "id").mapInArrow(_bags, "label int, bucket array<int>, amount array<float>").toArrow()
     columns = [bags.column(k) for k in ("label", "bucket", "amount")]
     found = [(label.as_py(), b.values.to_numpy(), a.values.to_numpy()) for label, b, a in zip(*columns)]
-    every = {r.label: r["count"] for r in known.groupBy("label").count().collect()}
+    return Sample(found, {r.label: r["count"] for r in known.groupBy("label").count().collect()})
+
+
+def learn(real: Sample, extra: Sample | None = None) -> Model:
+    """Train on a sample, and on further texts such as pseudo-labelled ones.
+
+    These come on top, so they displace no real label, and the classes' shares are those of the real labels.
+    """
+    found = real.bags + (extra.bags if extra else [])
     taken = [sum(label == k for label, _, _ in found) for k in (0, 1)]
-    odds = (every[1] / taken[1]) / (every[0] / taken[0]) if all(taken) and len(every) == 2 else 1.0
+    odds = (real.every[1] / taken[1]) / (real.every[0] / taken[0]) if all(taken) and len(real.every) == 2 else 1.0
     return train(sorted(found, key=lambda x: (x[0], len(x[1]), x[1].tobytes())), odds)
 
 
+def fit(texts: DataFrame, labels: DataFrame | None = None, sample: int = SAMPLE) -> Model:
+    """Train on texts (id, text) with labels (id, label 0 or 1), which may stand in the same table."""
+    return learn(gather(texts, texts if labels is None else labels, sample))
+
+
 def score(docs: DataFrame, model: Model, text: str = "text", into: str = "score") -> DataFrame:
     """Add the probability that a text is toxic; an existing column named `into` is replaced."""
     spark = docs.sparkSession

@@ -30,10 +30,11 @@ def test_odd_rows_get_scores(spark):
 
 def test_views_exchange_labels_of_all_unlabelled_documents(spark, monkeypatch):
     seen = []
-    monkeypatch.setattr(cotraining, "fit", lambda rows: seen.append(rows.count()))
+    monkeypatch.setattr(cotraining, "gather", lambda texts, labels, *limit: labels.count())
+    monkeypatch.setattr(cotraining, "learn", lambda real, extra=None: seen.append((real, extra)))
     monkeypatch.setattr(cotraining, "score", lambda docs, model, text, into: docs.withColumn(into, F.lit(0.99)))
     docs = spark.range(5000).select(F.col("id").alias("doc_id"), F.lit("plain words").alias("text"), F.lit("en").alias("lang"), F.lit("web").alias("source"))
     quality(docs, spark.createDataFrame([(i, i % 2) for i in range(100)], "doc_id long, label int"))
     first, later = seen[:2], seen[2:]
-    assert first[0] == first[1] <= 100 and len(later) >= 4
-    assert all(n == first[0] + 4900 for n in later), seen
+    assert first[0] == first[1] and 0 < first[0][0] <= 100 and first[0][1] is None and len(later) >= 4
+    assert all(n == (first[0][0], 4900) for n in later), seen

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from barsmith.llm import toxicity
-from barsmith.llm.toxicity import Model, fit, score
+from barsmith.llm.toxicity import Model, fit, gather, learn, score
 
 
 def test_finds_unseen_misspellings(spark):
@@ -45,8 +45,9 @@ def test_unlabelled_rows_push_no_real_label_out(spark, monkeypatch):
     texts = spark.range(103_000).select("id", F.when(F.col("id") < 3000, "genuine").otherwise("other words").alias("text"), F.lit(9).alias("label"))
     real = spark.range(3000).select("id", (F.col("id") % 3 == 0).cast("int").alias("label"))
     pseudo = spark.range(3000, 103_000).select("id", F.lit(1).alias("label"))
-    fit(texts, real, sample=5000)
-    fit(texts, real, pseudo, sample=5000)
+    sample = gather(texts, real, 5000)
+    learn(sample)
+    learn(sample, gather(texts, pseudo, 5000))
     (alone, _), (joined, odds) = trained
     kinds = [sorted((label, len(b)) for label, b, _ in bags) for bags in (alone, joined)]
     assert len(alone) == 3000 and len(joined) == 8000
