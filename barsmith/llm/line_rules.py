@@ -157,4 +157,7 @@ def keep_clean(docs: DataFrame, text: str = "text") -> DataFrame:
         name += "_"
     verdict = F.col(name)
     cleaned = F.when(verdict.lost_chars > 0, verdict.text).otherwise(F.col(f"`{text}`"))
-    return judge_lines(docs, text, into=name).where(verdict.kept).withColumn(text, cleaned).drop(name)
+    judged = judge_lines(docs, text, into=name)
+    # The verdict gives a text or none. A filter on it would be moved below the analysis and repeat it.
+    texts = judged.select("*", F.explode_outer(F.when(verdict.kept, F.array(cleaned))).alias(f"{name}text"))
+    return texts.where(F.col(f"{name}text").isNotNull()).withColumn(text, F.col(f"{name}text")).select(*(f"`{c}`" for c in docs.columns))

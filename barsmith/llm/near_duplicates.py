@@ -2,19 +2,20 @@
 
 Texts are compared by their sets of five-word shingles; A-Z count as lower case
 and a shorter text is one shingle. Under each hash permutation both the smallest
-and the largest value of a set are kept, so 60 permutations give 120 values. Two
+and the largest value of a set are kept, so each is evaluated for two values. Two
 sets agree in any one of them with a probability equal to their similarity. Five
-values make a band, and documents with an equal band are candidates: two sets at
-the threshold of 0.85 miss each other in all 24 bands with a probability below
-one in a million. Every candidate link is confirmed on the full sets.
+values make a band, and documents with an equal band are candidates. There are as many
+bands as it takes for two sets at the threshold to miss each other in all of them with a
+probability below one in a million: 24 at 0.85, where 60 permutations give 120 values.
+Every candidate link is confirmed on the full sets.
 
 Groups of copies are never expanded into pairs. Equal sets are first reduced to
 one member. The members of each band's group are then compared with its most central
 member only. Where this leaves members in different components, a small group is
 compared pair by pair. In a larger one, two such members can be similar only if they
 share more than half of the differences that one of them has from the centre. So only
-members that share one of the first differences, those that fewest members have, are
-compared. No link between components is missed.
+members that share one of the first differences, ordered by how few members have them,
+are compared. No link between components is missed.
 
 Texts without words are linked with nothing. A null id belongs to no component
 and its row is kept. Rows that repeat an id count as one document.
@@ -23,6 +24,7 @@ and its row is kept. Rows that repeat an id count as one document.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,12 +37,17 @@ from barsmith.llm.words import mix, range_keys, slices, split_words, window_keys
 from barsmith.runtime import ship_package, stored
 
 SHINGLE_WORDS = 5
+#: Shared shingles per hundred of the union from which on two documents are linked.
 MIN_SIMILARITY_PERCENT = 85
-BANDS = 24
 BAND_VALUES = 5
-SMALL_GROUP = 64
+#: Chance that two sets at the threshold have no band in common.
+MISS = 1e-6
+SMALL_GROUP = 16
 
-_FACTORS = mix(np.arange(1, BANDS * BAND_VALUES // 2 + 1, dtype=np.uint64)) | np.uint64(1)
+
+def bands_for(percent: int) -> int:
+    """Bands that a similarity needs; an even number, since permutations give two values each."""
+    return 2 * math.ceil(math.log(MISS) / math.log(1 - (percent / 100) ** BAND_VALUES) / 2 - 1e-9)
 
 
 def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -57,15 +64,16 @@ def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return out, offsets
 
 
-def band_keys(keys: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """One row of band keys for each text with shingles."""
+def band_keys(keys: np.ndarray, offsets: np.ndarray, count: int) -> np.ndarray:
+    """One row of `count` band keys for each text with shingles."""
     starts = offsets[:-1][np.diff(offsets) > 0]
-    values = np.empty((len(starts), 2 * len(_FACTORS)), np.uint64)
-    for i, factor in enumerate(_FACTORS if len(starts) else ()):
+    factors = mix(np.arange(1, count * BAND_VALUES // 2 + 1, dtype=np.uint64)) | np.uint64(1)
+    values = np.empty((len(starts), 2 * len(factors)), np.uint64)
+    for i, factor in enumerate(factors if len(starts) else ()):
         permuted = keys * factor
         values[:, 2 * i] = np.minimum.reduceat(permuted, starts)
         values[:, 2 * i + 1] = np.maximum.reduceat(permuted, starts)
-    bands = np.repeat(np.arange(BANDS, dtype=np.uint64)[None], len(starts), 0)
+    bands = np.repeat(np.arange(count, dtype=np.uint64)[None], len(starts), 0)
     for i in range(BAND_VALUES):
         bands = mix(bands + values[:, i::BAND_VALUES] * np.uint64(3))
     return bands.view(np.int64)
@@ -74,19 +82,19 @@ def band_keys(keys: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 _SKETCH = "id long, n_shingles long, set_key binary, bands array<long>"
 
 
-def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sketches(batches: Iterator[pa.RecordBatch], count: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch, "text"):
             keys, offsets = shingles(part.column("text"))
             sets = [np.unique(keys[a:b]) for a, b in zip(offsets[:-1], offsets[1:])]
             full = np.array([len(s) > 0 for s in sets])
-            at = np.concatenate([[0], np.cumsum(full * BANDS)]).astype(np.int32)
+            at = np.concatenate([[0], np.cumsum(full * count)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [
                     part.column("id"),
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([hashlib.md5(s).digest() if len(s) else None for s in sets], pa.binary()),
-                    pa.ListArray.from_arrays(pa.array(at), pa.array(band_keys(keys, offsets).ravel())),
+                    pa.ListArray.from_arrays(pa.array(at), pa.array(band_keys(keys, offsets, count).ravel())),
                 ],
                 ["id", "n_shingles", "set_key", "bands"],
             )
@@ -104,9 +112,9 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _comparable(a: str, b: str) -> Column:
+def _comparable(a: str, b: str, percent: int) -> Column:
     """Whether sets of these sizes can be similar at all."""
-    return F.least(a, b) * 100 >= F.greatest(a, b) * MIN_SIMILARITY_PERCENT
+    return F.least(a, b) * 100 >= F.greatest(a, b) * percent
 
 
 def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -115,35 +123,44 @@ def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) whose full sets are similar enough."""
     shared = F.size(F.array_intersect("set_a", "set_b"))
     union = F.size("set_a") + F.size("set_b") - shared
-    return _with_sets(pairs, sets).where(100 * shared >= MIN_SIMILARITY_PERCENT * union).select("a", "b")
-
+    return _with_sets(pairs, sets).where(100 * shared >= percent * union).select("a", "b")
 
-def _compared(spokes: DataFrame, sets: DataFrame) -> DataFrame:
-    """Every member a against its centre b: similar or not and, in large groups, how their sets differ.
 
-    Shingles that only the member has come first: other members rarely have them too.
-    """
+def _compared(spokes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Every member a against its centre b: similar or not and, in large groups, how their sets differ."""
     pairs = spokes.groupBy(F.col("id").alias("a"), "b").agg(F.max("crowd").alias("crowd"))
     new, gone = F.array_except("set_a", "set_b"), F.array_except("set_b", "set_a")
     union = F.size("set_b") + F.size("new")
     found = _with_sets(pairs, sets).select(
-        "a", "b", "crowd", "set_a", "set_b", F.sort_array(new).alias("new"), F.sort_array(gone).alias("gone")
+        "a", "b", "crowd", "set_a", "set_b", new.alias("new"), gone.alias("gone")
     )
     return found.select(
         "a",
         "b",
         F.size("set_a").alias("size"),
         F.size("set_b").alias("size_b"),
-        (100 * (F.size("set_a") - F.size("new")) >= MIN_SIMILARITY_PERCENT * union).alias("similar"),
+        (100 * (F.size("set_a") - F.size("new")) >= percent * union).alias("similar"),
         F.when(F.col("crowd") > SMALL_GROUP, F.concat("new", "gone")).alias("changes"),
     )
 
 
-def _sharing_changes(compared: DataFrame) -> DataFrame:
+def _rarest_first(rows: DataFrame) -> DataFrame:
+    """Rows with `changes` as (members, change) in the order of how many members of the centre have each.
+
+    A part that many members have in common is a change of all of them. It comes last, so
+    the few first changes hardly ever meet those of another member by chance.
+    """
+    each = rows.select("b", "a", F.explode("changes").alias("change"))
+    members = each.groupBy("b", "change").agg(F.count("*").alias("members"))
+    ordered = each.join(members, ["b", "change"]).groupBy("b", "a").agg(F.sort_array(F.collect_list(F.struct("members", "change"))).alias("changes"))
+    return rows.drop("changes").join(ordered, ["b", "a"])
+
+
+def _sharing_changes(compared: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) of different components that can be similar, among members of the same centre.
 
     `compared` has the component of each member and of its centre (component_b). Sets
@@ -153,7 +170,7 @@ def _sharing_changes(compared: DataFrame) -> DataFrame:
     lies among the first ones of each, in any order that is the same for both, and
     enough changes must follow it.
     """
-    gap, whole = 100 - MIN_SIMILARITY_PERCENT, 100 + MIN_SIMILARITY_PERCENT
+    gap, whole = 100 - percent, 100 + percent
     n = F.size("changes")
     shared = F.floor((whole * n - gap * (F.col("size") - F.col("size_b"))) / (2 * whole))
     least = F.ceil((whole * n - gap * (F.col("size") + F.col("size_b")) + whole - gap) / (2 * whole))
@@ -161,12 +178,14 @@ def _sharing_changes(compared: DataFrame) -> DataFrame:
     def first(rows: DataFrame, count: Column) -> DataFrame:
         changes = F.slice("changes", F.lit(1), F.greatest(count, F.lit(0)).cast("int"))
         place = rows.select("b", "a", "size", "component", n.alias("n"), F.posexplode(changes).alias("at", "change"))
-        return place.withColumn("left", F.col("n") - F.col("at"))
-
-    outsiders = compared.where("component != component_b")
-    crowds = outsiders.select("b").distinct()
-    x = first(outsiders, n - F.greatest(least, F.lit(1)) + 1).alias("x")
-    y = first(compared.join(crowds, "b", "left_semi"), n - shared).alias("y")
+        place = place.withColumn("left", F.col("n") - F.col("at")).where("change.members > 1")
+        return place.withColumn("change", F.col("change.change"))
+
+    crowds = compared.where("component != component_b").select("b").distinct()
+    # Read from both sides of the join.
+    ordered = stored(_rarest_first(compared.join(crowds, "b", "left_semi")), "changes")
+    x = first(ordered.where("component != component_b"), n - F.greatest(least, F.lit(1)) + 1).alias("x")
+    y = first(ordered, n - shared).alias("y")
     # The first change that two sets share has all the others after it.
     needed = F.expr(f"{whole} * (x.n + y.n) - {gap} * (x.size + y.size)")
     enough = 2 * whole * F.least("x.left", "y.left") >= needed
@@ -184,18 +203,18 @@ def _split(placed: DataFrame) -> DataFrame:
     return placed.join(found.where("lo < hi").select("band"), "band")
 
 
-def _across(groups: DataFrame) -> DataFrame:
+def _across(groups: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) of members of one group but different components."""
     x, y = groups.alias("x"), groups.alias("y")
     return (
         x.join(y, F.col("x.band") == F.col("y.band"))
         .where("x.component < y.component")
-        .where(_comparable("x.size", "y.size"))
+        .where(_comparable("x.size", "y.size", percent))
         .select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
     )
 
 
-def _linked(members: DataFrame, sets: DataFrame) -> DataFrame:
+def _linked(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Components (node, component) of all similar pairs among rows (band, id, size, crowd) that share a band."""
     # The member whose groups are the largest differs least from the others.
     weight = members.groupBy("id").agg(F.sum("crowd").alias("weight"))
@@ -206,7 +225,7 @@ def _linked(members: DataFrame, sets: DataFrame) -> DataFrame:
         .select("band", (-F.col("best.order")).alias("b"))
     )
     spokes = members.join(centre, "band").where("id != b")
-    compared = stored(_compared(spokes, sets), "compared")
+    compared = stored(_compared(spokes, sets, percent), "compared")
     links = compared.where("similar").select("a", "b")
     reached = stored(components(links), "components").toDF("node", "found")
 
@@ -216,15 +235,19 @@ def _linked(members: DataFrame, sets: DataFrame) -> DataFrame:
 
     small = _split(placed(members.where(F.col("crowd") <= SMALL_GROUP), "id", "component"))
     large = placed(placed(compared.where("changes IS NOT NULL"), "a", "component"), "b", "component_b")
-    pairs = _across(small).union(_sharing_changes(large)).distinct()
-    return components(links.union(_confirmed(pairs, sets)))
+    pairs = _across(small, percent).union(_sharing_changes(large, percent)).distinct()
+    return components(links.union(confirmed(pairs, sets, percent)))
 
 
-def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per document: id, n_shingles, component_id (the smallest id it can reach by links), kept."""
+def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: int = MIN_SIMILARITY_PERCENT) -> DataFrame:
+    """One row per document: id, n_shingles, component_id (the smallest id it can reach by links), kept.
+
+    percent: shared shingles per hundred of the union that make a link.
+    """
     ship_package(docs.sparkSession)
     texts = docs.select(F.col(f"`{doc_id}`").cast("long").alias("id"), F.col(f"`{text}`").alias("text"))
-    sketches = stored(texts.mapInArrow(_sketches, _SKETCH), "sketches")
+    bands = bands_for(percent)
+    sketches = stored(texts.mapInArrow(lambda batches: _sketches(batches, bands), _SKETCH), "sketches")
 
     distinct = stored(
         sketches.where("id IS NOT NULL AND set_key IS NOT NULL")
@@ -239,7 +262,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     # The ids grow with the corpus, so they are never broadcast.
     wanted = members.select("id").distinct().hint("merge")
     sets = stored(texts.join(wanted, "id", "left_semi").mapInArrow(_sets, "id long, shingles array<long>"), "shingles")
-    reached = _linked(members, sets)
+    reached = _linked(members, sets, percent)
 
     owner = stored(
         distinct.join(reached, distinct.id == reached.node, "left").select(
@@ -256,7 +279,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     )
 
 
-def keep_one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def keep_one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: int = MIN_SIMILARITY_PERCENT) -> DataFrame:
     """Documents without near-duplicates of a smaller id; rows that repeat an id all stay."""
-    dropped = near_duplicates(docs, doc_id, text).where("NOT kept").select(doc_id).distinct()
+    dropped = near_duplicates(docs, doc_id, text, percent).where("NOT kept").select(doc_id).distinct()
     return docs.join(dropped, doc_id, "left_anti").select(*docs.columns)
