@@ -28,8 +28,8 @@ def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
-    return near_duplicates.keep_one_of_each(docs)
+    """Keep one document of each group whose members share at least 0.8 of their shingles."""
+    return near_duplicates.keep_one_of_each(docs, percent=80)
 
 
 def passage_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
