@@ -16,6 +16,7 @@ score of a text without words.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -104,6 +105,14 @@ def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
+def _texts_with(bags: list[tuple[int, np.ndarray, np.ndarray]]) -> np.ndarray:
+    """How many texts have each bucket."""
+    texts = np.zeros(BUCKETS, np.int64)
+    for _, buckets, _ in bags:
+        texts[buckets] += 1
+    return texts
+
+
 def train(bags: list[tuple[int, np.ndarray, np.ndarray]], odds: float = 1.0, seed: int = 7) -> Model:
     """Fit embeddings and softmax together on (label, buckets, amounts).
 
@@ -113,12 +122,12 @@ def train(bags: list[tuple[int, np.ndarray, np.ndarray]], odds: float = 1.0, see
         only = bags[0][0] if bags else 0
         return Model(np.zeros(BUCKETS), 4.0 if only else -4.0)
     rng = np.random.default_rng(seed)
-    texts = np.bincount(np.concatenate([b for _, b, _ in bags]), minlength=BUCKETS)
+    texts = _texts_with(bags)
     used = np.flatnonzero((texts >= max(2, len(bags) / 100)) & (texts <= len(bags) / 2))
     rarity = np.log((len(bags) + 1) / (texts[used] + 1))
-    place = np.full(BUCKETS, -1)
+    place = np.full(BUCKETS, -1, np.int32)
     place[used] = np.arange(len(used))
-    bags = [(label, at[at >= 0], a[at >= 0] * rarity[at[at >= 0]]) for label, b, a in bags for at in [place[b]]]
+    bags = [(label, at[at >= 0], (a[at >= 0] * rarity[at[at >= 0]]).astype(np.float32)) for label, b, a in bags for at in [place[b]]]
     table = rng.normal(0, 0.01, (len(used), DIMENSIONS))
     softmax, bias = rng.normal(0, 1, (DIMENSIONS, 2)), np.zeros(2)
     seen_table, seen_softmax, seen_bias = np.full((len(used), 1), 1e-8), 1e-8, 1e-8
@@ -183,6 +192,9 @@ def gather(texts: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Sample:
     bags = rows.repartition(24, "id").mapInArrow(_bags, "label int, bucket array<int>, amount array<float>").toArrow()
     columns = [bags.column(k) for k in ("label", "bucket", "amount")]
     found = [(label.as_py(), b.values.to_numpy(), a.values.to_numpy()) for label, b, a in zip(*columns)]
+    # Buckets of a single text take up most of the memory and are never trained.
+    shared = _texts_with(found) > 1
+    found = [(label, b[shared[b]], a[shared[b]]) for label, b, a in found]
     return Sample(found, {r.label: r["count"] for r in known.groupBy("label").count().collect()})
 
 
@@ -194,7 +206,7 @@ def learn(real: Sample, extra: Sample | None = None) -> Model:
     found = real.bags + (extra.bags if extra else [])
     taken = [sum(label == k for label, _, _ in found) for k in (0, 1)]
     odds = (real.every[1] / taken[1]) / (real.every[0] / taken[0]) if all(taken) and len(real.every) == 2 else 1.0
-    return train(sorted(found, key=lambda x: (x[0], len(x[1]), x[1].tobytes())), odds)
+    return train(sorted(found, key=lambda x: (x[0], len(x[1]), zlib.crc32(x[1]), zlib.crc32(x[2]))), odds)
 
 
 def fit(texts: DataFrame, labels: DataFrame | None = None, sample: int = SAMPLE) -> Model:
