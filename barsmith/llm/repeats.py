@@ -1,15 +1,17 @@
-"""Remove passages that documents repeat from each other, by naming runs of words.
+"""Remove passages that documents repeat from each other, by recompression.
 
-Names grow in rounds: a word has a name, and each round names every pair of
-neighbouring runs, so that runs of 2, 4, 8, 16 and 32 words get names too. A name
-is a 64-bit hash of the pair it stands for; equal runs therefore get equal names
-in every document without an exchange, whatever surrounds them.
+A text starts as a sequence of symbols, one for each word. Each round first replaces
+every run of equal symbols by one symbol, then every pair whose left symbol has a set
+bit and whose right one has not. Names are hashes of what they stand for, and the bit
+is taken from the name, so equal passages are compressed alike in every document, but
+for a margin at both ends where the words around them matter.
 
-Names of 16 words reveal repeats: among the runs that fit into a window of 50
-words, the one with the smallest name is a landmark. It depends on the window
-alone, so two documents that share a window share its landmark. Only landmarks,
-about one in 18 words, are compared across the corpus. Windows around a shared
-landmark are then verified by their own names, each built from two names of 32 words.
+Each symbol keeps track of the words that it depends on. If they all lie in a window of
+50 words, the symbol arises wherever that window occurs. The window's landmark is such
+a symbol of the highest round, the one with the smallest name. In a window inside one
+long run no symbol is certain; it is its own landmark. Two documents that share a
+window therefore share its landmark, and only landmarks are compared across the corpus.
+Windows around a shared landmark are then verified by 128 bits of their own words.
 
 A window counts as repeated if its word sequence also starts in a document with a
 smaller id. All windows are judged on the input, not on what is left. Documents
@@ -22,6 +24,7 @@ Null texts have no words. Rows with a null id rank after all others.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -29,11 +32,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from barsmith.llm.words import Words, join_kept, mix, slices, split_words
+from barsmith.llm.words import Words, join_kept, mix, range_keys, slices, split_words
 from barsmith.runtime import ship_package, stored
 
 WINDOW = 50
-_LANDMARK = 16
 _LAST = (1 << 63) - 1
 
 
@@ -49,14 +51,76 @@ def run_names(names: np.ndarray, size: int) -> np.ndarray:
     return of
 
 
-def _spread(values: np.ndarray, size: int, pick: np.ufunc) -> np.ndarray:
-    """pick over each `size` consecutive values."""
-    length = 1
-    while 2 * length <= size:
-        values = pick(values[:-length], values[length:])
-        length *= 2
-    rest = size - length
-    return pick(values[:-rest], values[rest:]) if rest else values
+@dataclass
+class Symbols:
+    """Compressed texts; symbol i depends on the words since[i] up to, not including, upto[i]."""
+
+    name: np.ndarray
+    row: np.ndarray
+    since: np.ndarray
+    upto: np.ndarray
+    #: Index of each text's first word, and the number of words at the end.
+    first: np.ndarray
+
+    def merged(self, head: np.ndarray, name: np.ndarray, left: np.ndarray, right: np.ndarray) -> Symbols:
+        """New symbols that begin at `head` and depend on the symbols left to right.
+
+        Beyond either end of a text lies one word that no window holds.
+        """
+        row = self.row[head]
+        before, after = np.maximum(left, 0), np.minimum(right, len(self.row) - 1)
+        since = np.where((left >= 0) & (self.row[before] == row), self.since[before], self.first[row] - 1)
+        upto = np.where((right == after) & (self.row[after] == row), self.upto[after], self.first[row + 1] + 1)
+        return Symbols(name, row, since, upto, self.first)
+
+
+def _join_runs(symbols: Symbols) -> Symbols:
+    name, row = symbols.name, symbols.row
+    head = np.flatnonzero(np.append(True, (name[1:] != name[:-1]) | (row[1:] != row[:-1])))
+    size = np.diff(np.append(head, len(name)))
+    names = np.where(size > 1, mix(name[head] * np.uint64(3) + size.astype(np.uint64)), name[head])
+    return symbols.merged(head, names, head - 1, head + size)
+
+
+def _join_pairs(symbols: Symbols, bit: int) -> Symbols:
+    name, row = symbols.name, symbols.row
+    left = (name >> np.uint64(bit)) & np.uint64(1) == 1
+    joined = np.append(left[:-1] & ~left[1:] & (row[:-1] == row[1:]), False)
+    head = np.flatnonzero(~np.append(False, joined[:-1]))
+    pair = joined[head]
+    tail = head + pair
+    names = np.where(pair, mix(name[head] * np.uint64(5) + name[tail]), name[head])
+    # A symbol that stays alone does so because of its neighbour on the side where it could have joined.
+    return symbols.merged(head, names, head - (~pair & ~left[head]), tail + (~pair & left[head]))
+
+
+def recompress(keys: np.ndarray, first: np.ndarray, size: int) -> list[Symbols]:
+    """Texts of `size` words or more after each round, as long as some symbol depends on no more words than that."""
+    count = np.diff(first)
+    row = np.repeat(np.arange(len(count)), count)
+    at = np.flatnonzero(count[row] >= size)
+    symbols, rounds = Symbols(keys[at], row[at], at, at + 1, first), []
+    while len(at):
+        symbols = _join_pairs(_join_runs(symbols), len(rounds) % 64)
+        if (symbols.upto - symbols.since).min() > size:
+            break
+        rounds.append(symbols)
+    return rounds
+
+
+def _least(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Index of the first smallest value in each range; no range is empty."""
+    width, size = end - start, 1
+    best, found = np.arange(len(values)), np.empty(len(start), np.int64)
+    while True:
+        now = (width >= size) & (width < 2 * size)
+        a, b = best[start[now]], best[end[now] - size]
+        found[now] = np.where(values[b] < values[a], b, a)
+        if 2 * size > width.max(initial=0):
+            return found
+        a, b = best[:-size], best[size:]
+        best = np.where(values[b] < values[a], b, a)
+        size *= 2
 
 
 def _window_starts(words: Words, size: int) -> np.ndarray:
@@ -65,17 +129,24 @@ def _window_starts(words: Words, size: int) -> np.ndarray:
     return words.row[:n] == words.row[size - 1 :] if n > 0 else np.zeros(0, bool)
 
 
-def landmarks(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Word index and name of each landmark."""
-    valid = _window_starts(words, size)
-    if not valid.any():
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    names = run_names(words.keys(), _LANDMARK)
-    reach = size - _LANDMARK + 1
-    least = np.where(valid, _spread(names, reach, np.minimum), np.uint64(0))
-    edge = np.zeros(reach - 1, np.uint64)
-    at = np.flatnonzero(_spread(np.concatenate([edge, least, edge]), reach, np.maximum) == names)
-    return at, names[at]
+def landmarks(words: Words, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First word, number of words and name of the passage that each landmark depends on."""
+    open_windows = np.flatnonzero(_window_starts(words, size))
+    if not len(open_windows):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    keys, found = words.keys(), []
+    for symbols in reversed(recompress(keys, words.first, size)):
+        start = np.searchsorted(symbols.since, open_windows)
+        end = np.searchsorted(symbols.upto, open_windows + size, "right")
+        certain = end > start
+        mark = np.unique(_least(symbols.name, start[certain], end[certain]))
+        found.append((symbols.since[mark], symbols.upto[mark]))
+        open_windows = open_windows[~certain]
+    found.append((open_windows, open_windows + size))
+    names = np.concatenate([range_keys(keys, since, upto) for since, upto in found])
+    since, upto = (np.concatenate(ends) for ends in zip(*found))
+    order = np.argsort(since, kind="stable")
+    return since[order], (upto - since)[order], names[order]
 
 
 def _listed(at: np.ndarray, row: np.ndarray, rows: int, values: np.ndarray) -> pa.Array:
@@ -93,15 +164,16 @@ def _marks(size: int):
         for batch in batches:
             for part in slices(batch, "text"):
                 words = split_words(part.column("text"))
-                at, names = landmarks(words, size)
+                at, span, names = landmarks(words, size)
                 inside = pa.array(at - words.first[words.row[at]], pa.int32())
                 yield pa.RecordBatch.from_arrays(
                     [
                         *(part.column(k) for k in ("rank", "text_key", "text_check")),
                         _listed(at, words.row, part.num_rows, inside),
+                        _listed(at, words.row, part.num_rows, pa.array(span, pa.int32())),
                         _listed(at, words.row, part.num_rows, pa.array(names.view(np.int64))),
                     ],
-                    ["rank", "text_key", "text_check", "at", "name"],
+                    ["rank", "text_key", "text_check", "at", "span", "name"],
                 )
 
     return marks
@@ -114,44 +186,46 @@ def _windows(size: int):
                 words = split_words(part.column("text"))
                 valid = _window_starts(words, size)
                 marks = part.column("marks")
-                mark = marks.flatten().to_numpy() + np.repeat(words.first[:-1], marks.value_lengths().to_numpy())
+                at, span = (a.to_numpy() for a in marks.flatten().flatten())
+                at = at + np.repeat(words.first[:-1], marks.value_lengths().to_numpy())
                 near = np.zeros(len(words.row) + 1, np.int64)
-                np.add.at(near, np.maximum(mark - (size - _LANDMARK), 0), 1)
-                np.add.at(near, mark + 1, -1)
+                np.add.at(near, np.maximum(at + span - size, 0), 1)
+                np.add.at(near, at + 1, -1)
                 at = np.flatnonzero(valid & (np.cumsum(near)[: len(valid)] > 0))
-                names = run_names(words.keys(), size)[at] if len(at) else np.zeros(0, np.uint64)
                 row = words.row[at]
+                # Two independent keys of every word give two of every window.
+                names = [run_names(range_keys(data, words.start, words.end), size) for data in (words.data, ~words.data)]
                 yield pa.RecordBatch.from_arrays(
                     [
                         *(part.column(k).take(pa.array(row)) for k in ("rank", "text_key")),
                         pa.array(at - words.first[row], pa.int32()),
-                        pa.array(names.view(np.int64)),
+                        *(pa.array(n[at].view(np.int64)) for n in names),
                     ],
-                    ["rank", "text_key", "at", "name"],
+                    ["rank", "text_key", "at", "name", "check"],
                 )
 
     return windows
 
 
-def _shared(rows: DataFrame) -> DataFrame:
+def _shared(rows: DataFrame, *name: str) -> DataFrame:
     """Names found in at least two documents, with the smallest rank."""
-    found = rows.groupBy("name").agg(F.min("rank").alias("least"), F.max("rank").alias("most"))
-    return found.where("least < most").select("name", "least")
+    found = rows.groupBy(*name).agg(F.min("rank").alias("least"), F.max("rank").alias("most"))
+    return found.where("least < most").select(*name, "least")
 
 
 def repeated_windows(docs: DataFrame, marked: DataFrame, size: int = WINDOW) -> DataFrame:
     """Rows (rank, text_key, starts): word indices where repeated windows of a document start.
 
     `docs` has the columns rank, text_key, text; `marked` one row (rank, text_key,
-    at, name) for each landmark of the documents to compare.
+    at, span, name) for each landmark of the documents to compare.
     """
     candidates = (
-        marked.join(_shared(marked), "name").groupBy("rank", "text_key").agg(F.collect_list("at").alias("marks"))
+        marked.join(_shared(marked, "name"), "name").groupBy("rank", "text_key").agg(F.collect_list(F.struct("at", "span")).alias("marks"))
     )
     rows = docs.join(candidates, ["rank", "text_key"])
-    found = stored(rows.mapInArrow(_windows(size), "rank long, text_key long, at int, name long"), "windows")
+    found = stored(rows.mapInArrow(_windows(size), "rank long, text_key long, at int, name long, check long"), "windows")
     return (
-        found.join(_shared(found), "name")
+        found.join(_shared(found, "name", "check"), ["name", "check"])
         .where("least < rank")
         .groupBy("rank", "text_key")
         .agg(F.collect_list("at").alias("starts"))
@@ -179,7 +253,7 @@ def remove_repeats(
     listed = docs.select(*(c.alias(k) for k, c in keys.items()), body.alias("text"))
     sketch = stored(
         listed.mapInArrow(
-            _marks(size), "rank long, text_key long, text_check long, at array<int>, name array<long>"
+            _marks(size), "rank long, text_key long, text_check long, at array<int>, span array<int>, name array<long>"
         ),
         "landmarks",
     )
@@ -187,7 +261,7 @@ def remove_repeats(
     marked = (
         sketch.where(F.size("at") > 0)
         .join(owners, ["text_key", "text_check", "rank"], "left_semi")
-        .select("rank", "text_key", F.explode(F.arrays_zip("at", "name")).alias("mark"))
+        .select("rank", "text_key", F.explode(F.arrays_zip("at", "span", "name")).alias("mark"))
         .select("rank", "text_key", "mark.*")
     )
     starts = repeated_windows(listed.select("rank", "text_key", "text"), marked, size)

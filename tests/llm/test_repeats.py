@@ -5,9 +5,12 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from barsmith.llm.repeats import drop_repeats, remove_repeats
+from barsmith.llm.repeats import drop_repeats, landmarks, recompress, remove_repeats
+from barsmith.llm.words import split_words
 
 
 def removed(docs, size):
@@ -54,3 +57,36 @@ def test_odd_ids(spark):
     got = sorted((r.doc_id or 0, r.repeats.n_removed) for r in remove_repeats(docs).collect())
     assert got == [(0, 60), (3, 0), (3, 0), (4, 60)]
     assert remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_each_round_shortens_the_texts():
+    rng = random.Random(4)
+    words = split_words(pa.array([" ".join(f"w{rng.randrange(99)}" for _ in range(3000)), "short text", "same " * 500]))
+    sizes = [len(r.name) for r in recompress(words.keys(), words.first, 50)]
+    assert len(sizes) > 3 and all(b < 0.9 * a for a, b in zip([3500, *sizes], sizes))
+
+
+@pytest.mark.parametrize("size", [5, 50])
+def test_a_window_has_the_same_landmark_wherever_it_stands(size):
+    rng = random.Random(size)
+    for _ in range(150):
+        shared = [rng.choice("aab") if rng.random() < 0.7 else f"w{rng.randrange(9)}" for _ in range(size)]
+        around = lambda: [rng.choice([*"aab", shared[0], shared[-1]]) for _ in range(rng.choice([0, 0, 1, 5, 80]))]
+        found = []
+        for _ in range(2):
+            before = around()
+            words = split_words(pa.array(["x y", " ".join(before + shared + around()), "a a a"]))
+            at, span, names = landmarks(words, size)
+            inside = (at >= 2 + len(before)) & (at + span <= 2 + len(before) + size)
+            found.append(set(zip(at[inside] - len(before), span[inside], names[inside])))
+        assert found[0] & found[1]
+
+
+def test_long_runs_and_very_long_texts(spark):
+    rng = random.Random(6)
+    long = " ".join(f"w{rng.randrange(10**6)}" for _ in range(200_000))
+    texts = ["a " * 70, "b " + "a " * 49, "b " + "a " * 55 + "c", "a b " * 60, "b a " * 25, long, "start " + long[: len(long) // 2], None]
+    docs = list(enumerate(texts))
+    table = spark.createDataFrame(docs, "doc_id long, text string")
+    expected = [(i, n, gone) for i, n, gone, _ in removed(docs, 50)]
+    assert sorted((r.doc_id, r.repeats.n_words, r.repeats.n_removed) for r in remove_repeats(table).collect()) == expected
