@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -131,27 +131,30 @@ def pieces(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndar
     return data, start, np.append(start[1:], len(data)), np.searchsorted(start, offsets)
 
 
-_memory: dict[tuple[str, str], dict[int, bytes]] = {}
+_memory: dict[str, dict[int, bytes]] = {}
 
 
-def encode(
-    texts: pa.Array, name: str, kind: str = "library", encoder: Callable[[str, list[str]], list[np.ndarray]] = encode_pieces
-) -> tuple[np.ndarray, np.ndarray]:
-    """Ids of all texts and each text's position in them; memory is kept per name and kind."""
-    data, start, end, first = pieces(texts)
-    keys, at, index = np.unique(range_keys(data, start, end), return_index=True, return_inverse=True)
-    known = _memory.setdefault((name, kind), {})
+def remembered(name: str, keys: np.ndarray, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of the pieces data[start:end] with distinct keys, joined, and each piece's position in them."""
+    known = _memory.setdefault(name, {})
     if len(known) > REMEMBERED:
         known.clear()
     wanted = keys.tolist()
     new = [i for i, key in enumerate(wanted) if key not in known]
     if new:
-        words = [data[start[i] : end[i]].tobytes().decode("utf-8", "replace") for i in at[new]]
-        for i, ids in zip(new, encoder(name, words)):
+        words = [data[start[i] : end[i]].tobytes().decode("utf-8", "replace") for i in new]
+        for i, ids in zip(new, encode_pieces(name, words)):
             known[wanted[i]] = ids.tobytes()
     runs = [known[key] for key in wanted]
     offsets = np.concatenate([[0], np.cumsum(np.fromiter(map(len, runs), np.int64, len(runs)) // 4)])
-    ids, ends = take_runs(np.frombuffer(b"".join(runs), np.int32), offsets, index)
+    return np.frombuffer(b"".join(runs), np.int32), offsets
+
+
+def encode(texts: pa.Array, name: str) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of all texts and each text's position in them."""
+    data, start, end, first = pieces(texts)
+    keys, at, index = np.unique(range_keys(data, start, end), return_index=True, return_inverse=True)
+    ids, ends = take_runs(*remembered(name, keys, data, start[at], end[at]), index)
     return ids, ends[first]
 
 

@@ -5,9 +5,10 @@ from __future__ import annotations
 import os
 import random
 
+import numpy as np
 from tokenizers import Tokenizer
 
-from barsmith.llm.lexicon import Lexicon, compile_lexicon, encode_and_decode, minimal_automaton
+from barsmith.llm.lexicon import Lexicon, compile_lexicon, encode_and_decode, frequent_words, minimal_automaton
 
 FILE = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
 
@@ -19,15 +20,39 @@ def test_endings_are_shared():
     assert len(keys) == 4 + 2 + 3 + 2 + 3 and final.sum() == 2
 
 
+def looked_up(lexicon, words):
+    """Ids of each word by the automaton alone, or None."""
+    length = np.array([len(w.encode()) for w in words])
+    numbers = lexicon.numbers(np.frombuffer("".join(words).encode(), np.uint8), np.cumsum(length) - length, length)
+    return [lexicon.ids[lexicon.offsets[n] : lexicon.offsets[n + 1]].tolist() if n >= 0 else None for n in numbers]
+
+
 def test_numbers(tmp_path):
-    compile_lexicon(FILE, str(tmp_path / "words.npy"))
-    lexicon = Lexicon(str(tmp_path / "words.npy"))
+    listed = ["the", "house", "water", "unwaterhousely", "Straßenbahn", "日本語", "it's", "3.14"]
+    compile_lexicon(listed, FILE, str(tmp_path / "words.npy"))
+    model = Tokenizer.from_file(FILE)
+    found = looked_up(Lexicon(str(tmp_path / "words.npy")), [*listed, "qqqqzzz", "", "hous", "t", "houses"])
+    assert found == [model.encode(w).ids for w in listed] + [None] * 5
+    assert len(found[3]) > 1 and len(found[5]) > 1
+    compile_lexicon([], FILE, str(tmp_path / "none.npy"))
+    assert looked_up(Lexicon(str(tmp_path / "none.npy")), ["the", ""]) == [None, None]
+
+
+def test_frequent_words_are_counted_over_all_texts(spark):
+    texts = ["ünï " * 9 + "rare", "\n The the", None, "", "the  ünï\tThe", "x" * 65 + " " + "x" * 65]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string").repartition(3)
+    assert sorted(frequent_words(docs)) == ["The", "the", "ünï"]
+    assert frequent_words(docs, limit=2) == ["ünï"]
+    assert frequent_words(docs.limit(0)) == []
+
+
+def test_very_long_and_repeated_texts(spark):
+    rng = random.Random(5)
+    long = " ".join("".join(rng.choices("aeiouß日", k=rng.randrange(1, 9))) for _ in range(150_000))
+    docs = spark.createDataFrame([(None, long), (1, long), (1, "a" * 3000), (1, "a" * 3000)], "doc_id long, text string")
     model = Tokenizer.from_file(FILE)
-    words = ["the", "house", "qqqqzzz", "", "hous", "water", "t"]
-    for word, n in zip(words, lexicon.numbers([w.encode() for w in words])):
-        if n >= 0:
-            assert lexicon.ids[lexicon.offsets[n] : lexicon.offsets[n + 1]].tolist() == model.encode(word).ids
-    assert [n >= 0 for n in lexicon.numbers([b"the", b"house", b"qqqqzzz", b""])] == [True, True, False, False]
+    rows = encode_and_decode(docs, FILE).collect()
+    assert len(rows) == 4 and all(r.tokens.ids == model.encode(r.text, add_special_tokens=False).ids for r in rows)
 
 
 def test_texts_encode_and_decode_as_whole_texts_do(spark):
