@@ -36,6 +36,9 @@ from barsmith.llm.words import Words, join_kept, mix, range_keys, slices, split_
 from barsmith.runtime import ship_package, stored
 
 WINDOW = 50
+#: Rounds of compression. Symbols of later rounds depend on more words, so fewer of them fit
+#: into a window, neighbouring windows share a landmark less often, and more are compared.
+ROUNDS = 3
 _LAST = (1 << 63) - 1
 
 
@@ -94,14 +97,14 @@ def _join_pairs(symbols: Symbols, bit: int) -> Symbols:
     return symbols.merged(head, names, head - (~pair & ~left[head]), tail + (~pair & left[head]))
 
 
-def recompress(keys: np.ndarray, first: np.ndarray, size: int) -> list[Symbols]:
-    """Texts of `size` words or more after each round, as long as some symbol depends on no more words than that."""
+def recompress(keys: np.ndarray, first: np.ndarray, size: int, limit: int = ROUNDS) -> list[Symbols]:
+    """Texts of `size` words or more after each round, while some symbol depends on no more words than that."""
     count = np.diff(first)
     row = np.repeat(np.arange(len(count)), count)
     at = np.flatnonzero(count[row] >= size)
     symbols, rounds = Symbols(keys[at], row[at], at, at + 1, first), []
-    while len(at):
-        symbols = _join_pairs(_join_runs(symbols), len(rounds) % 64)
+    while len(at) and len(rounds) < limit:
+        symbols = _join_pairs(_join_runs(symbols), len(rounds))
         if (symbols.upto - symbols.since).min() > size:
             break
         rounds.append(symbols)

@@ -62,7 +62,7 @@ def test_odd_ids(spark):
 def test_each_round_shortens_the_texts():
     rng = random.Random(4)
     words = split_words(pa.array([" ".join(f"w{rng.randrange(99)}" for _ in range(3000)), "short text", "same " * 500]))
-    sizes = [len(r.name) for r in recompress(words.keys(), words.first, 50)]
+    sizes = [len(r.name) for r in recompress(words.keys(), words.first, 50, 9)]
     assert len(sizes) > 3 and all(b < 0.9 * a for a, b in zip([3500, *sizes], sizes))
 
 
