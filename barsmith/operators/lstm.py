@@ -17,18 +17,19 @@ the data is partitioned.
 
 Spark side: rows are range-partitioned by ticker and each task fits every
 ticker of its partition (``mapInPandas``); a partition holds whole tickers,
-each bounded by its number of days. The NumPy kernel advances all of them in
-lockstep along a leading batch axis (shorter series are masked), which
-amortises Python overhead over many tickers. The arithmetic of one ticker
+each bounded by its number of days. The NumPy kernel advances up to 128 of them
+in lockstep (shorter series drop out), which amortises Python overhead over
+many tickers. The arithmetic of one ticker
 never mixes with another's, so the partitioning does not change a ticker's
 result.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
 import zlib
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -57,14 +58,30 @@ _B_HH = slice(_B_IH.stop, _B_IH.stop + GATES)
 _W_OUT = slice(_B_HH.stop, _B_HH.stop + HIDDEN)
 _B_OUT = _W_OUT.stop
 N_PARAMS = _B_OUT + 1
-# Where the parameters that gradients reach lie: input weights by feature, biases, the head.
-_LEARNED = np.concatenate(
-    [np.arange(N_PARAMS)[_W_IH].reshape(GATES, INPUTS).T.ravel(), np.arange(_B_IH.start, N_PARAMS)]
-)
+
+def _learned() -> np.ndarray:
+    """Where the parameters that gradients reach lie: input weights by feature, biases, the head.
+
+    A row is trained from zero state, so the forget gate and the recurrent weights have no
+    part in its output. The other gates come in the order i, o, g.
+    """
+    at, gates = np.arange(N_PARAMS), np.arange(GATES).reshape(4, HIDDEN)[[0, 3, 2]].ravel()
+    by_feature = at[_W_IH].reshape(GATES, INPUTS)[gates].T
+    return np.concatenate([by_feature.ravel(), at[_B_IH][gates], at[_B_HH][gates], at[_W_OUT], [_B_OUT]])
+
+
+_LEARNED = _learned()
+_DECAYING = np.setdiff1d(np.arange(N_PARAMS), _LEARNED)
 
 ADAM_BETAS = (0.9, 0.999)
 ADAM_EPS = 1e-8
 FLUSH_BELOW = 1e-150
+#: Weights below this are as good as zero: no output changes in its last digit.
+NEGLIGIBLE = 1e-24
+#: Models trained in lockstep; their parameters and moments then fit a core's cache.
+MODELS_AT_ONCE = 128
+#: Padded rows of such a batch, at most, unless one model alone has more; bounds a task's memory.
+ROWS_AT_ONCE = 1 << 21
 
 MODEL_SCHEMA = StructType(
     [
@@ -129,35 +146,75 @@ def run_sequences(p: np.ndarray, x: np.ndarray, lengths: np.ndarray, carry_state
     """Model output after every step of each batch row's sequence.
 
     ``p`` (B, N_PARAMS), ``x`` (B, T, 2) padded, ``lengths`` (B,). With
-    ``carry_state=False`` each step starts from zero state.
+    ``carry_state=False`` each step starts from zero state. Outputs past a
+    sequence's length mean nothing.
     """
-    bsz, steps, _ = x.shape
     _, w_hh, _, _, w_out, b_out = _blocks(p)
-    drive = _input_drive(p, x)
-    out = np.zeros((bsz, steps))
     if not carry_state:
-        gates = np.tanh(drive * _GATE_SCALE) * _GATE_SCALE + _GATE_SHIFT
+        gates = np.tanh(_input_drive(p, x) * _GATE_SCALE) * _GATE_SCALE + _GATE_SHIFT
         c = gates[:, :, :HIDDEN] * gates[:, :, 2 * HIDDEN : 3 * HIDDEN]
         h = gates[:, :, 3 * HIDDEN :] * np.tanh(c)
         return np.einsum("btk,bk->bt", h, w_out) + b_out[:, None]
-    scale, shift = _GATE_SCALE, _GATE_SHIFT
-    h = np.zeros((bsz, HIDDEN))
-    c = np.zeros((bsz, HIDDEN))
-    hs = np.zeros((bsz, steps, HIDDEN))
-    shortest = int(lengths.min()) if bsz else 0
-    for t in range(steps):
-        z = drive[:, t] + np.matmul(w_hh, h[:, :, None])[:, :, 0]
-        gates = np.tanh(z * scale) * scale + shift
-        c_new = gates[:, HIDDEN : 2 * HIDDEN] * c + gates[:, :HIDDEN] * gates[:, 2 * HIDDEN : 3 * HIDDEN]
-        h_new = gates[:, 3 * HIDDEN :] * np.tanh(c_new)
-        if t < shortest:
-            c, h = c_new, h_new
-        else:
-            live = (t < lengths)[:, None]
-            c = np.where(live, c_new, c)
-            h = np.where(live, h_new, h)
-        hs[:, t] = h
-    return np.einsum("btk,bk->bt", hs, w_out) + b_out[:, None]
+    out = np.zeros(x.shape[:2])
+    feeds_back = np.abs(w_hh).max(axis=(1, 2)) > NEGLIGIBLE
+    for rows, run in ((feeds_back, _run_recurrent), (~feeds_back, _run_gated)):
+        # Longest first, so that the sequences still running lead the batch.
+        at = np.flatnonzero(rows)
+        at = at[np.argsort(-lengths[at], kind="stable")]
+        if len(at):
+            out[at] = run(p[at], x[at], lengths[at])
+    return out
+
+
+def _run_recurrent(p: np.ndarray, x: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """``run_sequences`` step by step, for sequences ordered from long to short."""
+    _, w_hh, _, _, w_out, b_out = _blocks(p)
+    out = np.zeros(x.shape[:2])
+    h, c = np.zeros((len(p), HIDDEN)), np.zeros((len(p), HIDDEN))
+    running = len(p)
+    for t in range(int(lengths[0])):
+        while lengths[running - 1] <= t:
+            running -= 1
+        k = slice(running)
+        z = _input_drive(p[k], x[k, t : t + 1])[:, 0] + np.matmul(w_hh[k], h[k, :, None])[:, :, 0]
+        gates = np.tanh(z * _GATE_SCALE) * _GATE_SCALE + _GATE_SHIFT
+        c = gates[:, HIDDEN : 2 * HIDDEN] * c[k] + gates[:, :HIDDEN] * gates[:, 2 * HIDDEN : 3 * HIDDEN]
+        h = gates[:, 3 * HIDDEN :] * np.tanh(c)
+        out[k, t] = np.einsum("bk,bk->b", h, w_out[k]) + b_out[k]
+    return out
+
+
+def _run_gated(p: np.ndarray, x: np.ndarray, lengths: np.ndarray, steps_at_once: int = 8) -> np.ndarray:
+    """``_run_recurrent`` for models without recurrent weights: only the cell state links their steps.
+
+    The gates of several steps are then evaluated together, with the batch as the last axis.
+    """
+    w_ih, _, b_ih, b_hh, w_out, b_out = _blocks(p)
+    first, second, bias = (np.ascontiguousarray((w * _GATE_SCALE).T) for w in (w_ih[:, :, 0], w_ih[:, :, 1], b_ih + b_hh))
+    head = np.ascontiguousarray(w_out.T)
+    x = np.ascontiguousarray(x.transpose(1, 2, 0))
+    out = np.zeros((x.shape[0], len(p)))
+    c = np.zeros((HIDDEN, len(p)))
+    scale, shift = _GATE_SCALE[:, None], _GATE_SHIFT[:, None]
+    for t in range(0, int(lengths[0]), steps_at_once):
+        k = slice(int((lengths > t).sum()))
+        now = x[t : t + steps_at_once, :, None, k]
+        gates = now[:, 0] * first[:, k]
+        gates += now[:, 1] * second[:, k]
+        gates += bias[:, k]
+        np.tanh(gates, out=gates)
+        gates *= scale
+        gates += shift
+        cells = gates[:, :HIDDEN] * gates[:, 2 * HIDDEN : 3 * HIDDEN]
+        c = c[:, k]
+        for forget, cell in zip(gates[:, HIDDEN : 2 * HIDDEN], cells):
+            cell += forget * c
+            c = cell
+        h = np.tanh(cells)
+        h *= gates[:, 3 * HIDDEN :]
+        h *= head[:, k]
+        out[t : t + steps_at_once, k] = h.sum(axis=1) + b_out[k]
+    return out.T
 
 
 def _rmse(pred: np.ndarray, y: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -167,36 +224,48 @@ def _rmse(pred: np.ndarray, y: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         return np.sqrt(sq.sum(axis=1) / lengths)
 
 
-def _recurrent_after(weights: np.ndarray, updates: np.ndarray, lr: float, weight_decay: float) -> np.ndarray:
-    """The recurrent weights of each row after the given numbers of updates: (rows, counts, weights).
-
-    Training rows start from zero state, so no gradient reaches these weights: they only
-    decay, the same way whatever the data. Models that start alike share the work.
-    """
+def _decay(w: np.ndarray, lr: float, weight_decay: float) -> Iterator[np.ndarray]:
+    """Weights without a gradient after 1, 2, 3... updates: they only decay."""
     beta1, beta2 = ADAM_BETAS
-    w, start = np.unique(weights, axis=0, return_inverse=True)
-    start = start.ravel()
+    w = w.copy()
     m, v = np.zeros_like(w), np.zeros_like(w)
-    out = np.zeros((*updates.shape, w.shape[1]))
-    wanted: dict[int, list[tuple[int, int]]] = {}
-    for (row, column), count in np.ndenumerate(updates):
-        wanted.setdefault(int(count), []).append((row, column))
-    for row, column in wanted.get(0, ()):
-        out[row, column] = w[start[row]]
-    for count in range(1, max(wanted, default=0) + 1):
+    for count in itertools.count(1):
         grad = w * weight_decay
-        m += (grad - m) * (1.0 - beta1)
-        v += (grad * grad - v) * (1.0 - beta2)
-        w -= m / (np.sqrt(v) / np.sqrt(1.0 - beta2**count) + ADAM_EPS) * (lr / (1.0 - beta1**count))
-        for row, column in wanted.get(count, ()):
-            out[row, column] = w[start[row]]
-        if count % 128 == 0:
-            # The weights shrink geometrically; flush them to zero long before they reach
-            # subnormal floats, whose arithmetic is very slow.
-            for a in (w, m, v):
-                a[np.abs(a) < FLUSH_BELOW] = 0.0
-            if not (w.any() or m.any()):
-                break
+        m *= beta1
+        m += grad * (1.0 - beta1)
+        grad *= grad
+        grad *= 1.0 - beta2
+        v *= beta2
+        v += grad
+        np.sqrt(v, out=grad)
+        grad *= 1.0 / math.sqrt(1.0 - beta2**count)
+        grad += ADAM_EPS
+        np.divide(m, grad, out=grad)
+        grad *= lr / (1.0 - beta1**count)
+        w -= grad
+        yield w
+
+
+def _decayed(weights: np.ndarray, updates: np.ndarray, lr: float, weight_decay: float) -> np.ndarray:
+    """Weights that no gradient reaches, after the given numbers of updates: (rows, counts, weights).
+
+    The largest weight lasts longest. Once it is negligible all are, and they count as zero.
+    """
+    out = np.zeros((*updates.shape, weights.shape[1]))
+    largest = np.abs(weights).max(initial=0.0, keepdims=True)[0]
+    most = int(updates.max(initial=0))
+    lasting = next((k for k, w in enumerate(_decay(largest, lr, weight_decay), 1) if k >= most or abs(w[0]) < NEGLIGIBLE), 0)
+    if most <= lasting:
+        lasting = most + 1
+    out[updates == 0] = weights[np.nonzero(updates == 0)[0]]
+    # Few models at a time, to stay within a core's cache.
+    for k in range(0, len(weights), 16):
+        counts, rows = updates[k : k + 16], weights[k : k + 16]
+        wanted = set(counts[(counts > 0) & (counts < lasting)].tolist())
+        for count, w in zip(range(1, max(wanted, default=0) + 1), _decay(rows, lr, weight_decay)):
+            if count in wanted:
+                row, column = np.nonzero(counts == count)
+                out[k + row, column] = w[row]
     return out
 
 
@@ -215,84 +284,110 @@ def train(
     Each row update treats its row as a length-1 sequence from zero state. Models are ordered
     by their number of rows, so those that are done with an epoch cost nothing while longer
     ones go on. ``after_epoch`` gets the epoch and the parameters so far.
+
+    Models lie along the last axis and every operation works in place, so that a batch of
+    ``MODELS_AT_ONCE`` stays in a core's cache.
     """
     order = np.argsort(-n, kind="stable")
-    x, y, n = x[order], y[order], n[order].astype(np.int64)
-    learned = p[order][:, _LEARNED]
+    n = n[order].astype(np.int64)
+    x, y = np.ascontiguousarray(x[order].transpose(1, 2, 0)), np.ascontiguousarray(y[order].T)
+    learned = np.ascontiguousarray(p[order][:, _LEARNED].T)
     snapshots = np.arange(1, epochs + 1) if after_epoch else np.array([epochs])
-    recurrent = _recurrent_after(p[order][:, _W_HH], n[:, None] * snapshots[None, :], lr, weight_decay)
+    decayed = _decayed(p[order][:, _DECAYING], n[:, None] * snapshots[None, :], lr, weight_decay)
 
     def whole(at: int) -> np.ndarray:
         out = np.empty_like(p)
         sorted_p = np.empty_like(p)
-        sorted_p[:, _LEARNED] = learned
-        sorted_p[:, _W_HH] = recurrent[:, at]
+        sorted_p[:, _LEARNED] = learned.T
+        sorted_p[:, _DECAYING] = decayed[:, at]
         out[order] = sorted_p
         return out
 
+    # Adam's averages are kept as plain decaying sums; their factors and the corrections of
+    # their bias are in the step size and in epsilon, which depend on the number of updates.
     beta1, beta2 = ADAM_BETAS
-    m, v, grad, full, tmp = (np.zeros_like(learned) for _ in range(5))
-    longest = int(n.max()) if len(n) else 0
+    longest = int(n.max(initial=0))
+    counts = np.maximum(np.arange(epochs * longest + 1, dtype=np.float64), 1.0)
+    root = np.sqrt((1.0 - beta2) / (1.0 - beta2**counts))
+    step_size = lr * (1.0 - beta1) / (1.0 - beta1**counts) / root
+    epsilon = ADAM_EPS / root
+    m, v = np.zeros_like(learned), np.zeros_like(learned)
+    size = 3 * HIDDEN
     live = [int((n > t).sum()) for t in range(longest)]
-    counts = np.arange(epochs * max(longest, 1) + 1, dtype=np.float64)
-    counts[0] = 1.0
-    step_size = lr / (1.0 - beta1**counts)
-    inv_bc2 = 1.0 / np.sqrt(1.0 - beta2**counts)
-    slope = np.full(GATES, 0.25)
-    slope[2 * HIDDEN : 3 * HIDDEN] = 1.0
-    gate_grad = np.zeros((len(n), GATES))
-    # Blocks of the learned parameters: input weights by feature, two biases, the head.
-    x1, x2, b1, b2, out = (slice(k * GATES, (k + 1) * GATES) for k in range(5))
-    out = slice(out.start, out.start + HIDDEN)
     for epoch in range(epochs):
+        k, w, mk, vk = 0, learned[:, :0], m[:, :0], v[:, :0]
         for t in range(longest):
-            k = live[t]
-            w = learned[:k]
-            first, second = x[:k, t, 0, None], x[:k, t, 1, None]
-            z = w[:, x1] * first
-            z += w[:, x2] * second
-            z += w[:, b1]
-            z += w[:, b2]
-            th = np.tanh(z * _GATE_SCALE)
-            gates = th * _GATE_SCALE + _GATE_SHIFT
-            i = gates[:, :HIDDEN]
-            g = gates[:, 2 * HIDDEN : 3 * HIDDEN]
-            o = gates[:, 3 * HIDDEN :]
-            tc = np.tanh(i * g)
-            h = o * tc
-            d = 2.0 * (np.einsum("bk,bk->b", w[:, out], h) + w[:, -1] - y[:k, t])
-            dh = d[:, None] * w[:, out]
-            dc = dh * o * (1.0 - tc * tc)
-            dz = gate_grad[:k]
-            dz[:, :HIDDEN] = dc * g
-            dz[:, 2 * HIDDEN : 3 * HIDDEN] = dc * i
-            dz[:, 3 * HIDDEN :] = dh * tc
-            dz = dz * ((1.0 - th * th) * slope)
-            gr = grad[:k]
-            np.multiply(dz, first, out=gr[:, x1])
-            np.multiply(dz, second, out=gr[:, x2])
-            gr[:, b1] = dz
-            gr[:, b2] = dz
-            np.multiply(h, d[:, None], out=gr[:, out])
-            gr[:, -1] = d
-            # Adam with L2 decay, in place.
-            f, s = full[:k], tmp[:k]
+            if live[t] != k:
+                # Whole blocks of memory are much faster than the leading columns of wider ones.
+                learned[:, :k], m[:, :k], v[:, :k] = w, mk, vk
+                k = live[t]
+                w, mk, vk = (np.ascontiguousarray(a[:, :k]) for a in (learned, m, v))
+                f, s = np.empty_like(w), np.empty_like(w)
+                z, d, u = (np.empty((size, k)) for _ in range(3))
+                # Blocks of the learned parameters: input weights by feature, two biases, the head.
+                (x1, x2, b1, b2), w_out, b_out = (w[j * size : (j + 1) * size] for j in range(4)), w[4 * size : -1], w[-1]
+                f1, f2, f3, f4 = (f[j * size : (j + 1) * size] for j in range(4))
+                i, o, g = (z[j * HIDDEN : (j + 1) * HIDDEN] for j in range(3))
+                tc, h, dh = (u[j * HIDDEN : (j + 1) * HIDDEN] for j in range(3))
+                sigmoids = z[: 2 * HIDDEN]
+                # Models with equally many rows have had equally many updates.
+                rows = n[:k] if n[0] != n[k - 1] else int(n[0])
+            first, second = x[t, 0, :k], x[t, 1, :k]
+            np.multiply(x1, first, out=z)
+            np.multiply(x2, second, out=d)
+            z += d
+            z += b1
+            z += b2
+            sigmoids *= 0.5
+            np.tanh(z, out=z)
+            sigmoids *= 0.5
+            sigmoids += 0.5
+            np.multiply(i, g, out=tc)
+            np.tanh(tc, out=tc)
+            np.multiply(o, tc, out=h)
+            np.multiply(w_out, h, out=dh)
+            error = dh.sum(axis=0)
+            error += b_out
+            error -= y[t, :k]
+            error *= 2.0
+            # Back through the output gate, then the cell to the other two.
+            np.multiply(w_out, error, out=dh)
+            np.multiply(dh, h, out=d[HIDDEN : 2 * HIDDEN])
+            dh *= o
+            tc *= tc
+            np.subtract(1.0, tc, out=tc)
+            dh *= tc
+            dh *= i
+            np.multiply(dh, g, out=d[:HIDDEN])
+            np.subtract(1.0, sigmoids, out=sigmoids)
+            d[: 2 * HIDDEN] *= sigmoids
+            g *= g
+            np.subtract(1.0, g, out=g)
+            np.multiply(dh, g, out=d[2 * HIDDEN :])
+            # The gradient with L2 decay.
             np.multiply(w, weight_decay, out=f)
-            f += gr
-            np.subtract(f, m[:k], out=s)
-            s *= 1.0 - beta1
-            m[:k] += s
-            np.multiply(f, f, out=s)
-            s -= v[:k]
-            s *= 1.0 - beta2
-            v[:k] += s
-            np.sqrt(v[:k], out=s)
-            done = epoch * n[:k] + (t + 1)
-            s *= inv_bc2[done][:, None]
-            s += ADAM_EPS
-            np.divide(m[:k], s, out=s)
-            s *= step_size[done][:, None]
+            f3 += d
+            f4 += d
+            np.multiply(d, first, out=z)
+            f1 += z
+            d *= second
+            f2 += d
+            h *= error
+            f[4 * size : -1] += h
+            f[-1] += error
+            # Adam.
+            mk *= beta1
+            mk += f
+            f *= f
+            vk *= beta2
+            vk += f
+            done = epoch * rows + (t + 1)
+            np.sqrt(vk, out=s)
+            s += epsilon[done]
+            np.divide(mk, s, out=s)
+            s *= step_size[done]
             w -= s
+        learned[:, :k], m[:, :k], v[:, :k] = w, mk, vk
         for a in (learned, m, v):
             a[np.abs(a) < FLUSH_BELOW] = 0.0
         if after_epoch:
@@ -300,6 +395,16 @@ def train(
     return whole(-1)
 
 
+def batches(lengths: np.ndarray) -> Iterator[np.ndarray]:
+    """Positions of models to train together: of like length, so few wait for longer ones."""
+    order = np.argsort(lengths, kind="stable")
+    for part in np.array_split(order, max(1, math.ceil(len(order) / MODELS_AT_ONCE))):
+        while len(part):
+            fitting = max(1, ROWS_AT_ONCE // max(1, int(lengths[part[-1]])))
+            yield part[-fitting:]
+            part = part[:-fitting]
+
+
 def fit(
     p: np.ndarray,
     x_train: np.ndarray,
@@ -351,14 +456,14 @@ def _pad(groups: list[pd.DataFrame], cols: list[str]) -> tuple[np.ndarray, np.nd
 
 
 def _partition_count(df: DataFrame, tickers_per_group: int) -> int:
-    """One partition per core, or more once a partition would exceed ``tickers_per_group`` tickers.
+    """One partition per core, or as many for each core once they would exceed ``tickers_per_group`` tickers.
 
-    The kernel's cost per step barely grows with the batch, so fewer, fuller
-    partitions finish sooner, as long as every core has one.
+    The kernel's cost per step grows slowly with a small batch, so fewer, fuller
+    partitions finish sooner, as long as every core has equally many.
     """
     n = df.select("ticker").distinct().count()
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return max(1, math.ceil(n / tickers_per_group), min(n, cores))
+    return max(1, min(n, cores * math.ceil(n / (tickers_per_group * cores))))
 
 
 def by_ticker(rows: DataFrame, tickers_per_group: int) -> DataFrame:
@@ -376,7 +481,7 @@ def fit_models(
     seed: int = 0,
     lr: float = 1e-3,
     weight_decay: float = 1e-5,
-    tickers_per_group: int = 16,
+    tickers_per_group: int = MODELS_AT_ONCE,
 ) -> DataFrame:
     """Fit one model per ticker from a prepared table.
 
@@ -409,6 +514,12 @@ def fit_models(
             tests.append(g[g["split"] == "test"])
         if not names:
             return _empty(MODEL_SCHEMA)
+        return pd.concat(
+            [fit_together(*([of[k] for k in at] for of in (names, trains, tests))) for at in batches(np.array([*map(len, trains)]))],
+            ignore_index=True,
+        )
+
+    def fit_together(names: list[str], trains: list[pd.DataFrame], tests: list[pd.DataFrame]) -> pd.DataFrame:
         features = ["z_date", "z_open"]
         x_tr, n_tr = _pad(trains, features)
         y_tr, _ = _pad(trains, ["y"])

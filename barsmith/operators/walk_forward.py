@@ -23,8 +23,6 @@ from barsmith.operators.history import with_seq
 from barsmith.runtime import ship_package
 
 SCHEMA = "ticker string, seq bigint, date_numeric bigint, open double, trained_rows bigint, actual double, predicted double"
-#: Models trained together; bounds a task's memory however many quarters it holds.
-MODELS_AT_ONCE = 128
 
 
 def quarter(date_numeric: np.ndarray) -> np.ndarray:
@@ -66,19 +64,19 @@ def forecast_quarters(rows: pd.DataFrame, epochs: int, seed: int) -> pd.DataFram
     trained = np.full(len(rows), -1)
     models = []
     for ticker, at in rows.groupby("ticker", sort=True).indices.items():
+        complete = at[np.isfinite(opens[at]) & np.isfinite(close[at])]
         starts = np.flatnonzero(np.diff(quarters[at])) + 1
         for start, end in zip(starts, [*starts[1:], len(at)]):
-            past = at[:start][np.isfinite(opens[at[:start]]) & np.isfinite(close[at[:start]])]
+            # Views of one array, so a ticker with many quarters takes no more memory.
+            past = complete[: np.searchsorted(complete, at[start])]
             ahead = at[start:end]
             trained[ahead] = len(past)
             ahead = ahead[np.isfinite(opens[ahead])]
             if len(past) and len(ahead):
-                models.append(_Model(ticker, features, close, past, ahead))
+                models.append((ticker, past, ahead))
     predicted = np.full(len(rows), np.nan)
-    # Models of like length train together, so few wait for longer ones.
-    models.sort(key=lambda m: m.n)
-    for k in range(0, len(models), MODELS_AT_ONCE):
-        batch = models[k : k + MODELS_AT_ONCE]
+    for at in lstm.batches(np.array([len(past) for _, past, _ in models], dtype=np.int64)):
+        batch = [_Model(ticker, features, close, past, ahead) for ticker, past, ahead in (models[k] for k in at)]
         start = np.stack([lstm.initial_params(m.ticker, seed) for m in batch])
         fitted = lstm.train(start, _padded([m.x for m in batch]), _padded([m.y for m in batch]), np.array([m.n for m in batch]), epochs)
         lengths = np.array([len(m.rows) for m in batch])
@@ -88,7 +86,7 @@ def forecast_quarters(rows: pd.DataFrame, epochs: int, seed: int) -> pd.DataFram
     return out[trained >= 0][[c.split()[0] for c in SCHEMA.split(", ")]]
 
 
-def walk_forward(history: DataFrame, epochs: int = 100, seed: int = 0, tickers_per_group: int = 8) -> DataFrame:
+def walk_forward(history: DataFrame, epochs: int = 100, seed: int = 0, tickers_per_group: int = lstm.MODELS_AT_ONCE) -> DataFrame:
     """One row per history row after its ticker's first quarter, with its forecast close.
 
     Columns: ticker, seq (position in the ticker's time order), date_numeric, open,

@@ -79,6 +79,46 @@ def test_batching_does_not_change_a_tickers_result():
         np.testing.assert_allclose(tr1[0], tr[k], rtol=0, atol=1e-12)
 
 
+def test_weights_without_gradient_follow_adam_to_zero():
+    w = lstm.initial_params("A", 0)[None, lstm._DECAYING]
+    counts = np.array([[0, 1, 7, 900, 5000]])
+    got = lstm._decayed(w, counts, 1e-3, 1e-5)[0]
+    now, m, v = w[0].copy(), 0.0, 0.0
+    want = {0: w[0]}
+    for k in range(1, 5001):
+        g = now * 1e-5
+        m, v = 0.9 * m + 0.1 * g, 0.999 * v + 0.001 * g * g
+        now = now - 1e-3 * m / (1 - 0.9**k) / (np.sqrt(v / (1 - 0.999**k)) + 1e-8)
+        want[k] = now
+    np.testing.assert_allclose(got, [want[k] for k in counts[0]], rtol=1e-9, atol=1e-20)
+
+
+def test_sequences_without_recurrent_weights_run_like_others():
+    rng = np.random.default_rng(2)
+    p = np.stack([lstm.initial_params(t, 0) for t in "ABCD"])
+    p[:, lstm._W_HH] = 0.0
+    x, lengths = rng.normal(size=(4, 21, 2)), np.array([3, 21, 0, 17])
+    order = np.argsort(-lengths, kind="stable")
+    want = lstm._run_recurrent(p[order], x[order], lengths[order])
+    got = lstm.run_sequences(p, x, lengths)[order]
+    for a, b, n in zip(got, want, lengths[order]):
+        np.testing.assert_allclose(a[:n], b[:n], rtol=0, atol=1e-14)
+
+
+def test_many_tickers_train_in_few_full_batches(spark):
+    tickers = 200
+    rows = spark.range(tickers * 4).selectExpr(
+        f"concat('T', id % {tickers}) AS ticker", f"id div {tickers} AS seq", "'train' AS split", "id * 0.001D AS z_date", "0.5D AS z_open", "0.5D AS y"
+    )
+    models = lstm.fit_models(rows, epochs=1)
+    assert models.rdd.getNumPartitions() <= 2 * spark.sparkContext.defaultParallelism and models.count() == tickers
+    lengths = np.random.default_rng(0).integers(1, 500, 1000)
+    parts = list(lstm.batches(lengths))
+    assert sorted(np.concatenate(parts)) == list(range(1000)) and {len(p) for p in parts} == {125}
+    # Very long series train in smaller batches.
+    assert all(len(p) * 1_000_000 <= lstm.ROWS_AT_ONCE for p in lstm.batches(np.full(9, 1_000_000)))
+
+
 def _history(spark, tickers=("A", "B", "C"), n=25):
     """Made-up history: smooth closes per ticker, plus one ticker with a single row."""
     rows = []
