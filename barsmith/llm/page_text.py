@@ -2,13 +2,17 @@
 
 A page is cut into blocks: runs of text that no block-level tag interrupts. Scripts,
 styles, forms, navigation, side content, footers and elements whose class or id names
-them as an advert, a notice, a menu or reader comments are left out. Where the markup
-declares the article, its blocks are the text, and nothing that it holds is taken away.
+them as an advert, a notice, a menu or reader comments are left out.
 
-Where it doesn't, menus and notices look like any other block. Such a page is compared
+What is left may still belong to the site's template. Every page is therefore compared
 with its neighbours in the order of URL paths on the same host: their lines are aligned
-by longest common subsequence, and what they share goes. A neighbour with which a page
-shares more than half of both texts is a copy and says nothing about the site's template.
+by longest common subsequence, and what they share is the template. A neighbour with which
+a page shares more than half of both texts is a copy and says nothing about it.
+
+Where the markup declares no article, menus and notices look like any other block, and
+every shared line goes. Where it does, an article stays or goes as a whole: teasers that a
+site puts on all its pages are articles too, and go if the page has an article of its own.
+An article with a line of its own keeps the lines that others have too.
 
 Only line keys travel between machines for this comparison. A null page, or one without
 text, gives an empty text. Rows may repeat; each gets its text. Pages without a host
@@ -24,7 +28,7 @@ from html import unescape
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barsmith.llm.words import mix, range_keys, slices, utf8
@@ -91,19 +95,19 @@ def _region(tag: str, attributes: str, around: int) -> int:
     return around
 
 
-def page_lines(html: str) -> list[tuple[int, str]]:
-    """Every line of text outside menus and the like, with the region that it stands in."""
-    lines: list[tuple[int, str]] = []
+def page_lines(html: str) -> list[tuple[int, str, int]]:
+    """Every line of text outside menus and the like, with its region and the number of articles begun so far."""
+    lines: list[tuple[int, str, int]] = []
     pieces: list[str] = []
     opened: list[tuple[str, int]] = []
     counts: Counter[str] = Counter()
-    region, at = BODY, 0
+    region, at, articles = BODY, 0, 0
 
     def end_line() -> None:
         if pieces:
             text = " ".join(unescape("".join(pieces)).split())
             if text:
-                lines.append((region, text))
+                lines.append((region, text, articles))
             pieces.clear()
 
     def close(tags: set[str] | frozenset[str]) -> None:
@@ -148,6 +152,7 @@ def page_lines(html: str) -> list[tuple[int, str]]:
         counts[tag] += 1
         if inner != region:
             end_line()
+            articles += inner == ARTICLE
             region = inner
     if region:
         pieces.append(html[at:])
@@ -213,19 +218,20 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     keep = ["page_id", "url"]
     for whole in batches:
         for batch in slices(whole, "html", times=8):
-            texts, declared, keys, sizes = [], [], [], []
+            texts, declared, articles, keys, sizes = [], [], [], [], []
             for html in batch.column("html").to_pylist():
                 lines = page_lines(html or "")
-                best = max((region for region, _ in lines), default=ARTICLE)
-                texts.append("\n".join(text for region, text in lines if region == best))
+                best = max((region for region, *_ in lines), default=ARTICLE)
+                texts.append("\n".join(text for region, text, _ in lines if region == best))
                 declared.append(best == ARTICLE)
+                articles.append([article for region, _, article in lines if region == best == ARTICLE])
                 # All lines count for neighbours; those of the best region are told apart by their size.
-                keys.append(_line_keys([text for _, text in lines]))
-                sizes.append([len(text) if region == best else -len(text) for region, text in lines])
+                keys.append(_line_keys([text for _, text, _ in lines]))
+                sizes.append([len(text) if region == best else -len(text) for region, text, _ in lines])
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(k) for k in keep), pa.array(texts, pa.string()), pa.array(declared, pa.bool_()),
-                 pa.array(keys, pa.list_(pa.int64())), pa.array(sizes, pa.list_(pa.int32()))],
-                [*keep, "text", "declared", "keys", "sizes"],
+                 pa.array(articles, pa.list_(pa.int32())), pa.array(keys, pa.list_(pa.int64())), pa.array(sizes, pa.list_(pa.int32()))],
+                [*keep, "text", "declared", "articles", "keys", "sizes"],
             )
 
 
@@ -265,7 +271,7 @@ def extract_text(pages: DataFrame, page_id: str = "page_id", url: str = "url", h
     )
     kinds = {f.name: f.dataType.simpleString() for f in given.schema.fields}
     parsed = given.mapInArrow(
-        _parse, f"page_id {kinds['page_id']}, url {kinds['url']}, text string, declared boolean, keys array<bigint>, sizes array<int>"
+        _parse, f"page_id {kinds['page_id']}, url {kinds['url']}, text string, declared boolean, articles array<int>, keys array<bigint>, sizes array<int>"
     )
     parts = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#]*)([^?#]*)"
     lines = stored(
@@ -278,16 +284,30 @@ def extract_text(pages: DataFrame, page_id: str = "page_id", url: str = "url", h
         ),
         "page-lines",
     )
-    undeclared = lines.where("NOT declared")
-    hosts = undeclared.where("host <> ''").select("host").distinct()
-    ordered = _in_order(lines.select("row", "host", "path", "keys", "sizes").join(hosts, "host", "left_semi"))
+    ordered = _in_order(lines.select("row", "host", "path", "keys", "sizes").where("host <> ''"))
     following = ordered.select(
         (F.col("place") - 1).alias("place"), "host", *(F.col(c).alias(f"next_{c}") for c in ("row", "keys", "sizes"))
     )
     shared = ordered.join(following, ["place", "host"]).mapInArrow(_shared, "row bigint, shared array<bigint>")
-    template = shared.groupBy("row").agg(F.flatten(F.collect_list("shared")).alias("shared"))
-    apart = undeclared.select("row", "page_id", "url", "text").join(template, "row", "left")
-    own = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains(F.coalesce("shared", F.array().cast("array<bigint>")), i.cast("bigint")))
-    cleaned = apart.select("page_id", "url", F.array_join(own, "\n").alias("text"))
-    out = lines.where("declared").select("page_id", "url", "text").unionByName(cleaned)
+    template = shared.where(F.size("shared") > 0).groupBy("row").agg(F.flatten(F.collect_list("shared")).alias("shared"))
+
+    def of_its_own(_: Column, at: Column) -> Column:
+        return ~F.array_contains("shared", at.cast("bigint"))
+
+    own = F.when(F.col("declared"), F.array_distinct(F.filter("articles", of_its_own)))
+    loses = ~F.col("declared") | F.size("own").between(1, F.size(F.array_distinct("articles")) - 1)
+    # Written first, so that texts stay where they are if few pages lose anything.
+    losing = stored(
+        template.join(lines.select("row", "declared", "articles"), "row").withColumn("own", own).where(loses).select("row", "shared", "own"),
+        "page-template",
+    )
+    texts = F.split("text", "\n")
+    in_own_article = F.filter(texts, lambda _, at: F.array_contains("own", F.get("articles", at)))
+    text = (
+        F.when(F.col("shared").isNull(), F.col("text"))
+        .when(F.col("declared"), F.array_join(in_own_article, "\n"))
+        .otherwise(F.array_join(F.filter(texts, of_its_own), "\n"))
+    )
+    out = lines.select("row", "page_id", "url", "text", "declared", "articles").join(losing, "row", "left")
+    out = out.select("page_id", "url", text.alias("text"))
     return out.select(F.col("page_id").alias(page_id), F.col("url").alias(url), "text")
