@@ -11,7 +11,8 @@ with state starting at zero. Training: rows in time order, one Adam update per r
 and 0.999, epsilon 1e-8, bias-corrected, L2 weight decay 1e-5 added to every
 gradient), each update seeing its row as a length-1 sequence from zero state.
 After every epoch both splits are scored as one sequence each, carrying state,
-and their RMSE recorded. Weights start uniform in +-1/sqrt(16), drawn from a
+and their RMSE recorded. Training computes in single precision, which deep-learning
+libraries use by default, and so do the scores after an epoch; forecasts are made in double precision. Weights start uniform in +-1/sqrt(16), drawn from a
 generator seeded by ``(seed, crc32(ticker))`` so results never depend on how
 the data is partitioned.
 
@@ -75,7 +76,8 @@ _DECAYING = np.setdiff1d(np.arange(N_PARAMS), _LEARNED)
 
 ADAM_BETAS = (0.9, 0.999)
 ADAM_EPS = 1e-8
-FLUSH_BELOW = 1e-150
+#: Smaller weights and gradients are set to zero after each epoch, before their squares leave the range of fast arithmetic.
+FLUSH_BELOW = 1e-15
 #: Weights below this are as good as zero: no output changes in its last digit.
 NEGLIGIBLE = 1e-24
 #: Models trained in lockstep; their parameters and moments then fit a core's cache.
@@ -184,18 +186,32 @@ def _run_recurrent(p: np.ndarray, x: np.ndarray, lengths: np.ndarray) -> np.ndar
     return out
 
 
+def _total(rows: np.ndarray) -> np.ndarray:
+    """Sums over the HIDDEN rows of (..., HIDDEN, models), halved in place.
+
+    The order of additions does not depend on how many models there are, unlike that of ``sum``.
+    """
+    half = HIDDEN // 2
+    while half:
+        rows[..., :half, :] += rows[..., half : 2 * half, :]
+        half //= 2
+    return rows[..., 0, :]
+
+
 def _run_gated(p: np.ndarray, x: np.ndarray, lengths: np.ndarray, steps_at_once: int = 8) -> np.ndarray:
     """``_run_recurrent`` for models without recurrent weights: only the cell state links their steps.
 
-    The gates of several steps are then evaluated together, with the batch as the last axis.
+    The gates of several steps are then evaluated together, with the batch as the last axis,
+    in the precision of ``p``.
     """
     w_ih, _, b_ih, b_hh, w_out, b_out = _blocks(p)
-    first, second, bias = (np.ascontiguousarray((w * _GATE_SCALE).T) for w in (w_ih[:, :, 0], w_ih[:, :, 1], b_ih + b_hh))
+    scale, shift = _GATE_SCALE.astype(p.dtype), _GATE_SHIFT.astype(p.dtype)[:, None]
+    first, second, bias = (np.ascontiguousarray((w * scale).T) for w in (w_ih[:, :, 0], w_ih[:, :, 1], b_ih + b_hh))
     head = np.ascontiguousarray(w_out.T)
-    x = np.ascontiguousarray(x.transpose(1, 2, 0))
+    x = np.ascontiguousarray(x.transpose(1, 2, 0), dtype=p.dtype)
     out = np.zeros((x.shape[0], len(p)))
-    c = np.zeros((HIDDEN, len(p)))
-    scale, shift = _GATE_SCALE[:, None], _GATE_SHIFT[:, None]
+    c = np.zeros((HIDDEN, len(p)), p.dtype)
+    scale = scale[:, None]
     for t in range(0, int(lengths[0]), steps_at_once):
         k = slice(int((lengths > t).sum()))
         now = x[t : t + steps_at_once, :, None, k]
@@ -213,7 +229,7 @@ def _run_gated(p: np.ndarray, x: np.ndarray, lengths: np.ndarray, steps_at_once:
         h = np.tanh(cells)
         h *= gates[:, 3 * HIDDEN :]
         h *= head[:, k]
-        out[t : t + steps_at_once, k] = h.sum(axis=1) + b_out[k]
+        out[t : t + steps_at_once, k] = _total(h) + b_out[k]
     return out.T
 
 
@@ -290,8 +306,8 @@ def train(
     """
     order = np.argsort(-n, kind="stable")
     n = n[order].astype(np.int64)
-    x, y = np.ascontiguousarray(x[order].transpose(1, 2, 0)), np.ascontiguousarray(y[order].T)
-    learned = np.ascontiguousarray(p[order][:, _LEARNED].T)
+    x, y = (np.ascontiguousarray(a, dtype=np.float32) for a in (x[order].transpose(1, 2, 0), y[order].T))
+    learned = np.ascontiguousarray(p[order][:, _LEARNED].T, dtype=np.float32)
     snapshots = np.arange(1, epochs + 1) if after_epoch else np.array([epochs])
     decayed = _decayed(p[order][:, _DECAYING], n[:, None] * snapshots[None, :], lr, weight_decay)
 
@@ -310,7 +326,7 @@ def train(
     counts = np.maximum(np.arange(epochs * longest + 1, dtype=np.float64), 1.0)
     root = np.sqrt((1.0 - beta2) / (1.0 - beta2**counts))
     step_size = lr * (1.0 - beta1) / (1.0 - beta1**counts) / root
-    epsilon = ADAM_EPS / root
+    step_size, epsilon = step_size.astype(np.float32), (ADAM_EPS / root).astype(np.float32)
     m, v = np.zeros_like(learned), np.zeros_like(learned)
     size = 3 * HIDDEN
     live = [int((n > t).sum()) for t in range(longest)]
@@ -323,7 +339,7 @@ def train(
                 k = live[t]
                 w, mk, vk = (np.ascontiguousarray(a[:, :k]) for a in (learned, m, v))
                 f, s = np.empty_like(w), np.empty_like(w)
-                z, d, u = (np.empty((size, k)) for _ in range(3))
+                z, d, u = (np.empty((size, k), np.float32) for _ in range(3))
                 # Blocks of the learned parameters: input weights by feature, two biases, the head.
                 (x1, x2, b1, b2), w_out, b_out = (w[j * size : (j + 1) * size] for j in range(4)), w[4 * size : -1], w[-1]
                 f1, f2, f3, f4 = (f[j * size : (j + 1) * size] for j in range(4))
@@ -346,8 +362,7 @@ def train(
             np.tanh(tc, out=tc)
             np.multiply(o, tc, out=h)
             np.multiply(w_out, h, out=dh)
-            error = dh.sum(axis=0)
-            error += b_out
+            error = _total(dh) + b_out
             error -= y[t, :k]
             error *= 2.0
             # Back through the output gate, then the cell to the other two.
@@ -388,8 +403,8 @@ def train(
             s *= step_size[done]
             w -= s
         learned[:, :k], m[:, :k], v[:, :k] = w, mk, vk
-        for a in (learned, m, v):
-            a[np.abs(a) < FLUSH_BELOW] = 0.0
+        for a, least in ((learned, FLUSH_BELOW), (m, FLUSH_BELOW), (v, FLUSH_BELOW**2)):
+            a[np.abs(a) < least] = 0.0
         if after_epoch:
             after_epoch(epoch, whole(epoch))
     return whole(-1)
@@ -429,7 +444,7 @@ def fit(
     n_eval = np.concatenate([n_train, n_test])
 
     def score(epoch: int, now: np.ndarray) -> None:
-        out = run_sequences(np.concatenate([now, now]), x_eval, n_eval)
+        out = run_sequences(np.concatenate([now, now]).astype(np.float32), x_eval, n_eval)
         train_rmse[:, epoch] = _rmse(out[:bsz, : y_train.shape[1]], y_train, n_train)
         test_rmse[:, epoch] = _rmse(out[bsz:, : y_test.shape[1]], y_test, n_test)
 
