@@ -10,8 +10,8 @@ probability below one in a million: 24 at 0.85, where 60 permutations give 120 v
 Every candidate link is confirmed on the full sets.
 
 Groups of copies are never expanded into pairs. Equal sets are first reduced to
-one member. The members of each band's group are then compared with its most central
-member only. Where this leaves members in different components, a small group is
+one member. The members of each band's group are then compared with one central
+document only. Where this leaves members in different components, a small group is
 compared pair by pair. In a larger one, two such members can be similar only if they
 share more than half of the differences that one of them has from the centre. So only
 members that share one of the first differences, ordered by how few members have them,
@@ -214,17 +214,26 @@ def _across(groups: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _linked(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Components (node, component) of all similar pairs among rows (band, id, size, crowd) that share a band."""
+def _centres(members: DataFrame) -> DataFrame:
+    """The document (b) that the members of each band's group are compared with.
+
+    It is the group's most central member. The large groups of a crowd of near copies overlap
+    and have many such members. Where one of these is itself in a large group with a more
+    central one, its groups take that one, so that few members are compared more than once.
+    """
     # The member whose groups are the largest differs least from the others.
     weight = members.groupBy("id").agg(F.sum("crowd").alias("weight"))
-    centre = (
-        members.join(weight, "id")
-        .groupBy("band")
-        .agg(F.max(F.struct("weight", (-F.col("id")).alias("order"))).alias("best"))
-        .select("band", (-F.col("best.order")).alias("b"))
-    )
-    spokes = members.join(centre, "band").where("id != b")
+    best = F.max(F.struct("weight", (-F.col("id")).alias("order"))).alias("best")
+    centre = members.join(weight, "id").groupBy("band", "crowd").agg(best)
+    large = centre.where(F.col("crowd") > SMALL_GROUP)
+    leader = members.join(large.select("band", "best"), "band").groupBy("id").agg(F.max("best").alias("leader"))
+    led = large.join(leader, -F.col("best.order") == F.col("id")).select("band", (-F.col("leader.order")).alias("b"))
+    return led.union(centre.where(F.col("crowd") <= SMALL_GROUP).select("band", -F.col("best.order")))
+
+
+def _linked(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Components (node, component) of all similar pairs among rows (band, id, size, crowd) that share a band."""
+    spokes = members.join(_centres(members), "band").where("id != b")
     compared = stored(_compared(spokes, sets, percent), "compared")
     links = compared.where("similar").select("a", "b")
     reached = stored(components(links), "components").toDF("node", "found")
