@@ -36,18 +36,23 @@ LEXICON_WORDS = 100_000
 WORD_BYTES = 64
 #: Counts are grouped by powers of two, this many groups to each, to find how frequent a word must be.
 _STEPS = 8
+#: Slices of text counted together; a task then takes a few dozen megabytes beside its rows.
+_COUNTED = 2
 
 
 def word_pieces(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """As `pieces`, without the white space in front of each word; a piece of white space alone is empty."""
     data, start, end, first = pieces(texts)
-    solid = np.append(np.flatnonzero(~SPACE[data]), len(data))
-    return data, np.minimum(solid[np.searchsorted(solid, start)], end), end, first
+    opens = ~SPACE[data]
+    opens[1:] &= ~opens[:-1]
+    opens[start] = ~SPACE[data[start]]
+    word = np.append(np.flatnonzero(opens), len(data))
+    return data, np.minimum(word[np.searchsorted(word, start)], end), end, first
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in slices(batch, "text", 16):
+        for part in slices(batch, "text", _COUNTED):
             data, start, end, _ = word_pieces(part.column("text"))
             short = (end > start) & (end - start <= WORD_BYTES)
             start, end = start[short], end[short]

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
-from barsmith.llm.lexicon import Lexicon, compile_lexicon, encode_and_decode, frequent_words, minimal_automaton
+from barsmith.llm.lexicon import Lexicon, _counted, compile_lexicon, encode_and_decode, frequent_words, minimal_automaton
 
 FILE = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
 
@@ -46,6 +48,15 @@ def test_frequent_words_are_counted_over_all_texts(spark):
     assert frequent_words(docs.limit(0)) == []
 
 
+def test_counting_takes_little_memory_beside_the_texts():
+    batch = pa.record_batch({"text": ["several ordinary words  " * 4000] * 160})
+    tracemalloc.start()
+    counts = [n for part in _counted(iter([batch])) for n in part.column("n").to_pylist()]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sum(counts) == 3 * 4000 * 160 and peak < 5 * batch.nbytes, peak / batch.nbytes
+
+
 def test_very_long_and_repeated_texts(spark):
     rng = random.Random(5)
     long = " ".join("".join(rng.choices("aeiouß日", k=rng.randrange(1, 9))) for _ in range(150_000))
