@@ -6,11 +6,13 @@ import math
 import random
 import re
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from barsmith.llm.suffix_tree import grow, score
+from barsmith.runtime import shared_dir
 
 
 def test_word_model_equals_a_recount(spark):
@@ -49,3 +51,18 @@ def test_rare_contexts_count_in_a_large_corpus(spark):
     docs = spark.createDataFrame([*rows, (100, "quixotry")], "doc_id long, text string")
     got = {r.doc_id: r.score for r in score(docs, F.col("doc_id") == 100).collect()}
     assert got[100] > -12, got[100]
+
+
+def test_stored_tables_are_smaller_than_the_texts(spark):
+    rng = random.Random(4)
+    words = ["".join(rng.choices("abdeilmnoprstu", k=rng.randrange(2, 9))) for _ in range(20_000)]
+    texts = [" ".join(rng.choices(words, k=2000)) for _ in range(200)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(2)
+    folder = Path(shared_dir(spark).removeprefix("file:"))
+
+    def stored_bytes():
+        return sum(f.stat().st_size for f in folder.rglob("*.parquet"))
+
+    before = stored_bytes()
+    assert score(docs, F.lit(False)).count() == 200
+    assert stored_bytes() - before < sum(map(len, texts))
