@@ -48,6 +48,8 @@ _END_KEY = 0
 _NEAR = 3
 _LEAST_GROUPS = 128
 _CHUNK = 1 << 20
+#: Logarithms are sent as whole numbers of such parts of one: their sums are exact, and their unused bytes take no room.
+_UNITS = 2.0**32
 
 
 def _stream(texts: pa.Array) -> np.ndarray:
@@ -268,7 +270,8 @@ def score(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text: str =
         total = np.bincount(index, weights=np.concatenate(counts), minlength=len(first)).astype(np.int64)
         new = np.zeros(len(index), np.int64)
         new[first] = total > 0
-        logs = np.log10(_probabilities(np.concatenate(grams), np.concatenate(n), near)).astype(np.float32)
+        p = _probabilities(np.concatenate(grams), np.concatenate(n), near)
+        logs = np.round(np.log10(p) * -_UNITS).astype(np.int64)
         word_at, gram_at = (np.cumsum([len(v) for v in column])[:-1] for column in (words, grams))
         return pa.table(
             {
@@ -286,7 +289,7 @@ def score(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text: str =
         data = _unpacked(row["stream"], np.uint8)
         right = right.sort_by("group")
         counts, logs = (
-            np.concatenate([_unpacked(v, kind) for v in right.column(c).to_pylist()]) for c, kind in (("counts", np.int64), ("logs", np.float32))
+            np.concatenate([_unpacked(v, np.int64) for v in right.column(c).to_pylist()]) for c in ("counts", "logs")
         )
         found = []
         for _, gram in _grams(data):
@@ -294,14 +297,12 @@ def score(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text: str =
             found.append((some, index.astype(np.int32)))
         distinct = [some for some, _ in found]
         grams = np.concatenate([np.unique(np.concatenate([g[cut] for g, cut in zip(distinct, cuts)])) for cuts in _ranges(distinct)])
-        log = np.empty(len(grams), np.float32)
+        log = np.empty(len(grams), np.int64)
         log[_gram_groups(grams, groups)[0]] = logs
         by_byte = np.concatenate([log[np.searchsorted(grams, some)][index] for some, index in found])
         del found, distinct, grams, log, logs
         ends = np.flatnonzero(data == _END)
-        starts = np.append(0, ends[:-1] + 1)
-        # One text at a time, so that a text's sum depends on no other's.
-        scores = [by_byte[a : b + 1].sum(dtype=np.float64) for a, b in zip(starts, ends)]
+        scores = np.add.reduceat(by_byte, np.append(0, ends[:-1] + 1)) / -_UNITS
 
         keys, end = _word_keys(data)
         words, index = np.unique(keys, return_inverse=True)
