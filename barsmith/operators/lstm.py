@@ -18,8 +18,8 @@ the data is partitioned.
 Spark side: rows are range-partitioned by ticker and each task fits every
 ticker of its partition (``mapInPandas``); a partition holds whole tickers,
 each bounded by its number of days. The NumPy kernel advances up to 128 of them
-in lockstep (shorter series drop out), which amortises Python overhead over
-many tickers. The arithmetic of one ticker
+in lockstep, one update of each at a time (shorter series are done first), which
+amortises Python overhead over many tickers. The arithmetic of one ticker
 never mixes with another's, so the partitioning does not change a ticker's
 result.
 """
@@ -80,6 +80,8 @@ FLUSH_BELOW = 1e-150
 NEGLIGIBLE = 1e-24
 #: Models trained in lockstep; their parameters and moments then fit a core's cache.
 MODELS_AT_ONCE = 128
+#: Updates whose rows and constants are laid out together.
+UPDATES_AT_ONCE = 512
 #: Padded rows of such a batch, at most, unless one model alone has more; bounds a task's memory.
 ROWS_AT_ONCE = 1 << 21
 
@@ -117,6 +119,7 @@ _GATE_SCALE = np.full(GATES, 0.5)
 _GATE_SCALE[2 * HIDDEN : 3 * HIDDEN] = 1.0
 _GATE_SHIFT = np.full(GATES, 0.5)
 _GATE_SHIFT[2 * HIDDEN : 3 * HIDDEN] = 0.0
+_DOUBLING = 2.0 ** np.arange(256)
 
 
 def initial_params(ticker: str, seed: int) -> np.ndarray:
@@ -149,20 +152,22 @@ def run_sequences(p: np.ndarray, x: np.ndarray, lengths: np.ndarray, carry_state
     ``carry_state=False`` each step starts from zero state. Outputs past a
     sequence's length mean nothing.
     """
-    _, w_hh, _, _, w_out, b_out = _blocks(p)
     if not carry_state:
+        _, _, _, _, w_out, b_out = _blocks(p)
         gates = np.tanh(_input_drive(p, x) * _GATE_SCALE) * _GATE_SCALE + _GATE_SHIFT
         c = gates[:, :, :HIDDEN] * gates[:, :, 2 * HIDDEN : 3 * HIDDEN]
         h = gates[:, :, 3 * HIDDEN :] * np.tanh(c)
         return np.einsum("btk,bk->bt", h, w_out) + b_out[:, None]
     out = np.zeros(x.shape[:2])
-    feeds_back = np.abs(w_hh).max(axis=(1, 2)) > NEGLIGIBLE
-    for rows, run in ((feeds_back, _run_recurrent), (~feeds_back, _run_gated)):
-        # Longest first, so that the sequences still running lead the batch.
-        at = np.flatnonzero(rows)
-        at = at[np.argsort(-lengths[at], kind="stable")]
-        if len(at):
-            out[at] = run(p[at], x[at], lengths[at])
+    feeds_back = np.abs(p[:, _DECAYING]).max(axis=1, initial=0.0) > NEGLIGIBLE
+    # Longest first, so that the sequences still running lead the batch.
+    at = np.flatnonzero(feeds_back)
+    at = at[np.argsort(-lengths[at], kind="stable")]
+    if len(at):
+        out[at] = _run_recurrent(p[at], x[at], lengths[at])
+    at = np.flatnonzero(~feeds_back)
+    if len(at):
+        _run_halving(p[at], [x[k, : lengths[k]] for k in at], [out[k, : lengths[k]] for k in at])
     return out
 
 
@@ -184,37 +189,40 @@ def _run_recurrent(p: np.ndarray, x: np.ndarray, lengths: np.ndarray) -> np.ndar
     return out
 
 
-def _run_gated(p: np.ndarray, x: np.ndarray, lengths: np.ndarray, steps_at_once: int = 8) -> np.ndarray:
-    """``_run_recurrent`` for models without recurrent weights: only the cell state links their steps.
+def _run_halving(p: np.ndarray, x: list[np.ndarray], out: list[np.ndarray]) -> None:
+    """``_run_recurrent`` for models without recurrent and forget weights: each step halves their cell state.
 
-    The gates of several steps are then evaluated together, with the batch as the last axis.
+    Scaled by powers of two, which is exact, such a state is a running sum, so many steps of a
+    sequence are computed together.
     """
-    w_ih, _, b_ih, b_hh, w_out, b_out = _blocks(p)
-    first, second, bias = (np.ascontiguousarray((w * _GATE_SCALE).T) for w in (w_ih[:, :, 0], w_ih[:, :, 1], b_ih + b_hh))
-    head = np.ascontiguousarray(w_out.T)
-    x = np.ascontiguousarray(x.transpose(1, 2, 0))
-    out = np.zeros((x.shape[0], len(p)))
-    c = np.zeros((HIDDEN, len(p)))
-    scale, shift = _GATE_SCALE[:, None], _GATE_SHIFT[:, None]
-    for t in range(0, int(lengths[0]), steps_at_once):
-        k = slice(int((lengths > t).sum()))
-        now = x[t : t + steps_at_once, :, None, k]
-        gates = now[:, 0] * first[:, k]
-        gates += now[:, 1] * second[:, k]
-        gates += bias[:, k]
-        np.tanh(gates, out=gates)
-        gates *= scale
-        gates += shift
-        cells = gates[:, :HIDDEN] * gates[:, 2 * HIDDEN : 3 * HIDDEN]
-        c = c[:, k]
-        for forget, cell in zip(gates[:, HIDDEN : 2 * HIDDEN], cells):
-            cell += forget * c
-            c = cell
-        h = np.tanh(cells)
-        h *= gates[:, 3 * HIDDEN :]
-        h *= head[:, k]
-        out[t : t + steps_at_once, k] = h.sum(axis=1) + b_out[k]
-    return out.T
+    size = 3 * HIDDEN
+    w = p[:, _LEARNED]
+    first, second, *biases = w[:, : 4 * size].reshape(-1, 4, size).transpose(1, 0, 2)
+    w_in = np.stack([first, second, biases[0] + biases[1]], axis=2)
+    w_in[:, : 2 * HIDDEN] *= 0.5
+    heads, b_out = w[:, 4 * size : -1], w[:, -1]
+    for w_now, head, shift, rows, result in zip(w_in, heads, b_out, x, out):
+        state = None
+        for start in range(0, len(rows), len(_DOUBLING)):
+            now = rows[start : start + len(_DOUBLING)]
+            doubling = _DOUBLING[: len(now)]
+            gates = w_now[:, :INPUTS] @ now.T
+            gates += w_now[:, INPUTS:]
+            np.tanh(gates, out=gates)
+            sigmoids, (i, o, g) = gates[: 2 * HIDDEN], gates.reshape(3, HIDDEN, -1)
+            sigmoids *= 0.5
+            sigmoids += 0.5
+            i *= g
+            if state is not None:
+                i[:, 0] += 0.5 * state
+            i *= doubling
+            np.cumsum(i, axis=1, out=g)
+            g /= doubling
+            state = g[:, -1].copy()
+            np.tanh(g, out=g)
+            g *= o
+            np.matmul(head, g, out=result[start : start + len(now)])
+        result += shift
 
 
 def _rmse(pred: np.ndarray, y: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -281,118 +289,130 @@ def train(
 ) -> np.ndarray:
     """Train a batch of models in lockstep on ``n`` rows each; return their parameters.
 
-    Each row update treats its row as a length-1 sequence from zero state. Models are ordered
-    by their number of rows, so those that are done with an epoch cost nothing while longer
-    ones go on. ``after_epoch`` gets the epoch and the parameters so far.
+    Each row update treats its row as a length-1 sequence from zero state. ``after_epoch``
+    gets the epoch and the parameters after it, for one epoch after the other.
 
-    Models lie along the last axis and every operation works in place, so that a batch of
+    All models make their k-th update together, whatever epoch each is in, so the constants of
+    an update are the same for all and a model leaves the batch only when it is done. Models lie
+    along the last axis and every operation works in place, so that a batch of
     ``MODELS_AT_ONCE`` stays in a core's cache.
     """
     order = np.argsort(-n, kind="stable")
+    # NumPy adds up a single column in another order than several, which would change a model
+    # that trains alone. So at least two are trained, if need be the same one twice.
+    if len(order) == 1:
+        order = np.repeat(order, 2)
     n = n[order].astype(np.int64)
-    x, y = np.ascontiguousarray(x[order].transpose(1, 2, 0)), np.ascontiguousarray(y[order].T)
-    learned = np.ascontiguousarray(p[order][:, _LEARNED].T)
-    snapshots = np.arange(1, epochs + 1) if after_epoch else np.array([epochs])
-    decayed = _decayed(p[order][:, _DECAYING], n[:, None] * snapshots[None, :], lr, weight_decay)
-
-    def whole(at: int) -> np.ndarray:
-        out = np.empty_like(p)
-        sorted_p = np.empty_like(p)
-        sorted_p[:, _LEARNED] = learned.T
-        sorted_p[:, _DECAYING] = decayed[:, at]
-        out[order] = sorted_p
-        return out
+    features, y = [np.ascontiguousarray(x[order, :, j].T) for j in range(INPUTS)], np.ascontiguousarray(y[order].T)
+    w = np.ascontiguousarray(p[order][:, _LEARNED].T)
+    kept = np.arange(1, epochs + 1) if after_epoch else np.array([epochs])
+    ends = n[:, None] * kept[None, :]
+    learned = np.empty((len(kept), *w.shape))
+    learned[:, :, n == 0] = w[:, n == 0]
+    decayed = _decayed(p[order][:, _DECAYING], ends, lr, weight_decay)
+    # The models whose parameters are kept after an update: those of equal length, side by side.
+    keep: dict[int, list[tuple[int, slice]]] = {}
+    for length in np.unique(n[n > 0]).tolist():
+        alike = slice(int((n > length).sum()), int((n >= length).sum()))
+        for at, epoch in enumerate(kept.tolist()):
+            keep.setdefault(length * epoch, []).append((at, alike))
 
     # Adam's averages are kept as plain decaying sums; their factors and the corrections of
     # their bias are in the step size and in epsilon, which depend on the number of updates.
     beta1, beta2 = ADAM_BETAS
-    longest = int(n.max(initial=0))
-    counts = np.maximum(np.arange(epochs * longest + 1, dtype=np.float64), 1.0)
-    root = np.sqrt((1.0 - beta2) / (1.0 - beta2**counts))
-    step_size = lr * (1.0 - beta1) / (1.0 - beta1**counts) / root
-    epsilon = ADAM_EPS / root
-    m, v = np.zeros_like(learned), np.zeros_like(learned)
-    size = 3 * HIDDEN
-    live = [int((n > t).sum()) for t in range(longest)]
-    for epoch in range(epochs):
-        k, w, mk, vk = 0, learned[:, :0], m[:, :0], v[:, :0]
-        for t in range(longest):
-            if live[t] != k:
+    m, v = np.zeros_like(w), np.zeros_like(w)
+    size, last, k = 3 * HIDDEN, epochs * int(n.max(initial=0)), 0
+    for start in range(0, last, UPDATES_AT_ONCE):
+        done = np.arange(start, min(start + UPDATES_AT_ONCE, last))
+        at, column = done[:, None] % np.maximum(n, 1), np.arange(len(n))
+        inputs, targets = np.stack([f[at, column] for f in features], axis=1)[:, :, None], y[at, column]
+        root = np.sqrt((1.0 - beta2) / (1.0 - beta2 ** (done + 1.0)))
+        step_size = lr * (1.0 - beta1) / (1.0 - beta1 ** (done + 1.0)) / root
+        constants = zip(done.tolist(), (ADAM_EPS / root).tolist(), step_size.tolist())
+        for now, target, (count, epsilon, step) in zip(inputs, targets, constants):
+            live = max(2, int((n * epochs > count).sum())) if count in keep or not k else k
+            if live != k:
+                k = live
                 # Whole blocks of memory are much faster than the leading columns of wider ones.
-                learned[:, :k], m[:, :k], v[:, :k] = w, mk, vk
-                k = live[t]
-                w, mk, vk = (np.ascontiguousarray(a[:, :k]) for a in (learned, m, v))
-                f, s = np.empty_like(w), np.empty_like(w)
-                z, d, u = (np.empty((size, k)) for _ in range(3))
+                w, m, v = (np.ascontiguousarray(a[:, :k]) for a in (w, m, v))
+                f, d, z = np.empty_like(w), np.empty((size, k)), np.empty((size, k))
+                by_input, row = np.empty((INPUTS, size, k)), np.empty((INPUTS, size, k))
+                error, tc, dh = np.empty(k), np.empty((HIDDEN, k)), np.empty((HIDDEN, k))
+                # The cell's output, and 1 for the bias of the head.
+                h, to_head = np.ones((HIDDEN + 1, k)), np.empty((HIDDEN + 1, k))
                 # Blocks of the learned parameters: input weights by feature, two biases, the head.
-                (x1, x2, b1, b2), w_out, b_out = (w[j * size : (j + 1) * size] for j in range(4)), w[4 * size : -1], w[-1]
-                f1, f2, f3, f4 = (f[j * size : (j + 1) * size] for j in range(4))
+                (w_in, b), (f_in, f_b) = (a[: 4 * size].reshape(2, 2, size, k) for a in (w, f))
+                head, f_head = w[4 * size :], f[4 * size :]
                 i, o, g = (z[j * HIDDEN : (j + 1) * HIDDEN] for j in range(3))
-                tc, h, dh = (u[j * HIDDEN : (j + 1) * HIDDEN] for j in range(3))
-                sigmoids = z[: 2 * HIDDEN]
-                # Models with equally many rows have had equally many updates.
-                rows = n[:k] if n[0] != n[k - 1] else int(n[0])
-            first, second = x[t, 0, :k], x[t, 1, :k]
-            np.multiply(x1, first, out=z)
-            np.multiply(x2, second, out=d)
-            z += d
-            z += b1
-            z += b2
+                di, do, dg = (d[j * HIDDEN : (j + 1) * HIDDEN] for j in range(3))
+                (sigmoids, d_sigmoids), cell, w_out = (a[: 2 * HIDDEN] for a in (z, d)), h[:-1], head[:-1]
+            # Laid out once for every gate, since whole blocks also multiply faster.
+            np.copyto(row, now[:, :, :k])
+            np.multiply(w_in, row, out=by_input)
+            np.add(by_input[0], by_input[1], out=z)
+            z += b[0]
+            z += b[1]
             sigmoids *= 0.5
             np.tanh(z, out=z)
             sigmoids *= 0.5
             sigmoids += 0.5
             np.multiply(i, g, out=tc)
             np.tanh(tc, out=tc)
-            np.multiply(o, tc, out=h)
-            np.multiply(w_out, h, out=dh)
-            error = dh.sum(axis=0)
-            error += b_out
-            error -= y[t, :k]
+            np.multiply(o, tc, out=cell)
+            np.multiply(head, h, out=to_head)
+            np.add.reduce(to_head, axis=0, out=error)
+            error -= target[:k]
             error *= 2.0
             # Back through the output gate, then the cell to the other two.
             np.multiply(w_out, error, out=dh)
-            np.multiply(dh, h, out=d[HIDDEN : 2 * HIDDEN])
+            np.multiply(dh, cell, out=do)
             dh *= o
             tc *= tc
             np.subtract(1.0, tc, out=tc)
             dh *= tc
             dh *= i
-            np.multiply(dh, g, out=d[:HIDDEN])
+            np.multiply(dh, g, out=di)
             np.subtract(1.0, sigmoids, out=sigmoids)
-            d[: 2 * HIDDEN] *= sigmoids
+            d_sigmoids *= sigmoids
             g *= g
             np.subtract(1.0, g, out=g)
-            np.multiply(dh, g, out=d[2 * HIDDEN :])
+            np.multiply(dh, g, out=dg)
             # The gradient with L2 decay.
             np.multiply(w, weight_decay, out=f)
-            f3 += d
-            f4 += d
-            np.multiply(d, first, out=z)
-            f1 += z
-            d *= second
-            f2 += d
-            h *= error
-            f[4 * size : -1] += h
-            f[-1] += error
+            f_b += d
+            row[0] *= d
+            row[1] *= d
+            f_in += row
+            np.multiply(h, error, out=to_head)
+            f_head += to_head
             # Adam.
-            mk *= beta1
-            mk += f
+            m *= beta1
+            m += f
             f *= f
-            vk *= beta2
-            vk += f
-            done = epoch * rows + (t + 1)
-            np.sqrt(vk, out=s)
-            s += epsilon[done]
-            np.divide(mk, s, out=s)
-            s *= step_size[done]
-            w -= s
-        learned[:, :k], m[:, :k], v[:, :k] = w, mk, vk
-        for a in (learned, m, v):
+            v *= beta2
+            v += f
+            np.sqrt(v, out=f)
+            f += epsilon
+            np.divide(m, f, out=f)
+            f *= step
+            w -= f
+            for at, alike in keep.get(count + 1, ()):
+                learned[at, :, alike] = w[:, alike]
+        for a in (w, m, v):
             a[np.abs(a) < FLUSH_BELOW] = 0.0
-        if after_epoch:
+
+    def whole(at: int) -> np.ndarray:
+        out = np.empty_like(p)
+        sorted_p = np.empty((len(order), N_PARAMS))
+        sorted_p[:, _LEARNED] = learned[at].T
+        sorted_p[:, _DECAYING] = decayed[:, at]
+        out[order] = sorted_p
+        return out
+
+    if after_epoch:
+        for epoch in range(epochs):
             after_epoch(epoch, whole(epoch))
-    return whole(-1)
+    return whole(-1) if epochs else p.copy()
 
 
 def batches(lengths: np.ndarray) -> Iterator[np.ndarray]:

@@ -79,6 +79,17 @@ def test_batching_does_not_change_a_tickers_result():
         np.testing.assert_allclose(tr1[0], tr[k], rtol=0, atol=1e-12)
 
 
+def test_a_model_trained_alone_equals_one_of_a_batch():
+    rng = np.random.default_rng(7)
+    n = np.array([60, 45, 60, 80])
+    x, y = rng.normal(size=(4, 80, 2)), rng.uniform(size=(4, 80))
+    p = np.stack([lstm.initial_params(t, 0) for t in "ABCD"])
+    together = lstm.train(p, x, y, n, 10)
+    for k in range(4):
+        alone = lstm.train(p[k : k + 1], x[k : k + 1], y[k : k + 1], n[k : k + 1], 10)
+        np.testing.assert_array_equal(alone[0], together[k])
+
+
 def test_weights_without_gradient_follow_adam_to_zero():
     w = lstm.initial_params("A", 0)[None, lstm._DECAYING]
     counts = np.array([[0, 1, 7, 900, 5000]])
@@ -105,6 +116,47 @@ def test_sequences_without_recurrent_weights_run_like_others():
         np.testing.assert_allclose(a[:n], b[:n], rtol=0, atol=1e-14)
 
 
+def test_sequences_without_forget_weights_run_like_others():
+    rng = np.random.default_rng(4)
+    p = np.stack([lstm.initial_params(t, 0) for t in "ABCD"])
+    p[:, lstm._DECAYING] = 0.0
+    # The longest needs several blocks of steps, with its state carried from one to the next.
+    lengths = np.array([700, 256, 1, 0])
+    x = rng.normal(size=(4, 700, 2))
+    want = lstm._run_recurrent(p, x, lengths)
+    got = lstm.run_sequences(p, x, lengths)
+    for a, b, n in zip(got, want, lengths):
+        np.testing.assert_allclose(a[:n], b[:n], rtol=0, atol=1e-14)
+
+
+def test_training_follows_adam_row_by_row():
+    # Models of unlike length, over more updates than are laid out together.
+    rng = np.random.default_rng(6)
+    n, epochs = np.array([90, 0, 210]), 3
+    x, y = rng.normal(size=(3, 210, 2)), rng.uniform(size=(3, 210))
+    p = np.stack([lstm.initial_params(t, 0) for t in "ABC"])
+    seen = []
+    last = lstm.train(p, x, y, n, epochs, after_epoch=lambda epoch, now: seen.append(now))
+    assert n.max() * epochs > lstm.UPDATES_AT_ONCE and len(seen) == epochs
+    for k in range(3):
+        w, m, v, count = p[k].copy(), 0.0, 0.0, 0
+        for epoch in range(epochs):
+            for row, target in zip(x[k, : n[k]], y[k, : n[k]]):
+                w_ih, _, b_ih, b_hh, w_out, b_out = (a[0] for a in lstm._blocks(w[None]))
+                i, f, g, o = (w_ih @ row + b_ih + b_hh).reshape(4, lstm.HIDDEN)
+                i, g, o = 1 / (1 + np.exp(-i)), np.tanh(g), 1 / (1 + np.exp(-o))
+                c = np.tanh(i * g)
+                error = 2 * (w_out @ (o * c) + b_out - target)
+                dc = error * w_out * o * (1 - c * c)
+                dz = np.concatenate([dc * g * i * (1 - i), 0 * f, dc * i * (1 - g * g), error * w_out * c * o * (1 - o)])
+                grad = np.concatenate([np.outer(dz, row).ravel(), np.zeros(lstm.GATES * lstm.HIDDEN), dz, dz, error * o * c, [error]]) + 1e-5 * w
+                count += 1
+                m, v = 0.9 * m + 0.1 * grad, 0.999 * v + 0.001 * grad**2
+                w = w - 1e-3 * m / (1 - 0.9**count) / (np.sqrt(v / (1 - 0.999**count)) + 1e-8)
+            np.testing.assert_allclose(seen[epoch][k], w, rtol=0, atol=1e-10)
+        np.testing.assert_array_equal(last[k], seen[-1][k])
+
+
 def test_many_tickers_train_in_few_full_batches(spark):
     tickers = 200
     rows = spark.range(tickers * 4).selectExpr(
